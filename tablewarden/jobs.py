@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import dashboard, review
+from tablewarden.plans import dashboard, integrity, review
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -34,4 +34,13 @@ JOBS: dict[str, Job] = {
     "reviewer_activity": review.reviewer_activity,
     "review_backlog_age": review.review_backlog_age,
     "acceptance_by_table": review.acceptance_by_table,
+    "orphan_orders": integrity.orphan_orders,
+    "orphan_payments": integrity.orphan_payments,
+    "orphan_sample": integrity.orphan_sample,
+    "integrity_summary": integrity.integrity_summary,
+    "integrity_gate": integrity.integrity_gate,
+    "duplicate_keys": integrity.duplicate_keys,
+    "payment_rule_violations": integrity.payment_rule_violations,
+    "order_payment_summary": integrity.order_payment_summary,
+    "dense_payment_ids": integrity.dense_payment_ids,
 }
