@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import dashboard, integrity, review
+from tablewarden.plans import catalog, dashboard, governance, integrity, review
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -43,4 +43,16 @@ JOBS: dict[str, Job] = {
     "payment_rule_violations": integrity.payment_rule_violations,
     "order_payment_summary": integrity.order_payment_summary,
     "dense_payment_ids": integrity.dense_payment_ids,
+    "read_responses": governance.read_responses,
+    "read_scores": governance.read_scores,
+    "comment_requests": governance.comment_requests,
+    "score_requests": governance.score_requests,
+    "govern_table_comments": governance.govern_table_comments,
+    "table_inventory": catalog.table_inventory,
+    "table_profile": catalog.table_profile,
+    "comment_rules": catalog.comment_rules,
+    "comment_coverage": catalog.comment_coverage,
+    "column_comment_coverage": catalog.column_comment_coverage,
+    "tables_never_governed": catalog.tables_never_governed,
+    "stale_governance": catalog.stale_governance,
 }
