@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import catalog, dashboard, governance, integrity, review
+from tablewarden.plans import catalog, dashboard, generate, governance, integrity, review
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -55,4 +55,8 @@ JOBS: dict[str, Job] = {
     "column_comment_coverage": catalog.column_comment_coverage,
     "tables_never_governed": catalog.tables_never_governed,
     "stale_governance": catalog.stale_governance,
+    "generate_orders": generate.generate_orders,
+    "generate_payments": generate.generate_payments,
+    "audit_sample": dashboard.audit_sample,
+    "acceptance_model": review.acceptance_model,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.operators import report
+from tablewarden.operators import report, sampling
 from tablewarden.sources.tables import open_tables
 
 
@@ -66,3 +66,8 @@ def repeated_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_quantiles_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily median and 90th percentile of usable scores."""
     return report.score_quantiles_by_day(open_tables(spark, data_dir).govern_actions)
+
+
+def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable one-percent sample of action records for manual checks."""
+    return sampling.audit_sample(open_tables(spark, data_dir).govern_actions, fraction=0.01, seed=0)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.operators import review
+from tablewarden.operators import acceptance, review
+from tablewarden.session import checkpoint_ready, new_run_folder
 from tablewarden.sources.tables import open_tables
 
+log = logging.getLogger(__name__)
+
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records waiting for review, numbered newest first."""
@@ -69,3 +74,24 @@ def acceptance_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted versus declined proposals per governed table."""
     t = open_tables(spark, data_dir)
     return review.acceptance_by_table(t.govern_actions, t.review_decisions)
+
+
+def acceptance_model(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Acceptance probability of every waiting proposal, from a model fit on past decisions.
+
+    The held-out area under the ROC curve is logged; the fitted model is saved
+    below the session's shared folder when one is configured.
+    """
+    t = open_tables(spark, data_dir)
+    fitted = acceptance.fit_acceptance_model(t.govern_actions, t.review_decisions, seed=seed)
+    log.info(
+        "acceptance model: held-out AUC %s on %d records (%d for training)",
+        fitted.holdout_auc,
+        fitted.holdout_rows,
+        fitted.train_rows,
+    )
+    if checkpoint_ready(spark):
+        path = new_run_folder(spark, "acceptance_model")
+        fitted.model.write().overwrite().save(path)
+        log.info("acceptance model saved to %s", path)
+    return acceptance.score_waiting(fitted.model, t.govern_actions, t.review_decisions)
