@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import catalog, dashboard, generate, governance, integrity, review
+from tablewarden.plans import catalog, dashboard, generate, governance, integrity, landing, review
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -59,4 +59,7 @@ JOBS: dict[str, Job] = {
     "generate_payments": generate.generate_payments,
     "audit_sample": dashboard.audit_sample,
     "acceptance_model": review.acceptance_model,
+    "csv_header_check": landing.csv_header_check,
+    "landing_line_errors": landing.landing_line_errors,
+    "conform_quarantine": landing.conform_quarantine,
 }
