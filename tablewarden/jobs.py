@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import catalog, dashboard, generate, governance, integrity, landing, review
+from tablewarden.plans import catalog, dashboard, generate, governance, integrity, landing, publish, review
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -62,4 +62,5 @@ JOBS: dict[str, Job] = {
     "csv_header_check": landing.csv_header_check,
     "landing_line_errors": landing.landing_line_errors,
     "conform_quarantine": landing.conform_quarantine,
+    "publish_csv": publish.publish_csv,
 }

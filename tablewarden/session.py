@@ -8,10 +8,14 @@ partitions and coalesces small shuffle partitions at run time.
 
 from __future__ import annotations
 
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -55,15 +59,21 @@ def shared_folder(spark: SparkSession) -> str:
 
     Jobs that keep state between runs (stream checkpoints, written tables,
     published files) place it below this folder so every executor sees it.
+    Only a local-mode session without the setting gets a fresh temporary
+    folder, since there the driver's disk is the only disk.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         folder = jdir.get() if jdir.isDefined() else None
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        folder = tempfile.mkdtemp(prefix="tablewarden-")
+        log.warning("spark.checkpoint.dir is not set; using %s for this local session", folder)
+        spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
 
 
