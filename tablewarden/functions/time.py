@@ -17,11 +17,13 @@ def utc_floor(ts: Column | str, unit: str) -> Column:
     """Truncate a timestamp to the start of its UTC second, minute, hour or day."""
     if unit not in UNIT_MICROS:
         raise ValueError(f"unsupported time unit {unit!r}; use one of {sorted(UNIT_MICROS)}")
-    step = F.lit(UNIT_MICROS[unit])
+    step = F.lit(UNIT_MICROS[unit]).cast("bigint")
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    return F.timestamp_micros(F.floor(micros / step).cast("long") * step)
+    return F.timestamp_micros(micros - F.pmod(micros, step))
 
 
 def whole_days_between(earlier: Column, later: Column) -> Column:
     """Whole days from ``earlier`` to ``later``, rounded down (int)."""
-    return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(UNIT_MICROS["day"])).cast("int")
+    gap = F.unix_micros(later) - F.unix_micros(earlier)
+    day = F.lit(UNIT_MICROS["day"]).cast("bigint")
+    return ((gap - F.pmod(gap, day)) / day).cast("int")

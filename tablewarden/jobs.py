@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans import catalog, dashboard, generate, governance, integrity, landing, publish, review
+from tablewarden.plans import catalog, dashboard, generate, governance, integrity, landing, publish, review, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -63,4 +63,7 @@ JOBS: dict[str, Job] = {
     "landing_line_errors": landing.landing_line_errors,
     "conform_quarantine": landing.conform_quarantine,
     "publish_csv": publish.publish_csv,
+    "stream_status_by_hour": streams.stream_status_by_hour,
+    "stream_apply_decisions": streams.stream_apply_decisions,
+    "stream_replies_to_actions": streams.stream_replies_to_actions,
 }
