@@ -66,4 +66,7 @@ JOBS: dict[str, Job] = {
     "stream_status_by_hour": streams.stream_status_by_hour,
     "stream_apply_decisions": streams.stream_apply_decisions,
     "stream_replies_to_actions": streams.stream_replies_to_actions,
+    "comment_generation": governance.comment_generation,
+    "comment_scoring": governance.comment_scoring,
+    "regovern_until_sufficient": governance.regovern_until_sufficient,
 }

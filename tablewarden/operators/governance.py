@@ -159,3 +159,86 @@ def score_requests(replies: DataFrame, with_prompt: bool = True) -> DataFrame:
             score_prompt(F.col("table_name"), F.col("answer"), comment_prompt(F.col("table_name"))),
         )
     return out
+
+
+def table_context(catalog_tables: DataFrame, catalog_columns: DataFrame) -> DataFrame:
+    """Per governed table: its current comment and its columns as text (name type: comment).
+
+    The column list of a table is bounded by the table's width, so gathering it
+    per table is safe; it is sorted by ordinal.
+    """
+    columns = catalog_columns.dropDuplicates(["full_name", "ordinal"]).groupBy("full_name").agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct(
+                    "ordinal",
+                    F.concat(
+                        F.col("column_name"),
+                        F.lit(" "),
+                        F.col("data_type"),
+                        F.when(F.col("comment").isNotNull(), F.concat(F.lit(": "), F.col("comment"))).otherwise(
+                            F.lit("")
+                        ),
+                    ).alias("text"),
+                )
+            )
+        ).alias("_cols")
+    )
+    tables = catalog_tables.where(~F.col("is_temporary")).select("full_name", F.col("comment").alias("current_comment"))
+    return tables.join(columns, "full_name", "left").select(
+        "full_name",
+        "current_comment",
+        F.coalesce(F.array_join(F.transform(F.col("_cols"), lambda c: c["text"]), "\n"), F.lit("")).alias("columns"),
+    )
+
+
+def comment_generation_requests(catalog_tables: DataFrame, catalog_columns: DataFrame, run_id: str) -> DataFrame:
+    """One request per governed table with the instruction and the table context the model reads."""
+    context = table_context(catalog_tables, catalog_columns)
+    return context.select(
+        name_based_id("comment-request", F.lit(run_id), F.col("full_name")).alias("request_id"),
+        F.lit(run_id).alias("run_id"),
+        F.col("full_name").alias("table_name"),
+        comment_prompt(F.col("full_name")).alias("prompt"),
+        "current_comment",
+        "columns",
+    )
+
+
+def send_requests(requests: DataFrame, ask, batch_rows: int = 64) -> DataFrame:
+    """Call a model for each request inside the executors and return raw replies.
+
+    ``ask`` maps a list of prompt texts to a list of (state, attachments)
+    pairs, one per prompt; it runs in Arrow batches of ``batch_rows`` requests
+    per call, so a cluster asks in parallel rather than one table at a time.
+    """
+    import pandas as pd
+
+    reply_schema = (
+        "request_id string, parent_request_id string, run_id string, table_name string, purpose string, "
+        "state string, attachments array<string>, received_at timestamp"
+    )
+    purpose = "score" if "parent_request_id" in requests.columns else "comment"
+
+    def call(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), batch_rows):
+                part = pdf.iloc[start : start + batch_rows]
+                answers = ask(part["prompt"].tolist())
+                yield pd.DataFrame(
+                    {
+                        "request_id": part["request_id"].values,
+                        "parent_request_id": part["parent_request_id"].values
+                        if "parent_request_id" in part
+                        else [None] * len(part),
+                        "run_id": part["run_id"].values,
+                        "table_name": part["table_name"].values,
+                        "purpose": purpose,
+                        "state": [a[0] for a in answers],
+                        "attachments": [a[1] for a in answers],
+                        "received_at": pd.Timestamp.now(tz="UTC"),
+                    }
+                )
+
+    cols = [c for c in ["request_id", "parent_request_id", "run_id", "table_name", "prompt"] if c in requests.columns]
+    return requests.select(*cols).mapInPandas(call, reply_schema)

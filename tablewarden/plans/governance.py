@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.operators import catalog, governance
+from tablewarden.operators import catalog, governance, rounds
 from tablewarden.sources.tables import open_tables
 
 
@@ -45,3 +45,23 @@ def govern_table_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     ``sinks.action_log.append_actions`` appends them to an action log.
     """
     return governance.assemble_actions(open_tables(spark, data_dir).model_replies)
+
+
+def comment_generation(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Requests asking the model to judge or replace each table comment, with the table's context.
+
+    ``governance.send_requests`` sends them through a model client.
+    """
+    t = open_tables(spark, data_dir)
+    return governance.comment_generation_requests(t.catalog_tables, t.catalog_columns, run_id or str(uuid.uuid4()))
+
+
+def comment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge requests (with the full instruction) scoring each comment answer received."""
+    return governance.score_requests(open_tables(spark, data_dir).model_replies, with_prompt=True)
+
+
+def regovern_until_sufficient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tables pass, get asked again next round, or have used up their three rounds."""
+    t = open_tables(spark, data_dir)
+    return rounds.regovern_plan(t.govern_actions, t.model_replies, max_rounds=3)
