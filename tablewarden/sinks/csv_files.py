@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WRITE_OPTIONS = {
@@ -29,11 +30,16 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+# A quoted empty field is read as this marker first (Spark would otherwise turn it
+# into null like an unquoted empty field) and then mapped back to empty text.
+EMPTY_MARKER = "\ue000empty\ue001"
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "emptyValue": EMPTY_MARKER,
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -67,9 +73,23 @@ def publish_csv(df: DataFrame, folder: str, stem: str) -> str:
     if not fs.rename(parts[0], target_path):
         raise RuntimeError(f"could not move {parts[0]} to {target}")
     fs.delete(staging_path, True)
+    if hasattr(fs, "getChecksumFile"):
+        checksum = fs.getChecksumFile(target_path)
+        if fs.exists(checksum):
+            fs.delete(checksum, False)
     return target
 
 
 def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read published CSV file(s) back with the declared schema (never inferred)."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    """Read published CSV file(s) back with the declared schema (never inferred).
+
+    Empty fields read as null and quoted empty fields as empty text.
+    """
+    raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            c = F.when(c == F.lit(EMPTY_MARKER), F.lit("")).otherwise(c)
+        cols.append(c.alias(field.name, metadata=field.metadata))
+    return raw.select(*cols)
