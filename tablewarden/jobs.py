@@ -69,4 +69,5 @@ JOBS: dict[str, Job] = {
     "comment_generation": governance.comment_generation,
     "comment_scoring": governance.comment_scoring,
     "regovern_until_sufficient": governance.regovern_until_sufficient,
+    "failed_requests": governance.failed_requests,
 }

@@ -33,9 +33,12 @@ def table_inventory(
     """Fully qualified names (catalog.schema.table) of the tables to govern.
 
     ``catalog`` and ``schema`` restrict the listing to one catalog and schema
-    (compared exactly); left unset, every non-temporary table is listed.
+    (compared exactly); left unset, every non-temporary table with a known
+    catalog and schema is listed (a name without them cannot be qualified).
     """
-    tables = governed_tables(catalog_tables)
+    tables = governed_tables(catalog_tables).where(
+        F.col("catalog_name").isNotNull() & F.col("schema_name").isNotNull()
+    )
     if catalog is not None:
         tables = tables.where(F.col("catalog_name") == F.lit(catalog))
     if schema is not None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.prompts import comment_prompt, name_based_id, score_prompt
 from tablewarden.functions.text import plain_number
+from tablewarden.functions.time import utc_floor
 from tablewarden.schemas import ACTIONS, GENERATED
 
 COMPLETED = "COMPLETED"
@@ -242,3 +243,13 @@ def send_requests(requests: DataFrame, ask, batch_rows: int = 64) -> DataFrame:
 
     cols = [c for c in ["request_id", "parent_request_id", "run_id", "table_name", "prompt"] if c in requests.columns]
     return requests.select(*cols).mapInPandas(call, reply_schema)
+
+
+def failed_requests(replies: DataFrame) -> DataFrame:
+    """Requests whose reply could not be read, per UTC day of receipt, purpose and state."""
+    read = reply_fields(distinct_replies(replies)).where(~F.col("success"))
+    return read.groupBy(
+        utc_floor("received_at", "day").alias("day"),
+        "purpose",
+        F.coalesce(F.col("state"), F.lit("UNKNOWN")).alias("state"),
+    ).agg(F.count(F.lit(1)).alias("requests"))

@@ -65,3 +65,8 @@ def regovern_until_sufficient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tables pass, get asked again next round, or have used up their three rounds."""
     t = open_tables(spark, data_dir)
     return rounds.regovern_plan(t.govern_actions, t.model_replies, max_rounds=3)
+
+
+def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model requests whose reply could not be read, per day, purpose and state."""
+    return governance.failed_requests(open_tables(spark, data_dir).model_replies)
