@@ -42,7 +42,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def govern_table_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action records of one governance run over the received replies.
 
-    ``sinks.action_log.append_actions`` appends them to an action log.
+    ``tablewarden.sinks.action_log.append_actions`` appends them to an action log.
     """
     return governance.assemble_actions(open_tables(spark, data_dir).model_replies)
 
