@@ -88,8 +88,8 @@ def comment_answers(replies: DataFrame) -> DataFrame:
 
 def latest_scores(replies: DataFrame) -> DataFrame:
     """Per comment request: the score of its latest score reply (received_at, then request_id)."""
-    scores = read_scores(replies).join(
-        replies.select("request_id", "received_at").dropDuplicates(["request_id"]), "request_id"
+    scores = reply_fields(distinct_replies(replies.where(F.col("purpose") == F.lit("score")))).select(
+        "request_id", "parent_request_id", "received_at", plain_number(F.col("text")).alias("score")
     )
     return (
         scores.where(F.col("parent_request_id").isNotNull())

@@ -21,8 +21,13 @@ def _parent_keys(parents: DataFrame, key: str) -> DataFrame:
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Child rows (repeats kept) whose ``key`` equals no non-null parent key."""
-    return children.join(_parent_keys(parents, key), key, "left_anti")
+    """Child rows (repeats kept) whose ``key`` equals no non-null parent key.
+
+    Rows with a null key are orphans without any lookup, so they bypass the
+    join instead of all hashing to one shuffle partition.
+    """
+    keyed = children.where(F.col(key).isNotNull()).join(_parent_keys(parents, key), key, "left_anti")
+    return keyed.unionByName(children.where(F.col(key).isNull()))
 
 
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -52,10 +57,12 @@ def orphan_sample(orders: DataFrame, customers: DataFrame, size: int = 20) -> Da
 
 def _orphan_tally(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """One row: child rows and orphan child rows, in one pass over the children."""
-    marked = children.select(key).join(
+    keys = children.select(key)
+    marked = keys.where(F.col(key).isNotNull()).join(
         _parent_keys(parents, key).withColumn("_known", F.lit(True)), key, "left"
     )
-    return marked.agg(
+    unmatched = keys.where(F.col(key).isNull()).select(F.lit(None).cast("boolean").alias("_known"))
+    return marked.select("_known").unionByName(unmatched).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_known").isNull()).alias("orphans")
     )
 

@@ -57,13 +57,17 @@ def with_position(
     order among themselves.
     """
     n = _slices(df, num_slices)
+    # Rows equal in every ordering column get distinct tie-breakers, so even a
+    # value repeated in a third of the rows is cut across several slices.
+    full_order = order + [F.col("_tie").asc()]
     tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *full_order)
+        .sortWithinPartitions(*full_order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_slice", F.shiftright(F.col("_mid"), _SLICE_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)))
-        .drop("_mid")
+        .drop("_mid", "_tie")
     )
     tagged = materialize(tagged)
     counts = tagged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))

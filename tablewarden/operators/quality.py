@@ -88,7 +88,8 @@ def payment_rule_violations(payments: DataFrame, orders: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("events"),
         F.min(F.struct("payment_id", "payment_status")).alias("_first"),
         F.max(F.struct("payment_id", "payment_status")).alias("_last"),
-        F.countDistinct("payment_method").alias("_methods"),
+        F.min("payment_method").alias("_method_lo"),
+        F.max("payment_method").alias("_method_hi"),
         F.bool_or(bad_value).alias("_bad_value"),
     )
     order_dates = orders.where(F.col("order_id").isNotNull()).select("order_id", "order_date").distinct()
@@ -109,7 +110,7 @@ def payment_rule_violations(payments: DataFrame, orders: DataFrame) -> DataFrame
                 F.lit("NO_PENDING_FIRST"),
             ),
             F.when(F.coalesce(F.col("_last.payment_status") == "PENDING", F.lit(False)), F.lit("FINAL_PENDING")),
-            F.when(F.col("_methods") > 1, F.lit("MIXED_METHOD")),
+            F.when(F.col("_method_lo") != F.col("_method_hi"), F.lit("MIXED_METHOD")),
             F.when(F.col("_bad_value"), F.lit("BAD_VALUE")),
             F.when(F.col("_bad_time"), F.lit("BAD_TIME")),
         )

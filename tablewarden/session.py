@@ -3,7 +3,9 @@
 All tables store UTC instants and every day or hour bucket is a UTC bucket, so
 sessions built here run in UTC. Adaptive query execution stays on: it picks
 broadcast versus sort-merge joins from measured sizes, splits skewed join
-partitions and coalesces small shuffle partitions at run time.
+partitions and coalesces small shuffle partitions at run time. Streaming state
+(per-record decisions, duplicate detection) lives in RocksDB, on local disk
+with durable checkpoints, rather than on the JVM heap.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.ui.enabled": "false",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewarden.operators.review import counted_decisions
-from tablewarden.streaming.folders import batch_folder, read_batches
+from tablewarden.streaming.folders import batch_folder, complete_batches, read_batches, remove_batches
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -41,12 +41,13 @@ CHANGE_SCHEMA = T.StructType(
 @dataclass(frozen=True)
 class StatusTable:
     changes_path: str
+    base_path: str
     checkpoint_path: str
 
     @staticmethod
     def under(root: str) -> StatusTable:
         root = root.rstrip("/")
-        return StatusTable(f"{root}/changes", f"{root}/checkpoint")
+        return StatusTable(f"{root}/changes", f"{root}/base", f"{root}/checkpoint")
 
 
 def start_decision_upserts(
@@ -81,8 +82,12 @@ def start_decision_upserts(
 
 
 def latest_changes(spark: SparkSession, target: StatusTable) -> DataFrame:
-    """Newest change per record (one row per decided record)."""
-    changes = read_batches(spark, target.changes_path, CHANGE_SCHEMA)
+    """Newest change per record (one row per decided record): compacted base plus later changes."""
+    bases = complete_batches(spark, target.base_path)
+    top = bases[-1] if bases else -1
+    changes = read_batches(spark, target.base_path, CHANGE_SCHEMA, only=top).unionByName(
+        read_batches(spark, target.changes_path, CHANGE_SCHEMA, above=top)
+    )
     return (
         changes.groupBy("record_id")
         .agg(F.max(F.struct("batch_id", "decided_at", "decision_id", "decision", "decision_count")).alias("_c"))
@@ -95,6 +100,31 @@ def latest_changes(spark: SparkSession, target: StatusTable) -> DataFrame:
     )
 
 
+def compact(spark: SparkSession, target: StatusTable) -> None:
+    """Fold every committed change folder into one base folder, then drop the folded folders.
+
+    Reads of the status table then merge one base and the few changes after it,
+    however long the stream has run. Safe while the stream runs: only folders
+    up to the newest committed one at the start are folded.
+    """
+    ids = complete_batches(spark, target.changes_path)
+    if not ids:
+        return
+    top = ids[-1]
+    merged = latest_changes(spark, target).select(
+        "record_id",
+        "decision",
+        "decided_at",
+        F.lit(None).cast("bigint").alias("decision_id"),
+        F.col("decision_count").cast("bigint"),
+        F.lit(top).cast("bigint").alias("batch_id"),
+    )
+    previous = complete_batches(spark, target.base_path)
+    merged.write.mode("overwrite").parquet(batch_folder(target.base_path, top))
+    remove_batches(spark, target.base_path, [i for i in previous if i < top])
+    remove_batches(spark, target.changes_path, [i for i in ids if i <= top])
+
+
 def status_table(spark: SparkSession, actions: DataFrame, target: StatusTable) -> DataFrame:
     """Current status of every action record: stored status overridden by its winning decision."""
     changes = latest_changes(spark, target)

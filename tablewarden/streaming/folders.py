@@ -42,12 +42,19 @@ def complete_batches(spark: SparkSession, root: str) -> list[int]:
 
 
 def read_batches(
-    spark: SparkSession, root: str, schema: T.StructType, below: int | None = None, only: int | None = None
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    below: int | None = None,
+    only: int | None = None,
+    above: int | None = None,
 ) -> DataFrame:
-    """Rows of the complete batch folders (all, those with id < ``below``, or just ``only``)."""
+    """Rows of the complete batch folders (all, id < ``below``, id > ``above``, or just ``only``)."""
     ids = complete_batches(spark, root)
     if below is not None:
         ids = [i for i in ids if i < below]
+    if above is not None:
+        ids = [i for i in ids if i > above]
     if only is not None:
         ids = [i for i in ids if i == only]
     if not ids:

@@ -66,3 +66,21 @@ def test_replies_over_batches_emit_each_request_once(spark, scratch_dir):
     cols = ["record_id", "run_id", "table_name", "govern_success", "govern_error", "evaluation", "sql", "status"]
     assert log.count() == log.select("record_id").distinct().count()
     assert _same(log.select(cols), batch.select(cols))
+
+
+def test_decisions_compaction_keeps_the_same_state(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "decisions")
+    schema = _split(spark, "review_decisions", src, 4, [F.col("decision_id")])
+    target = decisions.StatusTable.under(os.path.join(scratch_dir, "status_table"))
+    decisions.start_decision_upserts(spark, _stream(spark, src, schema), target).awaitTermination()
+    actions = spark.read.parquet(f"{data_dir('sf0.01')}/govern_actions.parquet")
+    before = decisions.status_table(spark, actions, target)
+    expected = sorted(map(tuple, before.collect()), key=repr)
+    decisions.compact(spark, target)
+    assert sorted(map(tuple, decisions.status_table(spark, actions, target).collect()), key=repr) == expected
+    more = os.path.join(scratch_dir, "decisions", "part999")
+    spark.read.parquet(f"{data_dir('sf0.01')}/review_decisions.parquet").limit(50).write.parquet(more)
+    decisions.start_decision_upserts(spark, _stream(spark, src, schema), target).awaitTermination()
+    all_decisions = spark.read.parquet(f"{data_dir('sf0.01')}/review_decisions.parquet")
+    twice = all_decisions.unionByName(all_decisions.limit(50))
+    assert _same(decisions.status_table(spark, actions, target), review.apply_decisions(actions, twice))
