@@ -70,4 +70,6 @@ JOBS: dict[str, Job] = {
     "comment_scoring": governance.comment_scoring,
     "regovern_until_sufficient": governance.regovern_until_sufficient,
     "failed_requests": governance.failed_requests,
+    "proposal_rejections": review.proposal_rejections,
+    "comment_drift": review.comment_drift,
 }

@@ -298,3 +298,26 @@ def comment_history(actions: DataFrame, decisions: DataFrame, catalog_tables: Da
     return chained.select(
         "full_name", "record_id", "comment_text", "valid_from", F.col("next_valid_from").alias("valid_to")
     )
+
+
+def proposal_rejections(actions: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Accepted proposals the comment plan refused, per UTC day of acceptance and reason."""
+    rejected = plan_comments(actions, decisions).where(F.col("verdict") == F.lit("rejected"))
+    return rejected.groupBy(utc_floor("effective_at", "day").alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("proposals")
+    )
+
+
+def comment_drift(actions: DataFrame, decisions: DataFrame, catalog_tables: DataFrame) -> DataFrame:
+    """Catalog tables whose current comment is not the one their latest accepted proposal set.
+
+    A difference means the comment was changed outside governance, or the
+    accepted comment has not been applied yet.
+    """
+    changes = comment_changes(actions, decisions, catalog_tables)
+    return changes.where(~F.col("old_comment").eqNullSafe(F.col("new_comment"))).select(
+        "full_name",
+        F.col("old_comment").alias("current_comment"),
+        F.col("new_comment").alias("governed_comment"),
+        "record_id",
+    )

@@ -95,3 +95,15 @@ def acceptance_model(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
         fitted.model.write().overwrite().save(path)
         log.info("acceptance model saved to %s", path)
     return acceptance.score_waiting(fitted.model, t.govern_actions, t.review_decisions)
+
+
+def proposal_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused accepted proposals per day and reason."""
+    t = open_tables(spark, data_dir)
+    return review.proposal_rejections(t.govern_actions, t.review_decisions)
+
+
+def comment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog tables whose comment differs from the latest accepted, valid proposal."""
+    t = open_tables(spark, data_dir)
+    return review.comment_drift(t.govern_actions, t.review_decisions, t.catalog_tables)
