@@ -91,6 +91,6 @@ def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     a, b = normalized_rows(got), normalized_rows(expected)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first differing row:\n spark     {x}\n reference {y}"
+        assert x == y, f"first differing row:\n spark    {x}\n expected {y}"
