@@ -9,7 +9,7 @@ for the same reason: it is a partial aggregate, not a sort of the whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.grading import is_proposal, score_grade, usable_score
@@ -111,16 +111,15 @@ def run_summary(actions: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(df: DataFrame, key: str | Column, order: list[str], carry: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: list[str], carry: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple, with ``carry`` columns.
 
     Implemented as ``max(struct(order..., carry...))``: a partial aggregate, so
     a key holding a large share of the rows is combined inside each task.
     """
-    key_col = F.col(key) if isinstance(key, str) else key
     fields = order + [c for c in carry if c not in order]
     best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")
-    return df.groupBy(key_col).agg(best).select(key_col if isinstance(key, str) else key_col, "_best.*")
+    return df.groupBy(key).agg(best).select(key, "_best.*")
 
 
 def latest_action_per_table(actions: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from tablewarden.functions.prompts import name_based_id
 from tablewarden.functions.text import plain_number
 from tablewarden.operators.governance import conform_actions, reply_fields
 from tablewarden.schemas import ACTIONS, GENERATED
-from tablewarden.streaming.folders import batch_folder, complete_batches, read_batches
+from tablewarden.streaming.folders import batch_folder, complete_batches, read_batches, remove_batches
 
 PENDING_SCHEMA = T.StructType(
     [
@@ -76,9 +76,9 @@ def _records(answers: DataFrame, stamp) -> DataFrame:
     )
 
 
-def _previous_pending(spark: SparkSession, target: ReplyPairing, batch_id: int) -> DataFrame:
+def _previous_pending_id(spark: SparkSession, target: ReplyPairing, batch_id: int) -> int:
     earlier = [i for i in complete_batches(spark, target.pending_path) if i < batch_id]
-    return read_batches(spark, target.pending_path, PENDING_SCHEMA, only=earlier[-1] if earlier else -1)
+    return earlier[-1] if earlier else -1
 
 
 def start_reply_pairing(
@@ -98,7 +98,9 @@ def start_reply_pairing(
         batch.write.mode("overwrite").parquet(landed)
         read = reply_fields(spark.read.schema(batch.schema).parquet(landed))
         comments = read.where(F.col("purpose") == F.lit("comment")).select(*PENDING_SCHEMA.fieldNames())
-        pool = _previous_pending(spark, target, batch_id).unionByName(comments).dropDuplicates(["request_id"])
+        previous = _previous_pending_id(spark, target, batch_id)
+        carried = read_batches(spark, target.pending_path, PENDING_SCHEMA, only=previous)
+        pool = carried.unionByName(comments).dropDuplicates(["request_id"])
         scores = read.where((F.col("purpose") == F.lit("score")) & F.col("parent_request_id").isNotNull())
         latest = scores.groupBy(F.col("parent_request_id").alias("request_id")).agg(
             F.max(F.struct("received_at", "request_id", plain_number(F.col("text")).alias("score"))).alias("_s")
@@ -110,6 +112,12 @@ def start_reply_pairing(
         emitted.write.mode("overwrite").parquet(batch_folder(target.log_path, batch_id))
         waiting = joined.where(~done).select(*PENDING_SCHEMA.fieldNames())
         waiting.write.mode("overwrite").parquet(batch_folder(target.pending_path, batch_id))
+        # A replay of this batch needs its own landed replies and the pending
+        # folder it started from; anything older is no longer read.
+        landed_ids = complete_batches(spark, target.replies_path)
+        remove_batches(spark, target.replies_path, [i for i in landed_ids if i < batch_id])
+        pending_ids = complete_batches(spark, target.pending_path)
+        remove_batches(spark, target.pending_path, [i for i in pending_ids if i < previous])
 
     writer = deduped.writeStream.foreachBatch(pair).option("checkpointLocation", target.checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
