@@ -53,34 +53,42 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def publish_csv(df: DataFrame, folder: str, stem: str) -> str:
+def publish_csv(df: DataFrame, folder: str, stem: str, single_file: bool = True) -> str | list[str]:
     """Write ``df`` as ``<folder>/<stem>_<id>.csv`` (header first) and return that path.
 
     One file means one writing task: the rows are coalesced into a single
-    partition for the write only. Earlier files in the folder are untouched.
+    partition for the write only. With ``single_file=False`` every partition
+    is written in parallel and moved into place as ``<stem>_<id>_<n>.csv``
+    (each with its header), and the list of paths is returned; use it for
+    tables too large for one writer. Earlier files in the folder are untouched.
     """
     spark = df.sparkSession
     unique = uuid.uuid4().hex
     folder = folder.rstrip("/")
     staging = f"{folder}/{stem}_{unique}"
-    target = f"{staging}.csv"
-    df.coalesce(1).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(staging)
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(staging)
     fs, staging_path = _fs(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().endswith(".csv")]
-    if len(parts) != 1:
+    parts = sorted(
+        (s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().endswith(".csv")),
+        key=lambda p: p.getName(),
+    )
+    if single_file and len(parts) != 1:
         raise RuntimeError(f"expected one CSV part in {staging}, found {len(parts)}")
-    _, target_path = _fs(spark, target)
-    if not fs.rename(parts[0], target_path):
-        raise RuntimeError(f"could not move {parts[0]} to {target}")
+    targets = [f"{staging}.csv"] if single_file else [f"{staging}_{n:05d}.csv" for n in range(len(parts))]
+    for part, target in zip(parts, targets):
+        _, target_path = _fs(spark, target)
+        if not fs.rename(part, target_path):
+            raise RuntimeError(f"could not move {part} to {target}")
+        if hasattr(fs, "getChecksumFile"):
+            checksum = fs.getChecksumFile(target_path)
+            if fs.exists(checksum):
+                fs.delete(checksum, False)
     fs.delete(staging_path, True)
-    if hasattr(fs, "getChecksumFile"):
-        checksum = fs.getChecksumFile(target_path)
-        if fs.exists(checksum):
-            fs.delete(checksum, False)
-    return target
+    return targets[0] if single_file else targets
 
 
-def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_published(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Read published CSV file(s) back with the declared schema (never inferred).
 
     Empty fields read as null and quoted empty fields as empty text.

@@ -88,3 +88,12 @@ def test_restart_from_checkpoint_adds_nothing(spark, scratch_dir):
     assert sum(1 for r in rows if r.order_id is None and r.order_date is None) == 4
     dates = sorted(r.order_date.replace(tzinfo=None).isoformat() for r in rows if r.order_date is not None)
     assert dates == [f"2026-02-0{i + 1}T10:00:00" for i in range(4)]
+
+
+def test_publish_many_files_round_trip(spark, scratch_dir):
+    df = spark.createDataFrame(ODD_NAMES * 20, CUSTOMERS).repartition(4)
+    folder = os.path.join(scratch_dir, "many")
+    paths = publish_csv(df, folder, "clean", single_file=False)
+    assert len(paths) >= 2 and sorted(os.listdir(folder)) == sorted(os.path.basename(p) for p in paths)
+    back = read_published(spark, paths, CUSTOMERS).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(ODD_NAMES * 20, key=repr)
