@@ -57,11 +57,12 @@ def with_position(
     order among themselves.
     """
     n = _slices(df, num_slices)
-    # Rows equal in every ordering column get distinct tie-breakers, so even a
-    # value repeated in a third of the rows is cut across several slices.
+    # A hash of the whole row breaks ties, so rows sharing a hot ordering value
+    # but differing elsewhere are cut across slices. It depends only on the row,
+    # so a recomputed map task sends every row to the same slice again.
     full_order = order + [F.col("_tie").asc()]
     tagged = (
-        df.withColumn("_tie", F.monotonically_increasing_id())
+        df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
         .repartitionByRange(n, *full_order)
         .sortWithinPartitions(*full_order)
         .withColumn("_mid", F.monotonically_increasing_id())
