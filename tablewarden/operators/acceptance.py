@@ -103,3 +103,8 @@ def score_waiting(model: PipelineModel, actions: DataFrame, decisions: DataFrame
     )
     scored = model.transform(proposal_features(waiting))
     return scored.select("record_id", vector_to_array("probability")[1].alias("p_accept"))
+
+
+def load_acceptance_model(path: str) -> PipelineModel:
+    """A model saved by the acceptance job, for scoring new waiting proposals."""
+    return PipelineModel.load(path)
