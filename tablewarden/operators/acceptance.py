@@ -62,7 +62,7 @@ def proposal_features(df: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(seed: int) -> Pipeline:
+def _pipeline() -> Pipeline:
     hasher = FeatureHasher(inputCols=["f_table"], outputCol="f_table_vec", numFeatures=1 << 10)
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["f_table_vec"], outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0, labelCol="label")
@@ -85,7 +85,7 @@ def fit_acceptance_model(actions: DataFrame, decisions: DataFrame, seed: int = 0
     held_out = draw_unit(seed, F.col("record_id"), "holdout") < F.lit(0.2)
     train = labelled.where(~held_out)
     test = labelled.where(held_out)
-    model = _pipeline(seed).fit(train)
+    model = _pipeline().fit(train)
     scored = model.transform(test)
     counts = test.groupBy().agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("classes")
