@@ -72,4 +72,5 @@ JOBS: dict[str, Job] = {
     "failed_requests": governance.failed_requests,
     "proposal_rejections": review.proposal_rejections,
     "comment_drift": review.comment_drift,
+    "review_turnaround": review.review_turnaround,
 }

@@ -321,3 +321,18 @@ def comment_drift(actions: DataFrame, decisions: DataFrame, catalog_tables: Data
         F.col("new_comment").alias("governed_comment"),
         "record_id",
     )
+
+
+def review_turnaround(actions: DataFrame, decisions: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per UTC day of the winning decision: decided records and the approximate median and p90
+    of hours from record creation to that decision (negative when decided before creation)."""
+    decided = decided_actions(actions, decisions).where(F.col("decided_at").isNotNull())
+    hours = (F.unix_micros(F.col("decided_at")) - F.unix_micros(F.col("timestamp"))) / F.lit(3600 * 1_000_000)
+    return (
+        decided.groupBy(utc_floor("decided_at", "day").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.percentile_approx(hours, [0.5, 0.9], accuracy).alias("_q"),
+        )
+        .select("day", "records", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
+    )

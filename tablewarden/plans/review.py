@@ -107,3 +107,9 @@ def comment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog tables whose comment differs from the latest accepted, valid proposal."""
     t = open_tables(spark, data_dir)
     return review.comment_drift(t.govern_actions, t.review_decisions, t.catalog_tables)
+
+
+def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long decided records waited for their winning decision, per day."""
+    t = open_tables(spark, data_dir)
+    return review.review_turnaround(t.govern_actions, t.review_decisions)

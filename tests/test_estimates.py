@@ -78,3 +78,31 @@ def test_table_profile_exact_measures(spark):
     assert (got["customer_id"].min_value, got["customer_id"].max_value) == (bounds.c, bounds.d)
     assert (got["order_status"].min_value, got["order_status"].max_value) == (bounds.e, bounds.f)
     assert got["order_date"].min_value[:19] == bounds.g and got["order_date"].max_value[:19] == bounds.h
+
+
+def test_review_turnaround_within_one_percent_of_rank(spark):
+    from tablewarden.plans import review as review_jobs
+
+    folder = data_dir("sf0.01")
+    got = {r.day: r for r in review_jobs.review_turnaround(spark, folder).collect()}
+    waits = duckdb_result(
+        """with c as (select record_id, decided_at, decision_id from review_decisions
+                      where upper(trim(decision)) in ('ACCEPTED', 'DECLINED', 'ARCHIVED')),
+                w as (select * from (select *, row_number() over (partition by record_id
+                      order by decided_at desc, decision_id desc) rn from c) where rn = 1)
+           select date_trunc('day', w.decided_at) as day,
+                  (epoch_us(w.decided_at) - epoch_us(a.timestamp)) / 3600000000.0 as hours
+           from w join govern_actions a using (record_id)""",
+        folder,
+    )
+    waits["day"] = pd.to_datetime(waits["day"]).dt.tz_convert("UTC").dt.tz_localize(None)
+    assert len(got) == waits["day"].nunique()
+    for day, group in waits.groupby("day"):
+        values = sorted(group.hours.tolist())
+        n = len(values)
+        row = got[day.to_pydatetime()]
+        assert row.records == n
+        tol = max(1, math.floor(0.01 * n))
+        for q, value in ((0.5, row.p50_hours), (0.9, row.p90_hours)):
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - value) < 1e-6]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= tol

@@ -101,3 +101,10 @@ def test_orphan_decisions_and_queue(spark):
     assert [r.decision_id for r in review.orphan_decisions(_decisions(spark), _actions(spark)).collect()] == [13]
     queue = review.review_queue(_actions(spark)).collect()
     assert [r.record_id for r in sorted(queue, key=lambda r: r.position)] == [f"r{i}" for i in range(8, 0, -1)]
+
+
+def test_review_turnaround_hours(spark):
+    got = {r.day: r for r in review.review_turnaround(_actions(spark), _decisions(spark)).collect()}
+    day = datetime(2026, 6, 1)
+    assert got[day].records == 9
+    assert 0 < got[day].p50_hours < 1 and got[day].p90_hours <= 0.5
