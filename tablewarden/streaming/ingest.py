@@ -173,3 +173,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def ingest_many(spark: SparkSession, sources: dict[str, str], targets: dict[str, BronzeTarget]) -> dict[str, DataFrame]:
+    """Run the ingestion of several entities at once (one stream each) and return their tables."""
+    queries = {entity: start_ingest(spark, sources[entity], targets[entity]) for entity in sources}
+    for entity, query in queries.items():
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    out = {}
+    for entity in sources:
+        spark.catalog.refreshTable(targets[entity].table_name)
+        out[entity] = spark.table(targets[entity].table_name)
+    return out
