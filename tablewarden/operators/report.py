@@ -93,22 +93,39 @@ def error_breakdown(actions: DataFrame) -> DataFrame:
 
 
 def run_summary(actions: DataFrame) -> DataFrame:
+    """One row per run: records, distinct tables, successes, failures, answers by kind, mean usable score, span.
+
+    Two partial aggregation levels, per (run, table) then per run, count the
+    distinct tables without expanding rows for a distinct aggregate.
+    """
     sql = F.col("sql")
-    return (
+    score = usable_score(F.col("evaluation")).cast("double")
+    per_table = (
         actions.where(F.col("run_id").isNotNull())
-        .groupBy("run_id")
+        .groupBy("run_id", "table_name")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.countDistinct("table_name").alias("table_count"),
             F.count_if(F.col("govern_success")).alias("succeeded"),
             F.count_if(~F.coalesce(F.col("govern_success"), F.lit(False))).alias("failed"),
             F.count_if(sql == F.lit("SUFFICIENT")).alias("sufficient"),
             F.count_if(is_proposal(sql)).alias("proposals"),
-            F.avg(usable_score(F.col("evaluation")).cast("double")).alias("mean_score"),
+            F.sum(score).alias("_score_sum"),
+            F.count(score).alias("_score_n"),
             F.min("timestamp").alias("started"),
             F.max("timestamp").alias("ended"),
         )
     )
+    return per_table.groupBy("run_id").agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.count("table_name").alias("table_count"),
+        F.sum("succeeded").cast("bigint").alias("succeeded"),
+        F.sum("failed").cast("bigint").alias("failed"),
+        F.sum("sufficient").cast("bigint").alias("sufficient"),
+        F.sum("proposals").cast("bigint").alias("proposals"),
+        (F.sum("_score_sum") / F.sum("_score_n")).alias("mean_score"),
+        F.min("started").alias("started"),
+        F.max("ended").alias("ended"),
+    )
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[str], carry: list[str]) -> DataFrame:
@@ -134,16 +151,28 @@ def latest_action_per_table(actions: DataFrame) -> DataFrame:
 
 
 def repeated_proposals(actions: DataFrame) -> DataFrame:
-    """(table, proposal text) pairs proposed in two or more records."""
-    return (
+    """(table, proposal text) pairs proposed in two or more records.
+
+    Aggregated per (table, text, run) first, then per (table, text), so the
+    distinct run count needs no row expansion.
+    """
+    per_run = (
         actions.where(F.col("table_name").isNotNull() & is_proposal(F.col("sql")))
-        .groupBy("table_name", "sql")
+        .groupBy("table_name", "sql", "run_id")
         .agg(
-            F.count(F.lit(1)).alias("times"),
-            F.countDistinct("run_id").alias("runs"),
+            F.count(F.lit(1)).alias("n"),
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
         )
+    )
+    return (
+        per_run.groupBy("table_name", "sql")
+        .agg(
+            F.sum("n").cast("bigint").alias("times"),
+            F.count("run_id").alias("runs"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
         .where(F.col("times") >= 2)
     )
 
