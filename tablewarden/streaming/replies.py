@@ -106,12 +106,18 @@ def start_reply_pairing(
             F.max(F.struct("received_at", "request_id", plain_number(F.col("text")).alias("score"))).alias("_s")
         )
         cutoff = read.agg(F.max("received_at")).scalar() - F.expr(f"INTERVAL {grace}")
-        joined = pool.join(latest, "request_id", "left")
         done = F.col("_s").isNotNull() | F.coalesce(F.col("received_at") < cutoff, F.lit(False))
-        emitted = _records(joined.where(done).withColumn("evaluation", F.col("_s.score")), F.col("received_at"))
-        emitted.write.mode("overwrite").parquet(batch_folder(target.log_path, batch_id))
-        waiting = joined.where(~done).select(*PENDING_SCHEMA.fieldNames())
-        waiting.write.mode("overwrite").parquet(batch_folder(target.pending_path, batch_id))
+        # This batch's answers plus the unanswered ones, computed once for both writes.
+        joined = pool.join(latest, "request_id", "left").withColumn("_done", done).persist()
+        try:
+            emitted = _records(
+                joined.where(F.col("_done")).withColumn("evaluation", F.col("_s.score")), F.col("received_at")
+            )
+            emitted.write.mode("overwrite").parquet(batch_folder(target.log_path, batch_id))
+            waiting = joined.where(~F.col("_done")).select(*PENDING_SCHEMA.fieldNames())
+            waiting.write.mode("overwrite").parquet(batch_folder(target.pending_path, batch_id))
+        finally:
+            joined.unpersist()
         # A replay of this batch needs its own landed replies and the pending
         # folder it started from; anything older is no longer read.
         landed_ids = complete_batches(spark, target.replies_path)
