@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewarden.operators.review import counted_decisions
-from tablewarden.streaming.folders import batch_folder, complete_batches, read_batches, remove_batches
+from tablewarden.streaming.folders import batch_folder, complete_batches, read_batches
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -81,13 +81,14 @@ def start_decision_upserts(
     return writer.start()
 
 
-def latest_changes(spark: SparkSession, target: StatusTable) -> DataFrame:
+def latest_changes(spark: SparkSession, target: StatusTable, upto: int | None = None) -> DataFrame:
     """Newest change per record (one row per decided record): compacted base plus later changes."""
     bases = complete_batches(spark, target.base_path)
     top = bases[-1] if bases else -1
-    changes = read_batches(spark, target.base_path, CHANGE_SCHEMA, only=top).unionByName(
-        read_batches(spark, target.changes_path, CHANGE_SCHEMA, above=top)
-    )
+    later = read_batches(spark, target.changes_path, CHANGE_SCHEMA, above=top)
+    if upto is not None:
+        later = later.where(F.col("batch_id") <= F.lit(upto))
+    changes = read_batches(spark, target.base_path, CHANGE_SCHEMA, only=top).unionByName(later)
     return (
         changes.groupBy("record_id")
         .agg(F.max(F.struct("batch_id", "decided_at", "decision_id", "decision", "decision_count")).alias("_c"))
@@ -101,17 +102,20 @@ def latest_changes(spark: SparkSession, target: StatusTable) -> DataFrame:
 
 
 def compact(spark: SparkSession, target: StatusTable) -> None:
-    """Fold every committed change folder into one base folder, then drop the folded folders.
+    """Fold every committed change folder into one base folder.
 
-    Reads of the status table then merge one base and the few changes after it,
-    however long the stream has run. Safe while the stream runs: only folders
-    up to the newest committed one at the start are folded.
+    Reads of the status table then merge one base and only the changes after
+    it, however long the stream has run. Folded change folders are no longer
+    read and may be removed by retention; compaction itself deletes nothing.
+    Safe while the stream runs: only folders up to the newest committed one at
+    the start are folded.
     """
     ids = complete_batches(spark, target.changes_path)
-    if not ids:
+    bases = complete_batches(spark, target.base_path)
+    if not ids or (bases and bases[-1] >= ids[-1]):
         return
     top = ids[-1]
-    merged = latest_changes(spark, target).select(
+    merged = latest_changes(spark, target, upto=top).select(
         "record_id",
         "decision",
         "decided_at",
@@ -119,10 +123,7 @@ def compact(spark: SparkSession, target: StatusTable) -> None:
         F.col("decision_count").cast("bigint"),
         F.lit(top).cast("bigint").alias("batch_id"),
     )
-    previous = complete_batches(spark, target.base_path)
     merged.write.mode("overwrite").parquet(batch_folder(target.base_path, top))
-    remove_batches(spark, target.base_path, [i for i in previous if i < top])
-    remove_batches(spark, target.changes_path, [i for i in ids if i <= top])
 
 
 def status_table(spark: SparkSession, actions: DataFrame, target: StatusTable) -> DataFrame:

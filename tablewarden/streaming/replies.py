@@ -93,13 +93,17 @@ def start_reply_pairing(
         ["request_id"]
     )
 
+    written: list[int] = []
+
     def pair(batch: DataFrame, batch_id: int) -> None:
         landed = batch_folder(target.replies_path, batch_id)
         batch.write.mode("overwrite").parquet(landed)
         read = reply_fields(spark.read.schema(batch.schema).parquet(landed))
         comments = read.where(F.col("purpose") == F.lit("comment")).select(*PENDING_SCHEMA.fieldNames())
         previous = _previous_pending_id(spark, target, batch_id)
-        carried = read_batches(spark, target.pending_path, PENDING_SCHEMA, only=previous)
+        # A pending folder that a closed run already emitted is not carried on.
+        closed = previous in complete_batches(spark, target.closed_path)
+        carried = read_batches(spark, target.pending_path, PENDING_SCHEMA, only=-1 if closed else previous)
         pool = carried.unionByName(comments).dropDuplicates(["request_id"])
         scores = read.where((F.col("purpose") == F.lit("score")) & F.col("parent_request_id").isNotNull())
         latest = scores.groupBy(F.col("parent_request_id").alias("request_id")).agg(
@@ -119,11 +123,12 @@ def start_reply_pairing(
         finally:
             joined.unpersist()
         # A replay of this batch needs its own landed replies and the pending
-        # folder it started from; anything older is no longer read.
-        landed_ids = complete_batches(spark, target.replies_path)
-        remove_batches(spark, target.replies_path, [i for i in landed_ids if i < batch_id])
-        pending_ids = complete_batches(spark, target.pending_path)
-        remove_batches(spark, target.pending_path, [i for i in pending_ids if i < previous])
+        # folder it started from; older folders that this run wrote are no
+        # longer read.
+        written.append(batch_id)
+        remove_batches(spark, target.replies_path, [i for i in written if i < batch_id])
+        remove_batches(spark, target.pending_path, [i for i in written if i < previous])
+        written[:] = [i for i in written if i >= previous]
 
     writer = deduped.writeStream.foreachBatch(pair).option("checkpointLocation", target.checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -133,8 +138,9 @@ def start_reply_pairing(
 def close_run(spark: SparkSession, target: ReplyPairing) -> None:
     """Emit every answer still waiting, with a null score: the run is over and no score will come.
 
-    The records go to a closing folder named after the last pending batch, then
-    that pending batch is emptied; running it again rewrites the same folder.
+    The records go to a closing folder named after the last pending batch;
+    that folder also tells later batches not to carry the pending rows on.
+    Running it again rewrites the same closing folder.
     """
     done = complete_batches(spark, target.pending_path)
     if not done:
@@ -144,9 +150,6 @@ def close_run(spark: SparkSession, target: ReplyPairing) -> None:
     _records(pending.withColumn("evaluation", F.lit(None).cast("float")), F.col("received_at")).write.mode(
         "overwrite"
     ).parquet(batch_folder(target.closed_path, last))
-    spark.createDataFrame([], PENDING_SCHEMA).write.mode("overwrite").parquet(
-        batch_folder(target.pending_path, last)
-    )
 
 
 def action_log(spark: SparkSession, target: ReplyPairing) -> DataFrame:

@@ -57,12 +57,19 @@ def start_status_counts(
         F.count("status").alias("record_count")
     )
 
+    written: list[int] = []
+
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.select("hour", "status", "record_count").write.mode("overwrite").parquet(
             batch_folder(target.result_path, batch_id)
         )
-        older = [i for i in complete_batches(spark, target.result_path) if i < batch_id]
-        remove_batches(spark, target.result_path, older[: max(0, len(older) - (keep_snapshots - 1))])
+        if batch_id not in written:
+            written.append(batch_id)
+        # Older snapshots written by this run are superseded; keep the newest few.
+        older = [i for i in written if i < batch_id]
+        stale = older[: max(0, len(older) - (keep_snapshots - 1))]
+        remove_batches(spark, target.result_path, stale)
+        written[:] = [i for i in written if i not in stale]
 
     writer = (
         counts.writeStream.outputMode("complete")
