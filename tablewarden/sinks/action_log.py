@@ -58,8 +58,11 @@ def apply_review(
     catalog_tables: DataFrame,
     state_path: str,
 ) -> DataFrame:
-    """Apply decisions: accepted, valid comments go to the catalog first, then the decided log is written."""
+    """Apply decisions: accepted, valid comments go to the catalog first, then the decided log is written.
+
+    ``state_path`` must be a new folder: each review writes a new state of the log.
+    """
     apply_comments_to_catalog(spark, comment_changes(actions, decisions, catalog_tables))
     state = decided_actions(actions, decisions).select(*[F.col(f.name) for f in ACTIONS.fields])
-    conform_actions(state).write.mode("overwrite").parquet(state_path)
+    conform_actions(state).write.mode("errorifexists").parquet(state_path)
     return read_action_log(spark, state_path)
