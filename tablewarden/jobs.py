@@ -73,4 +73,5 @@ JOBS: dict[str, Job] = {
     "proposal_rejections": review.proposal_rejections,
     "comment_drift": review.comment_drift,
     "review_turnaround": review.review_turnaround,
+    "table_governance_overview": catalog.table_governance_overview,
 }

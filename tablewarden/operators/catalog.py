@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewarden.functions.grading import is_proposal
 from tablewarden.functions.text import strip_ws, word_list
 from tablewarden.functions.time import UNIT_MICROS, whole_days_between
 
@@ -184,3 +185,35 @@ def table_profile(table: DataFrame, relative_error: float = 0.01) -> DataFrame:
         ]
     )
     return one.select(F.inline(per_column))
+
+
+def governance_overview(catalog_tables: DataFrame, decided: DataFrame) -> DataFrame:
+    """One dashboard row per governed catalog table: comment state, governance history and open proposals.
+
+    ``decided`` is the action log with decisions applied. The log is reduced to
+    one row per table name (matched ignoring case) by partial aggregation before
+    it meets the catalog.
+    """
+    per_table = (
+        decided.where(F.col("table_name").isNotNull())
+        .groupBy(F.lower(F.col("table_name")).alias("_name_key"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if((F.col("status") == F.lit("GENERATED")) & is_proposal(F.col("sql"))).alias(
+                "waiting_proposals"
+            ),
+            F.max(F.struct("timestamp", "record_id", "status", "evaluation")).alias("_last"),
+        )
+    )
+    tables = governed_tables(catalog_tables).select(
+        "full_name", comment_state(F.col("comment")).alias("comment_state"), F.lower("full_name").alias("_name_key")
+    )
+    return tables.join(per_table, "_name_key", "left").select(
+        "full_name",
+        "comment_state",
+        F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(F.col("waiting_proposals"), F.lit(0)).cast("bigint").alias("waiting_proposals"),
+        F.col("_last.timestamp").alias("last_governed"),
+        F.col("_last.status").alias("last_status"),
+        F.col("_last.evaluation").alias("last_evaluation"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.operators import catalog
+from tablewarden.operators import catalog, review
 from tablewarden.sources.tables import open_tables
 
 
@@ -43,3 +43,10 @@ def stale_governance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog tables not governed in the 30 days before the latest record, or never."""
     t = open_tables(spark, data_dir)
     return catalog.stale_governance(t.catalog_tables, t.govern_actions)
+
+
+def table_governance_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog table: comment state, records, open proposals and the latest outcome after decisions."""
+    t = open_tables(spark, data_dir)
+    decided = review.decided_actions(t.govern_actions, t.review_decisions)
+    return catalog.governance_overview(t.catalog_tables, decided)
