@@ -12,6 +12,7 @@ from tablewarden.schemas import CUSTOMERS, ORDERS, PAYMENTS
 
 
 def test_reorders_drops_extras_and_casts(spark):
+    # Customer names made up for this test.
     df = spark.createDataFrame(
         [(" Smith ", "7", "Ann", "x"), (None, None, None, None), ("O'Neil", "7", "Ann", "y")],
         "last_name string, customer_id string, first_name string, note string",

@@ -42,6 +42,7 @@ def _write(path, lines):
 
 
 def test_ingest_exactly_once_with_refused_files(spark, scratch_dir):
+    # Landing files and customer names made up for this test.
     landing = os.path.join(scratch_dir, "landing", "customers")
     _write(os.path.join(landing, "a.csv"), ["customer_id,first_name,last_name", "1,Ann,Lee", '2,"Smith, Jr","O""Hara"', ""])
     _write(os.path.join(landing, "b.csv"), ["CUSTOMER_ID, First_Name ,last_name", "3, Bo ,Yu", "abc,,", "4,Only"])
