@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.draws import draw_unit
 from tablewarden.functions.grading import is_proposal
+from tablewarden.operators.ordering import materialize
 from tablewarden.operators.review import COMMENT_STATEMENT, decided_actions
 from tablewarden.schemas import ACCEPTED, DECLINED, GENERATED
 
@@ -78,22 +79,43 @@ class AcceptanceModel:
 
 
 def fit_acceptance_model(actions: DataFrame, decisions: DataFrame, seed: int = 0) -> AcceptanceModel:
+    """Fit on four fifths of the labelled proposals and report the AUC on the rest.
+
+    The labelled features are computed once (checkpointed), hash-partitioned and
+    sorted by record_id: training, the held-out counts and the evaluation all
+    read that copy, and every gradient sum adds the same rows in the same order,
+    so the same data and seed give the same model.
+    """
     state = decided_actions(actions, decisions)
-    labelled = proposal_features(
-        state.where(F.col("status").isin(ACCEPTED, DECLINED) & is_proposal(F.col("sql")))
-    ).withColumn("label", (F.col("status") == F.lit(ACCEPTED)).cast("double"))
-    held_out = draw_unit(seed, F.col("record_id"), "holdout") < F.lit(0.2)
-    train = labelled.where(~held_out)
-    test = labelled.where(held_out)
+    labelled = materialize(
+        proposal_features(state.where(F.col("status").isin(ACCEPTED, DECLINED) & is_proposal(F.col("sql"))))
+        .select(
+            "record_id",
+            *NUMERIC_FEATURES,
+            "f_table",
+            (F.col("status") == F.lit(ACCEPTED)).cast("double").alias("label"),
+            (draw_unit(seed, F.col("record_id"), "holdout") < F.lit(0.2)).alias("_held_out"),
+        )
+        .repartition("record_id")
+        .sortWithinPartitions("record_id")
+    )
+    train = labelled.where(~F.col("_held_out"))
+    test = labelled.where(F.col("_held_out"))
+    sizes = {
+        r["_held_out"]: r
+        for r in labelled.groupBy("_held_out")
+        .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("classes"))
+        .collect()
+    }
+    train_rows = sizes[False]["n"] if False in sizes else 0
+    test_rows = sizes[True]["n"] if True in sizes else 0
     model = _pipeline().fit(train)
-    scored = model.transform(test)
-    counts = test.groupBy().agg(
-        F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("classes")
-    ).first()
     auc = None
-    if counts["n"] and counts["classes"] == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-    return AcceptanceModel(model, auc, train.count(), counts["n"])
+    if test_rows and sizes[True]["classes"] == 2:
+        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
+            model.transform(test)
+        )
+    return AcceptanceModel(model, auc, train_rows, test_rows)
 
 
 def score_waiting(model: PipelineModel, actions: DataFrame, decisions: DataFrame) -> DataFrame:

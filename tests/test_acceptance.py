@@ -21,8 +21,8 @@ def test_acceptance_model_scores_waiting_proposals(spark, scratch_dir):
 
     again = acceptance.fit_acceptance_model(actions, decisions, seed=3)
     rescored = {r.record_id: r.p_accept for r in acceptance.score_waiting(again.model, actions, decisions).collect()}
-    assert rescored.keys() == scores.keys()
-    assert max(abs(rescored[k] - scores[k]) for k in scores) < 1e-9
+    assert rescored == scores
+    assert again.holdout_auc == fitted.holdout_auc
 
     path = os.path.join(scratch_dir, "model")
     fitted.model.write().overwrite().save(path)
