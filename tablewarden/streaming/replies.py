@@ -7,6 +7,7 @@
 * Comment answers wait in a small *pending* table until their score reply
   arrives; the pending table of batch N is written as its own batch folder and
   read back by batch N+1, so a replayed batch recomputes the same result.
+* A micro-batch without replies changes nothing and writes nothing.
 * A record is emitted once: when the score arrives, or, with a null score,
   when the answer has waited longer than ``grace`` (measured on received_at)
   or when the run is closed with ``close_run``.
@@ -99,6 +100,12 @@ def start_reply_pairing(
         landed = batch_folder(target.replies_path, batch_id)
         batch.write.mode("overwrite").parquet(landed)
         read = reply_fields(spark.read.schema(batch.schema).parquet(landed))
+        if read.isEmpty():
+            # A batch without replies (Spark runs one to advance the watermark)
+            # has no clock to time answers out with and nothing to pair: the
+            # pending table of the last batch with replies stays current.
+            remove_batches(spark, target.replies_path, [batch_id])
+            return
         comments = read.where(F.col("purpose") == F.lit("comment")).select(*PENDING_SCHEMA.fieldNames())
         previous = _previous_pending_id(spark, target, batch_id)
         # A pending folder that a closed run already emitted is not carried on.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators import governance, report, review
 from tablewarden.streaming import decisions, replies, status
+from tablewarden.streaming.folders import complete_batches
 
 from .conftest import data_dir
 
@@ -68,6 +69,21 @@ def test_replies_over_batches_emit_each_request_once(spark, scratch_dir):
     assert _same(log.select(cols), batch.select(cols))
 
 
+def test_replies_batch_without_rows_writes_nothing(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "replies")
+    schema = _split(spark, "model_replies", src, 3, [F.col("received_at"), F.col("request_id")])
+    target = replies.ReplyPairing.under(os.path.join(scratch_dir, "pairing"))
+    query = replies.start_reply_pairing(spark, _stream(spark, src, schema), target)
+    query.awaitTermination()
+    empty = {p["batchId"] for p in query.recentProgress if p["numInputRows"] == 0}
+    with_rows = {p["batchId"] for p in query.recentProgress if p["numInputRows"] > 0}
+    # The watermark's advance after the last file runs one batch without rows.
+    assert empty
+    assert set(complete_batches(spark, target.pending_path)) <= with_rows
+    assert set(complete_batches(spark, target.log_path)) <= with_rows
+    assert not set(complete_batches(spark, target.replies_path)) & empty
+
+
 def test_decisions_compaction_keeps_the_same_state(spark, scratch_dir):
     src = os.path.join(scratch_dir, "decisions")
     schema = _split(spark, "review_decisions", src, 4, [F.col("decision_id")])
