@@ -168,22 +168,17 @@ def table_context(catalog_tables: DataFrame, catalog_columns: DataFrame) -> Data
     The column list of a table is bounded by the table's width, so gathering it
     per table is safe; it is sorted by ordinal.
     """
-    columns = catalog_columns.dropDuplicates(["full_name", "ordinal"]).groupBy("full_name").agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    "ordinal",
-                    F.concat(
-                        F.col("column_name"),
-                        F.lit(" "),
-                        F.col("data_type"),
-                        F.when(F.col("comment").isNotNull(), F.concat(F.lit(": "), F.col("comment"))).otherwise(
-                            F.lit("")
-                        ),
-                    ).alias("text"),
-                )
-            )
-        ).alias("_cols")
+    described = F.concat(
+        F.col("column_name"),
+        F.lit(" "),
+        F.col("data_type"),
+        F.when(F.col("comment").isNotNull(), F.concat(F.lit(": "), F.col("comment"))).otherwise(F.lit("")),
+    )
+    # One text per position; if a position is listed twice the smallest text
+    # wins, so reruns describe the table the same way.
+    per_position = catalog_columns.groupBy("full_name", "ordinal").agg(F.min(described).alias("text"))
+    columns = per_position.groupBy("full_name").agg(
+        F.array_sort(F.collect_list(F.struct("ordinal", "text"))).alias("_cols")
     )
     tables = catalog_tables.where(~F.col("is_temporary")).select("full_name", F.col("comment").alias("current_comment"))
     return tables.join(columns, "full_name", "left").select(

@@ -1,12 +1,18 @@
-"""Reading model replies, scores, requests and assembled action records on hand-made replies."""
+"""Reading model replies, scores, requests and assembled action records; request context from the catalog tables."""
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
+import pandas as pd
+import pytest
+
 from tablewarden.functions.prompts import COMMENT_PROMPT_TEMPLATE
 from tablewarden.operators import governance
 
+from .conftest import DATA_ROOT, data_dir
+
 # Replies below are made up for these tests.
 SCHEMA = (
     "request_id string, parent_request_id string, run_id string, table_name string, purpose string, "
@@ -93,3 +99,35 @@ def test_send_requests_calls_the_model_per_batch(spark):
     replies = governance.send_requests(reqs, ask, batch_rows=3)
     read = governance.read_responses(replies).collect()
     assert len(read) == 10 and {r.text for r in read} == {"SUFFICIENT"}
+
+
+def _expected_context(tables: pd.DataFrame, columns: pd.DataFrame) -> list[tuple]:
+    """(table, current comment, column text) per non-temporary table, built row by row."""
+    texts: dict[tuple, list[str]] = {}
+    for c in columns.itertuples(index=False):
+        text = f"{c.column_name} {c.data_type}" + (f": {c.comment}" if c.comment is not None else "")
+        texts.setdefault((c.full_name, c.ordinal), []).append(text)
+    per_table: dict[str, list[tuple]] = {}
+    for (name, ordinal), options in texts.items():
+        per_table.setdefault(name, []).append((ordinal, min(options)))
+    out = []
+    for t in tables.itertuples(index=False):
+        if t.is_temporary:
+            continue
+        listed = "\n".join(text for _, text in sorted(per_table.get(t.full_name, [])))
+        out.append((t.full_name, t.comment, listed))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("folder", [data_dir("sf0.01"), os.path.join(DATA_ROOT, "odd")])
+def test_generation_requests_carry_each_table_context(spark, folder):
+    tables = spark.read.parquet(f"{folder}/catalog_tables.parquet")
+    columns = spark.read.parquet(f"{folder}/catalog_columns.parquet")
+    reqs = governance.comment_generation_requests(tables, columns, "run-7").collect()
+    expected = _expected_context(
+        pd.read_parquet(f"{folder}/catalog_tables.parquet"), pd.read_parquet(f"{folder}/catalog_columns.parquet")
+    )
+    assert sorted(((r.table_name, r.current_comment, r.columns) for r in reqs), key=repr) == expected
+    assert len({r.request_id for r in reqs}) == len({r.table_name for r in reqs})
+    for r in reqs:
+        assert r.prompt == COMMENT_PROMPT_TEMPLATE.replace("{table}", r.table_name)
