@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import os
+import re
 from datetime import datetime
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablewarden.functions.prompts import COMMENT_PROMPT_TEMPLATE
 from tablewarden.operators import governance
@@ -131,3 +135,59 @@ def test_generation_requests_carry_each_table_context(spark, folder):
     assert len({r.request_id for r in reqs}) == len({r.table_name for r in reqs})
     for r in reqs:
         assert r.prompt == COMMENT_PROMPT_TEMPLATE.replace("{table}", r.table_name)
+
+
+def _read_reply(state, attachments):
+    """(success, text, error) of one reply, as the governance run reads it."""
+    if state == "COMPLETED" and attachments is not None and len(attachments) > 0:
+        texts = [a for a in attachments if a is not None]
+        return True, (texts[-1] if texts else None), None
+    if state == "COMPLETED":
+        return False, None, "Unexpected length of attachements = 0"
+    return False, None, f"Unexpected status = {state if state is not None else 'UNKNOWN'}"
+
+
+def _plain_number(text):
+    if text is None or not re.match(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$", text, re.ASCII):
+        return None
+    return float(np.float32(float(text.strip())))
+
+
+def _expected_actions(replies: pd.DataFrame) -> list[tuple]:
+    rows = replies.assign(attachments=replies.attachments.map(lambda a: None if a is None else tuple(a)))
+    rows = rows.drop_duplicates()
+    best: dict[str, tuple] = {}
+    for s in rows[(rows.purpose == "score") & rows.parent_request_id.notna()].itertuples(index=False):
+        ok, text, _ = _read_reply(s.state, s.attachments)
+        score = _plain_number(text) if ok else None
+        key = (s.received_at, s.request_id, -math.inf if score is None else score)
+        if s.parent_request_id not in best or key > best[s.parent_request_id][0]:
+            best[s.parent_request_id] = (key, score)
+    out = []
+    for c in rows[rows.purpose == "comment"].itertuples(index=False):
+        ok, text, error = _read_reply(c.state, c.attachments)
+        score = best[c.request_id][1] if c.request_id in best else None
+        out.append((c.run_id, c.table_name, ok, error, score, text, "GENERATED"))
+    return out
+
+
+def _key(row):
+    return tuple("" if v is None else str(v) for v in row)
+
+
+@pytest.mark.parametrize("folder", [data_dir("sf0.01"), os.path.join(DATA_ROOT, "odd")])
+def test_assembled_actions_match_row_by_row_reading(spark, folder):
+    run_time = datetime(2026, 7, 1, 12, 0, 0)
+    replies = spark.read.parquet(f"{folder}/model_replies.parquet")
+    got = governance.assemble_actions(replies, F.lit(run_time).cast("timestamp")).collect()
+    expected = _expected_actions(pd.read_parquet(f"{folder}/model_replies.parquet"))
+    assert len(got) == len(expected)
+    assert len({r.record_id for r in got}) == len(got) and all(r.record_id for r in got)
+    assert all(r.timestamp == run_time for r in got)
+    cols = ["run_id", "table_name", "govern_success", "govern_error", "evaluation", "sql", "status"]
+    got_rows = sorted((tuple(r[c] for c in cols) for r in got), key=_key)
+    for g, e in zip(got_rows, sorted(expected, key=_key)):
+        assert g[:4] == e[:4] and g[5:] == e[5:]
+        assert (g[4] is None) == (e[4] is None)
+        if g[4] is not None:
+            assert g[4] == pytest.approx(e[4], rel=1e-6) or (math.isinf(g[4]) and g[4] == e[4])
