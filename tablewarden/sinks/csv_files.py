@@ -56,8 +56,10 @@ def _fs(spark: SparkSession, path: str):
 def publish_csv(df: DataFrame, folder: str, stem: str, single_file: bool = True) -> str | list[str]:
     """Write ``df`` as ``<folder>/<stem>_<id>.csv`` (header first) and return that path.
 
-    One file means one writing task: the rows are coalesced into a single
-    partition for the write only. With ``single_file=False`` every partition
+    One file means one writing task. The rows are shuffled into a single
+    partition for the write only (``repartition(1)``, not ``coalesce(1)``, which
+    would also pull the scan, joins and aggregations that produce ``df`` into
+    that one task). With ``single_file=False`` every partition
     is written in parallel and moved into place as ``<stem>_<id>_<n>.csv``
     (each with its header), and the list of paths is returned; use it for
     tables too large for one writer. Earlier files in the folder are untouched.
@@ -66,7 +68,7 @@ def publish_csv(df: DataFrame, folder: str, stem: str, single_file: bool = True)
     unique = uuid.uuid4().hex
     folder = folder.rstrip("/")
     staging = f"{folder}/{stem}_{unique}"
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(staging)
     fs, staging_path = _fs(spark, staging)
     parts = sorted(
