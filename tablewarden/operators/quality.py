@@ -84,22 +84,39 @@ def payment_rule_violations(payments: DataFrame, orders: DataFrame) -> DataFrame
         | (F.col("payment_amount") < F.lit(MIN_AMOUNT).cast("decimal(10,2)"))
         | (F.col("payment_amount") > F.lit(MAX_AMOUNT).cast("decimal(10,2)"))
     )
-    per_order = pay.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.min(F.struct("payment_id", "payment_status")).alias("_first"),
-        F.max(F.struct("payment_id", "payment_status")).alias("_last"),
-        F.min("payment_method").alias("_method_lo"),
-        F.max("payment_method").alias("_method_hi"),
-        F.bool_or(bad_value).alias("_bad_value"),
+    # The order dates each payment is timed against, as one row per order: a
+    # payment is outside the 1..10 minute window for some date exactly when it
+    # is too early for the latest date or too late for the earliest one, and a
+    # null date never fits. One row per order means the join adds no rows.
+    dates = (
+        orders.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.min("order_date").alias("_date_lo"),
+            F.max("order_date").alias("_date_hi"),
+            (F.count(F.lit(1)) > F.count("order_date")).alias("_date_null"),
+        )
+    )
+    created = F.unix_micros(F.col("created"))
+    mistimed = (
+        F.coalesce(F.col("_date_null"), F.lit(True))
+        | F.col("created").isNull()
+        | F.col("_date_lo").isNull()
+        | (created - F.unix_micros(F.col("_date_hi")) < F.lit(UNIT_MICROS["minute"]))
+        | (created - F.unix_micros(F.col("_date_lo")) > F.lit(10 * UNIT_MICROS["minute"]))
     )
-    order_dates = orders.where(F.col("order_id").isNotNull()).select("order_id", "order_date").distinct()
-    gap = F.unix_micros(F.col("created")) - F.unix_micros(F.col("order_date"))
-    in_window = (gap >= F.lit(UNIT_MICROS["minute"])) & (gap <= F.lit(10 * UNIT_MICROS["minute"]))
-    timing = (
-        pay.select("order_id", "created")
-        .join(order_dates, "order_id", "left")
+    per_order = (
+        pay.join(dates, "order_id", "left")
         .groupBy("order_id")
-        .agg(F.bool_or(~F.coalesce(in_window, F.lit(False))).alias("_bad_time"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.min(F.struct("payment_id", "payment_status")).alias("_first"),
+            F.max(F.struct("payment_id", "payment_status")).alias("_last"),
+            F.min("payment_method").alias("_method_lo"),
+            F.max("payment_method").alias("_method_hi"),
+            F.bool_or(bad_value).alias("_bad_value"),
+            F.bool_or(mistimed).alias("_bad_time"),
+        )
     )
     rules = F.array_compact(
         F.array(
@@ -115,9 +132,8 @@ def payment_rule_violations(payments: DataFrame, orders: DataFrame) -> DataFrame
             F.when(F.col("_bad_time"), F.lit("BAD_TIME")),
         )
     )
-    return (
-        per_order.join(timing, "order_id")
-        .select("order_id", F.explode(rules).alias("rule"), F.col("events").cast("bigint").alias("events"))
+    return per_order.select(
+        "order_id", F.explode(rules).alias("rule"), F.col("events").cast("bigint").alias("events")
     )
 
 
