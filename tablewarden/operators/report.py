@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.grading import is_proposal, score_grade, usable_score
 from tablewarden.functions.text import first_line
-from tablewarden.functions.time import utc_floor
+from tablewarden.functions.time import UNIT_MICROS, utc_floor
 
 ACTION_COLUMNS = [
     "record_id",
@@ -64,11 +64,23 @@ def approx_tables_by_day(actions: DataFrame, relative_error: float = 0.01) -> Da
 
 
 def tables_latest_day(actions: DataFrame) -> DataFrame:
-    """Distinct table names on the latest UTC day that has records (one row)."""
+    """Distinct table names on the latest UTC day that has records (one row).
+
+    The latest day is fetched first as one number, so the day's rows are then
+    selected by a plain range on ``timestamp``: the parquet scan receives the
+    bounds and skips every row group outside that day instead of reading the
+    whole log.
+    """
     day = utc_floor("timestamp", "day")
-    latest = actions.select(F.max(day)).scalar()
+    latest = actions.select(F.max(F.unix_micros(day))).first()[0]
+    if latest is None:
+        return actions.where(F.lit(False)).groupBy(day.alias("day")).agg(
+            F.countDistinct("table_name").alias("table_count")
+        )
+    start = F.timestamp_micros(F.lit(latest))
+    end = F.timestamp_micros(F.lit(latest + UNIT_MICROS["day"]))
     return (
-        actions.where(day == latest)
+        actions.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
         .groupBy(day.alias("day"))
         .agg(F.countDistinct("table_name").alias("table_count"))
     )

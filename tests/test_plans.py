@@ -26,6 +26,11 @@ def test_status_counts_read_two_columns(spark):
     assert "ReadSchema: struct<status:string,timestamp:timestamp>" in plan
 
 
+def test_latest_day_reaches_the_scan_as_a_time_range(spark):
+    plan = _plan(JOBS["tables_latest_day"](spark, data_dir("sf0.01")))
+    assert "GreaterThanOrEqual(timestamp," in plan and "LessThan(timestamp," in plan
+
+
 def test_orphans_use_an_anti_join(spark):
     for name in ("orphan_orders", "orphan_payments", "orphan_decisions", "tables_never_governed"):
         plan = _plan(JOBS[name](spark, data_dir("sf0.01")))
