@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import quality_model, quality_rules
+from tablewarden.llm import packing, quality_model, quality_rules, sharding, toxicity
 from tablewarden.llm.tables import fold
 from tablewarden.llm.text_statistics import COUNTS
+from tablewarden.llm.tokens import WordEncoder
 from tablewarden.sources.tables import read_table
 
 
@@ -22,3 +25,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and whether the quality rules keep it."""
     judged = quality_rules.judge(read_table(spark, data_dir, "documents"), carry=["doc_id"])
     return judged.select("document.doc_id", *COUNTS, "base_failed", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned toxicity score of every document, and whether its label was held out from fitting."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    held_out = fold(F.col("doc_id"), toxicity.FOLDS) == toxicity.HELD_OUT
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def word_encoder() -> WordEncoder:
+    """The word tokenizer in the folder that TOKENIZER_DIR names in every Python process."""
+    return WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into windows of 2048 tokens with an even mixture of sources."""
+    return packing.pack(read_table(spark, data_dir, "documents"), word_encoder)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents dealt into 16 shards of nearly equal bytes."""
+    placed = sharding.shard_documents(read_table(spark, data_dir, "documents"), carry=["doc_id"])
+    return placed.select(
+        "document.doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
