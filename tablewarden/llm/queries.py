@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import packing, quality_model, quality_rules, sharding, toxicity
+from tablewarden.llm import packing, page_text, quality_model, quality_rules, sharding, toxicity
 from tablewarden.llm.tables import fold
 from tablewarden.llm.text_statistics import COUNTS
 from tablewarden.llm.tokens import WordEncoder
@@ -56,3 +56,9 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", page_text.main_text_column(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
