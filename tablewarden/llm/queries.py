@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import packing, page_text, quality_model, quality_rules, sharding, toxicity
-from tablewarden.llm.tables import fold
+from tablewarden.llm import packing, page_text, quality_model, quality_rules, sharding, similar_texts, toxicity
+from tablewarden.llm.tables import checkpointed, fold
 from tablewarden.llm.text_statistics import COUNTS
 from tablewarden.llm.tokens import WordEncoder
 from tablewarden.sources.tables import read_table
@@ -62,3 +62,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in code points."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", page_text.main_text_column(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of similar texts and the number of texts it is linked to."""
+    joined = similar_texts.join_similar(read_table(spark, data_dir, "documents"), carry=["doc_id"])
+    named = checkpointed(joined.select("document.doc_id", "class_key", "n_links"))
+    classes = named.groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    return named.join(classes, "class_key").select("doc_id", "class_id", "class_size", "n_links")
