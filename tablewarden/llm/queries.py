@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import packing, page_text, quality_model, quality_rules, sharding, similar_texts, toxicity
+from tablewarden.llm import packing, page_text, quality_model, quality_rules, repeated_passages, sharding, similar_texts, toxicity
 from tablewarden.llm.tables import checkpointed, fold
 from tablewarden.llm.text_statistics import COUNTS
 from tablewarden.llm.tokens import WordEncoder
@@ -70,3 +70,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     named = checkpointed(joined.select("document.doc_id", "class_key", "n_links"))
     classes = named.groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return named.join(classes, "class_key").select("doc_id", "class_id", "class_size", "n_links")
+
+
+def repeated_passages_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too, as word spans [start, end)."""
+    found = repeated_passages.find_repeats(read_table(spark, data_dir, "documents"), carry=["doc_id"])
+    earlier = F.col("earlier_document.doc_id").alias("earlier_doc_id")
+    return found.select("document.doc_id", F.col("start").alias("start_word"), F.col("end").alias("end_word"), earlier)
