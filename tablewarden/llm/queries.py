@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import packing, page_text, quality_model, quality_rules, repeated_passages, sharding, similar_texts, toxicity
-from tablewarden.llm.tables import checkpointed, fold
+from tablewarden.llm import benchmark_overlap, packing, page_text, quality_model, quality_rules, repeated_passages, sharding, similar_texts, toxicity
+from tablewarden.llm.tables import checkpointed, fold, text_key
 from tablewarden.llm.text_statistics import COUNTS
 from tablewarden.llm.tokens import WordEncoder
 from tablewarden.sources.tables import read_table
@@ -77,3 +77,11 @@ def repeated_passages_found(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_passages.find_repeats(read_table(spark, data_dir, "documents"), carry=["doc_id"])
     earlier = F.col("earlier_document.doc_id").alias("earlier_doc_id")
     return found.select("document.doc_id", F.col("start").alias("start_word"), F.col("end").alias("end_word"), earlier)
+
+
+def benchmark_items_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item, its place and their similarity."""
+    docs = read_table(spark, data_dir, "documents")
+    found = checkpointed(benchmark_overlap.find_items(docs, read_table(spark, data_dir, "benchmark")))
+    named = docs.select("doc_id", text_key(F.col("text")).alias("key"))
+    return named.join(found, "key").select("doc_id", "item_id", "start", "size", "distance", "similarity")
