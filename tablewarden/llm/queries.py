@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import benchmark_overlap, packing, page_text, quality_model, quality_rules, repeated_passages, sharding, similar_texts, toxicity
+from tablewarden.llm import benchmark_overlap, language_model, packing, page_text, quality_model, quality_rules, repeated_passages, sharding, similar_texts, toxicity
 from tablewarden.llm.tables import checkpointed, fold, text_key
 from tablewarden.llm.text_statistics import COUNTS
 from tablewarden.llm.tokens import WordEncoder
@@ -85,3 +85,9 @@ def benchmark_items_found(spark: SparkSession, data_dir: str) -> DataFrame:
     found = checkpointed(benchmark_overlap.find_items(docs, read_table(spark, data_dir, "benchmark")))
     named = docs.select("doc_id", text_key(F.col("text")).alias("key"))
     return named.join(found, "key").select("doc_id", "item_id", "start", "size", "distance", "similarity")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the corpus' own n-gram model predicts each document."""
+    scored = language_model.score_documents(read_table(spark, data_dir, "documents"), carry=["doc_id"])
+    return scored.select("document.doc_id", "n_words", "log_score", "perplexity")
