@@ -91,7 +91,7 @@ def fit(shapes: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Flat
     kinds = [row.label for row in training.select("label").distinct().collect()]
     if len(kinds) < 2:
         return float(kinds[0]) if kinds else 0.5
-    return FlatTrees.of(GBTClassifier(maxIter=16, maxDepth=4, stepSize=0.3, seed=7).fit(training))
+    return FlatTrees.of(GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.4, seed=7).fit(training))
 
 
 def score_column(model: FlatTrees | float, shape: Column) -> Column:

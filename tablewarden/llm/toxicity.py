@@ -32,7 +32,7 @@ PUNCTUATION = ".,;:!?\"'()[]{}<>#*$%&|@~`^_=+-/\\"
 TRAINING_ROWS = 40_000
 
 #: The buckets that tell the labels apart best enter the machine, and each must occur in some documents.
-TERMS, LEAST_DOCUMENTS = 2048, 4
+TERMS, LEAST_DOCUMENTS = 1024, 4
 
 
 def term_buckets(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +115,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Factor
     present = CountVectorizerModel.from_vocabulary(
         [str(b) for b in buckets], inputCol="terms", outputCol="features", binary=True
     ).transform(training.withColumn("terms", F.col("terms").cast("array<string>")))
-    machine = FMClassifier(factorSize=4, maxIter=80, stepSize=0.1, regParam=1e-4, initStd=0.01, seed=7).fit(
+    machine = FMClassifier(factorSize=4, maxIter=40, stepSize=0.2, regParam=1e-4, initStd=0.01, seed=7).fit(
         checkpointed(present.select("features", F.col("label").cast("double").alias("label")))
     )
     return FactorizationMachine(
