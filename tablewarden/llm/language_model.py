@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from tablewarden.llm.tables import checkpointed, stored
-from tablewarden.llm.words import slices, split_words, string_hashes
+from tablewarden.llm.words import by_slices, slices, split_words, string_hashes
 
 VOCABULARY = 1 << 16
 BACKOFF = 0.4
@@ -88,6 +88,7 @@ def score_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFram
     size = max(len(model.words), 1)
 
     @F.arrow_udf(_DESCRIBED)
+    @by_slices
     def describe(texts: pa.Array) -> pa.Array:
         """Number of words, log score of the words without a pair, and the pairs with their counts."""
         words, starts = _word_hashes(texts)

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from tablewarden.llm.tables import checkpointed, stored, training_labels
 from tablewarden.llm.text_statistics import SHAPES, text_counts
+from tablewarden.llm.words import by_slices
 
 FOLDS, HELD_OUT = 5, 0
 GOOD_FROM = 0.3
@@ -28,6 +29,7 @@ TRAINING_ROWS = 40_000
 
 
 @F.arrow_udf(ArrayType(DoubleType()))
+@by_slices
 def text_shape(texts: pa.Array) -> pa.Array:
     """The SHAPES of each text and the logarithm of its number of words."""
     found = text_counts(texts, shapes=True)

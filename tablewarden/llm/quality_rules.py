@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tablewarden.llm.tables import checkpointed, stored, with_lookup
 from tablewarden.llm.text_statistics import COUNTS, text_counts
+from tablewarden.llm.words import by_slices
 
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -32,6 +33,7 @@ LEAST_DOCUMENTS = 100
 
 
 @F.arrow_udf(StructType([*[StructField(c, LongType()) for c in COUNTS], StructField("same_as_before", DoubleType())]))
+@by_slices
 def _counts(texts: pa.Array) -> pa.Array:
     found = text_counts(texts, shapes=True)
     names = [*COUNTS, "same_as_before"]

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from tablewarden.llm.components import connected
 from tablewarden.llm.tables import checkpointed, text_key
-from tablewarden.llm.words import mixed, split_words, string_hashes, windows
+from tablewarden.llm.words import by_slices, mixed, split_words, string_hashes, windows
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -77,6 +77,7 @@ def signatures(texts: pa.Array) -> np.ndarray:
 
 
 @F.arrow_udf(ArrayType(LongType()))
+@by_slices
 def _prefixes(texts: pa.Array) -> pa.Array:
     values = signatures(texts).reshape(len(texts), TREES, DEPTH)
     keys = np.tile(mixed(np.arange(TREES)), (len(texts), 1))
@@ -86,6 +87,7 @@ def _prefixes(texts: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(ArrayType(LongType()))
+@by_slices
 def _shingle_sets(texts: pa.Array) -> pa.Array:
     hashes, edges = shingles(texts)
     sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(edges, edges[1:])]

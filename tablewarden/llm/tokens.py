@@ -46,9 +46,10 @@ class WordEncoder:
     def _letters(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of letter runs in a row, and how many each run has: an id that ends a word ends its run."""
         texts = runs.to_pylist()
-        joined = [" ".join(texts[i : i + _AT_ONCE]) for i in range(0, len(texts), _AT_ONCE)]
-        encoded = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
-        ids = np.concatenate([np.empty(0, np.uint32), *(np.array(e.ids, np.uint32) for e in encoded)])
+        ids = [np.empty(0, np.uint32)]
+        for i in range(0, len(texts), _AT_ONCE):
+            ids.append(np.array(self._ids([" ".join(texts[i : i + _AT_ONCE])]), np.uint32))
+        ids = np.concatenate(ids)
         return ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
 
     def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from tablewarden.llm.tables import checkpointed, training_labels
-from tablewarden.llm.words import split_words, string_hashes
+from tablewarden.llm.words import by_slices, split_words, string_hashes
 
 FOLDS, HELD_OUT = 3, 1
 TOXIC_FROM = 0.7
@@ -51,6 +51,7 @@ def term_buckets(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.n
 
 
 @F.arrow_udf(ArrayType(IntegerType()))
+@by_slices
 def _buckets(texts: pa.Array) -> pa.Array:
     text, bucket = term_buckets(texts)
     starts = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
@@ -133,6 +134,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     machine = fit(docs, labels)
 
     @F.arrow_udf(DoubleType())
+    @by_slices
     def probability(texts: pa.Array) -> pa.Array:
         return pa.array(machine.probability(texts))
 

@@ -7,8 +7,9 @@ task needs memory for one batch, whatever the size of its partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pandas as pd
@@ -40,15 +41,32 @@ class Words:
         return np.repeat(np.arange(len(self.starts) - 1), self.counts)
 
 
+def _parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of parts with about SLICE_BYTES of text; a longer single text stays whole."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    edges = [0, *(np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // SLICE_BYTES)) + 1), len(texts)]
+    for start, end in zip(edges, edges[1:]):
+        if end > start:
+            yield start, end - start
+    pa.default_memory_pool().release_unused()
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_BYTES of text (a longer single text stays whole)."""
+    """Cut batches so that each holds about SLICE_BYTES of text."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(lengths, dtype=np.int64) // SLICE_BYTES
-        edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
-        for start, end in zip(edges, edges[1:]):
-            if end > start:
-                yield batch.slice(start, end - start)
+        for start, rows in _parts(batch.column(column)):
+            yield batch.slice(start, rows)
+
+
+def by_slices(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """Apply a function of a column of texts to about SLICE_BYTES of text at a time."""
+
+    @wraps(function)
+    def whole(texts: pa.Array) -> pa.Array:
+        results = [function(texts.slice(start, rows)) for start, rows in _parts(texts)]
+        return pa.concat_arrays(results) if results else function(texts)
+
+    return whole
 
 
 def split_words(texts: pa.Array) -> Words:
