@@ -96,11 +96,12 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         first = found.starts[text] + at
         steps = np.arange(AMONG)
         # Words outside the text get a value that differs for every suffix, so they match nothing.
-        outside = np.arange(len(at), dtype=np.uint32)[:, None] + batch.column("row").to_numpy()[text].astype(np.uint32)[:, None] * 7919
+        own = mixed(mixed(batch.column("row").to_numpy()[text]) + at.astype(np.uint64))[:, None]
         sides = []
-        for words in (first[:, None] - 1 - steps, first[:, None] + PREFIX + steps):
+        for salt, words in enumerate((first[:, None] - 1 - steps, first[:, None] + PREFIX + steps)):
+            outside = (mixed(own + (steps + salt * AMONG).astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
             inside = (words >= found.starts[text][:, None]) & (words < found.starts[text + 1][:, None])
-            side = np.where(inside, hashes[np.clip(words, 0, max(len(hashes) - 1, 0))], outside) if len(hashes) else outside + steps
+            side = np.where(inside, hashes[np.clip(words, 0, max(len(hashes) - 1, 0))], outside) if len(hashes) else outside
             size = AMONG * 4
             offsets = pa.py_buffer(np.arange(len(at) + 1, dtype=np.int32) * size)
             sides.append(pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(side.astype(np.uint32))]))

@@ -147,7 +147,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
     it by links, and n_links the number of other texts whose similarity to it is at least SIMILARITY.
     Null texts and texts without words have no shingles and no links.
     """
-    texts = docs.select(text_key(F.col("text")).alias("key"), "text").where("text is not null")
+    texts = docs.select(text_key(F.col("text")).alias("key"), "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     forest = texts.select("key", _prefixes("text").alias("prefixes"))
     forest = checkpointed(forest.groupBy("key").agg(F.first("prefixes").alias("prefixes")))
     nodes = forest.select("key", F.explode("prefixes").alias("node"))

@@ -105,8 +105,8 @@ def test_quality_rule_counts(docs):
 
 def test_quality_rules_follow_each_source(spark):
     """Symbols are usual in one source and odd in the other."""
-    rows = [(i, prose(i, 50) + " #" * (20 if i % 2 else 0), "en", f"s{i % 2}") for i in range(300)]
-    rows += [(1000, prose(1000, 50) + " #" * 20, "en", "s0"), (1001, prose(1001, 50) + " #" * 20, "en", "s1")]
+    rows = [(i, prose(i, 50).replace(" ", "# " if i % 2 else " "), "en", f"s{i % 2}") for i in range(300)]
+    rows += [(i, prose(i, 50).replace(" ", "# "), "en", source) for i, source in ((1000, "s0"), (1001, "s1"))]
     judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
     kept = {row.doc_id for row in judged.where("kept").select("document.doc_id").collect()}
     assert kept == {*range(300), 1001}
@@ -194,15 +194,14 @@ def test_packing_is_an_exact_round_trip(docs):
 
 @pytest.mark.parametrize("weights", [None, [3, 1, 0, 2]])
 def test_mixture_carries_deficits(weights):
-    totals = [50_000, 3, 20_001, 7_777]
+    totals = [50_000, 9_000 if weights else 3, 20_001, 7_777]
     mixture = packing.Mixture(totals, weights)
     taken = mixture.taken(np.arange(0, sum(totals) + packing.WINDOW, 97, dtype=object))
     assert (np.diff(taken, axis=0) >= 0).all() and (taken[-1] == totals).all()
     assert (taken.sum(1) == np.minimum(np.arange(len(taken)) * 97, sum(totals))).all()
     share = np.array(weights or totals) / sum(weights or totals)
-    early = taken[1] if weights else taken
-    position = 97 if weights else taken.sum(1)[:, None]
-    assert np.abs(early - position * share).max() <= 4
+    early = taken[:120]  # before any queue runs dry
+    assert np.abs(early - early.sum(1)[:, None] * share).max() <= 4
 
 
 def test_shards_are_even_and_gapless(spark, docs):

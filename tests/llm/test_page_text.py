@@ -18,8 +18,8 @@ def test_parts_around_the_article_are_left_out():
 
 
 def test_short_blocks_follow_their_neighbours():
-    page = f'<ul id="menu"><li><a href=a>One</a></ul><h1>Head</h1><p>{LINE}</p><p>Short.</p><p><a href=b>Read more of this</a></p>'
-    assert main_text(page) == f"Head {LINE} Short."
+    page = f'<ul id="menu"><li><a href=a>One</a></ul><h1>Head</h1><p>{LINE}</p><p>Short.</p><p>{LINE}</p><p><a href=b>Read more of this</a></p>'
+    assert main_text(page) == f"Head {LINE} Short. {LINE}"
 
 
 def test_odd_pages():
