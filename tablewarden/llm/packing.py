@@ -157,10 +157,9 @@ def pack(docs: DataFrame, encoder: Callable[[], WordEncoder], weights: dict[str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
-            ids = batch.column("ids")
+            texts = [ids.as_buffer() for ids in batch.column("ids")]
             for row, start, length, sequence, offset in _cut(batch, mixture):
-                texts = [memoryview(ids[i].as_buffer()) if ids[i].is_valid else b"" for i in range(len(ids))] if len(row) else []
-                crc = [zlib.crc32(texts[i][4 * s : 4 * (s + k)]) for i, s, k in zip(row.tolist(), start.tolist(), length.tolist())]
+                crc = [zlib.crc32(texts[i].slice(4 * s, 4 * k)) for i, s, k in zip(row.tolist(), start.tolist(), length.tolist())]
                 at = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -164,7 +164,7 @@ def test_dropping_repeats_keeps_the_rest(docs):
 
 def test_frequent_passage_is_kept_once(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "GROUP", 4)
-    rows = [(i, f"{prose(200 + i, 30)} {SHARED}") for i in range(30)]
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(30)) + f" {SHARED}") for i in range(30)]
     found = repeated_passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string"), carry=["doc_id"])
     spans = sorted((row.document.doc_id, row.start, row.end) for row in found.collect())
     assert spans == [(i, 30, 90) for i in range(1, 30)]
