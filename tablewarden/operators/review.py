@@ -214,7 +214,8 @@ def acceptance_by_table(actions: DataFrame, decisions: DataFrame) -> DataFrame:
 # A single COMMENT ON TABLE statement and nothing else: keywords in any case,
 # a name without white space or quotes, IS, one single-quoted literal in which a
 # quote only appears doubled, an optional semicolon, surrounding white space.
-COMMENT_STATEMENT = r"(?i)^\s*COMMENT\s+ON\s+TABLE\s+([^\s'\"]+)\s+IS\s*'([^']*(?:''[^']*)*)'\s*;?\s*\z"
+# Its repeats never give back what they matched, so a long text needs no deep stack.
+COMMENT_STATEMENT = r"(?i)^\s*COMMENT\s+ON\s+TABLE\s+([^\s'\"]+)\s+IS\s*'([^']*+(?:''[^']*+)*+)'\s*;?\s*\z"
 
 
 def plan_comments(actions: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from tablewarden.schemas import ENTITY_SCHEMAS, column_names
 
 CSV_OPTIONS = {"escape": '"', "quote": '"', "sep": ",", "mode": "PERMISSIVE"}
 
-# A quoted field (with doubled quotes inside), closed or running to the end of the line.
-QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*(?:"|$)'
+# A quoted field (with doubled quotes inside), closed or running to the end of the line. Only a quote at
+# the start of a field opens one; repeats never give back what they matched, so long lines need no deep stack.
+QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+(?:"|$)'
 
 
 def declared_header(entity: str) -> str:
