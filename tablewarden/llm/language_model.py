@@ -1,9 +1,12 @@
 """Score documents with an n-gram language model counted on the same corpus, with stupid backoff.
 
-The most frequent words of the corpus form the vocabulary, whose counts are small enough to send to
-every task. Pairs of neighbouring vocabulary words are counted in a table partitioned by the pair,
-over all documents. Each document's pairs are exploded, joined to that table and summed up again. A
-pair seen LEAST times scores its count over the count of its first word; any other word scores
+Documents are dealt into blocks of some BLOCK_BYTES of text. Each block lists its different n-grams of
+no, one and two words with their counts in the block; the n-gram of no words counts all words. The
+listed n-grams are partitioned by their hash, summed up over all blocks, and the sums go back to the
+blocks that asked for them, where they are added up per document. So even the most frequent n-gram has
+one row per block, and every word and pair of the corpus is counted exactly.
+
+A pair seen LEAST times scores its count over the count of its first word; any other word scores
 BACKOFF times its share of all words.
 """
 
@@ -14,68 +17,80 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from tablewarden.llm.tables import checkpointed, stored
-from tablewarden.llm.words import by_slices, slices, split_words, string_hashes
+from tablewarden.llm.tables import stored
+from tablewarden.llm.words import mixed, slices, split_words, string_hashes
 
-VOCABULARY = 1 << 16
+BLOCK_BYTES = 12_000_000
 BACKOFF = 0.4
 LEAST = 2
 
-_DESCRIBED = StructType(
-    [
-        StructField("n_words", LongType()),
-        StructField("base", DoubleType()),
-        StructField("pairs", ArrayType(LongType())),
-        StructField("counts", ArrayType(IntegerType())),
-    ]
-)
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in lower case, and where each text starts."""
-    found = split_words(texts)
-    coded = found.words.dictionary_encode()
-    hashes = string_hashes(pc.utf8_lower(coded.dictionary)).view(np.int64)
-    return (hashes[coded.indices.to_numpy()] if len(found.words) else np.empty(0, np.int64)), found.starts
+#: Stands for the n-gram of no words.
+NO_WORDS = 0
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the number of its block to each row."""
+    first, dealt = TaskContext.get().partitionId() << 32, 0
     for batch in slices(batches):
-        words, n = np.unique(_word_hashes(batch.column("text"))[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["word", "n"])
-
+        ends = dealt + np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
+        dealt = int(ends[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(first + ends // BLOCK_BYTES), *batch.columns], ["block", *batch.schema.names])
 
-class Unigrams:
-    """Counts of the vocabulary, sorted by word hash, and the number of words in the corpus."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
-        order = np.argsort(words)
-        self.words, self.counts, self.total = words[order], counts[order].astype(float), max(total, 1)
-
-    def places(self, words: np.ndarray) -> np.ndarray:
-        """Place of each word in the vocabulary; -1 for others."""
-        if not len(self.words):
-            return np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, -1)
-
-    def backed_off(self, places: np.ndarray) -> np.ndarray:
-        """Log score of words without a usable pair; words outside the vocabulary count as seen once."""
-        counts = np.where(places >= 0, np.append(self.counts, 1.0)[places], 1.0)
-        return np.log(BACKOFF * counts / self.total)
-
-
-def count_unigrams(docs: DataFrame) -> Unigrams:
-    """Count the words of all texts and keep the VOCABULARY most frequent."""
-    counts = docs.select("text").mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = checkpointed(counts)
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
-    return Unigrams(top.word.to_numpy(np.int64), top.n.to_numpy(np.int64), total)
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word in lower case, hash of it with the word before, whether it has one, and where texts start."""
+    found = split_words(texts)
+    coded = found.words.dictionary_encode()
+    hashes = string_hashes(pc.utf8_lower(coded.dictionary))
+    words = hashes[coded.indices.to_numpy()] if len(found.words) else np.empty(0, np.uint64)
+    follows = np.ones(len(words), bool)
+    follows[found.starts[:-1][found.counts > 0]] = False
+    pairs = mixed(mixed(np.roll(words, 1)) + words)
+    return words.view(np.int64), pairs.view(np.int64), follows, found.starts
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
+        for start, end in zip(edges, edges[1:]):
+            if end > start:
+                words, pairs, follows, _ = _grams(batch.column("text").slice(start, end - start))
+                counted = [np.unique(grams, return_counts=True) for grams in (words, pairs[follows])]
+                grams = np.concatenate([[NO_WORDS], *(g for g, _ in counted)]).astype(np.int64)
+                n = np.concatenate([[len(words)], *(n for _, n in counted)]).astype(np.int64)
+                columns = [pa.array(grams), pa.array(np.full(len(grams), blocks[start])), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["gram", "block", "n"])
+
+
+def _score_block(rows: pa.Table, counts: pa.Table) -> pa.Table:
+    """Number of words and log score of each document of a block; an n-gram without a count occurs once."""
+    order = np.argsort(counts["gram"].to_numpy())
+    known, totals = counts["gram"].to_numpy()[order], counts["n"].to_numpy()[order].astype(float)
+
+    def count(grams: np.ndarray) -> np.ndarray:
+        if not len(known):
+            return np.ones(len(grams))
+        at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+        return np.where(known[at] == grams, totals[at], 1.0)
+
+    parts = []
+    for batch in slices(rows.combine_chunks().to_batches()):
+        words, pairs, follows, starts = _grams(batch.column("text"))
+        different, which = np.unique(words, return_inverse=True)
+        singles = count(different)[which]
+        together = np.where(follows, count(pairs), 0.0)
+        seen = together >= LEAST
+        scores = np.log(np.where(seen, together / np.roll(singles, 1), BACKOFF * singles / count(np.array([NO_WORDS]))))
+        text = np.repeat(np.arange(len(batch)), np.diff(starts))
+        sums = np.bincount(text, scores, minlength=len(batch)).astype(float)
+        parts.append(pa.table([batch.column("document"), pa.array(np.diff(starts)), pa.array(sums)], ["document", "n_words", "log_score"]))
+    return pa.concat_tables(parts)
 
 
 def score_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -84,44 +99,11 @@ def score_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFram
     Needs the column text. Returns ``document``: the whole input row, or its ``carry`` columns. Null and
     empty texts have no words, log_score 0 and a null perplexity. Equal rows are scored one by one.
     """
-    model = count_unigrams(docs)
-    size = max(len(model.words), 1)
-
-    @F.arrow_udf(_DESCRIBED)
-    @by_slices
-    def describe(texts: pa.Array) -> pa.Array:
-        """Number of words, log score of the words without a pair, and the pairs with their counts."""
-        words, starts = _word_hashes(texts)
-        places, text = model.places(words), np.repeat(np.arange(len(texts)), np.diff(starts))
-        paired = np.zeros(len(words), bool)
-        paired[1:] = (places[1:] >= 0) & (places[:-1] >= 0) & (text[1:] == text[:-1])
-        base = np.bincount(text[~paired], model.backed_off(places[~paired]), minlength=len(texts))
-        at = np.flatnonzero(paired)
-        pair = places[at - 1] * size + places[at]
-        order = np.lexsort((pair, text[at]))
-        pair, owner = pair[order], text[at][order]
-        new = np.flatnonzero((np.diff(pair, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
-        offsets = pa.array(np.searchsorted(owner[new], np.arange(len(texts) + 1)).astype(np.int32))
-        n = np.diff(np.append(new, len(pair))).astype(np.int32)
-        columns = [pa.array(np.diff(starts)), pa.array(base.astype(float))]
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (pair[new].astype(np.int64), n)]
-        return pa.StructArray.from_arrays([*columns, *lists], ["n_words", "base", "pairs", "counts"])
-
-    @F.arrow_udf(DoubleType())
-    def pair_score(pairs: pa.Array, counts: pa.Array) -> pa.Array:
-        pair, n = pairs.to_numpy(), counts.to_numpy().astype(float)
-        seen = np.log(n / model.counts[pair // size])
-        return pa.array(np.where(n >= LEAST, seen, model.backed_off(pair % size)))
-
-    rows = docs.select(F.struct(*(carry or ["*"])).alias("document"), describe("text").alias("d"))
-    rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "document", "d.*"), "language-model")
-    exploded = rows.select("row", F.inline(F.arrays_zip("pairs", "counts"))).toDF("row", "pair", "n")
-    table = exploded.groupBy("pair").agg(F.sum("n").alias("total")).select("pair", pair_score("pair", "total").alias("score"))
-    sums = exploded.join(table, "pair").groupBy("row").agg(F.sum(F.col("n") * F.col("score")).alias("paired"))
-    log_score = F.col("base") + F.coalesce("paired", F.lit(0.0))
-    return rows.join(sums, "row", "left").select(
-        "document",
-        "n_words",
-        log_score.alias("log_score"),
-        F.when(F.col("n_words") > 0, F.exp(-log_score / F.col("n_words"))).alias("perplexity"),
-    )
+    rows = docs.select("text", F.struct(*(carry or ["*"])).alias("document"))
+    dealt = stored(rows.mapInArrow(_deal, StructType([StructField("block", LongType()), *rows.schema.fields])), "language-model")
+    grams = dealt.select("block", "text").mapInArrow(_count_grams, "gram bigint, block bigint, n bigint")
+    everywhere = F.sum("n").over(Window.partitionBy("gram"))
+    counts = grams.select("gram", "block", everywhere.alias("n")).where("n > 1")
+    result = StructType([rows.schema["document"], StructField("n_words", LongType()), StructField("log_score", DoubleType())])
+    scored = dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_score_block, result)
+    return scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))
