@@ -15,11 +15,11 @@ from tablewarden.sources.tables import read_table
 from tablewarden.streaming import decisions, replies, status
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's file(s) as a stream source: a glob naming exactly ``<name>.parquet`` in the folder."""
     schema = read_table(spark, data_dir, name).schema
     source = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return spark.readStream.schema(schema).parquet(source)
 
 
 def _finish(query) -> None:
@@ -45,9 +45,8 @@ def stream_apply_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_replies_to_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Action records from the model replies read as a stream, the run closed at the end."""
+    """Action records from the model replies read as a stream."""
     use_utc(spark)
     target = replies.ReplyPairing.under(new_run_folder(spark, "reply_pairing"))
     _finish(replies.start_reply_pairing(spark, _stream(spark, data_dir, "model_replies"), target))
-    replies.close_run(spark, target)
     return replies.action_log(spark, target)

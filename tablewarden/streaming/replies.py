@@ -1,18 +1,16 @@
-"""Model replies streamed into action records, each comment answer paired with its later score.
-
-* Deliveries of the same message are dropped with ``dropDuplicatesWithinWatermark``
-  on request_id (state bounded by the watermark delay).
-* Each micro-batch's distinct replies are first written to ``<replies>/batch_<id>/``
-  (one pass over the batch) and everything else reads that folder.
-* Comment answers wait in a small *pending* table until their score reply
-  arrives; the pending table of batch N is written as its own batch folder and
-  read back by batch N+1, so a replayed batch recomputes the same result.
-* A micro-batch without replies changes nothing and writes nothing.
-* A record is emitted once: when the score arrives, or, with a null score,
-  when the answer has waited longer than ``grace`` (measured on received_at)
-  or when the run is closed with ``close_run``.
-* Emitted records go to ``<log>/batch_<id>/``; record ids are derived from the
-  comment request id, so no request yields two different records.
+"""Model replies streamed into action records, each comment answer paired with its score.
+
+The stream keeps, per comment request, the greatest comment reply and the latest
+score reply (greatest received_at, then request_id) in the query's state store.
+Both are maxima, so a message delivered twice changes nothing, and replies may
+come in any order and any time apart: a score that arrives days after its answer
+still reaches the record, and a later score replaces an earlier one.
+
+In ``update`` output mode each micro-batch emits only the requests whose answer
+or score changed. They are written to ``<log>/batch_<id>/`` (a replayed batch
+overwrites its own folder), and the action log holds the newest version of each
+record. Record ids are derived from the comment request id, so no request yields
+two records. The state has one row per comment request.
 """
 
 from __future__ import annotations
@@ -28,139 +26,69 @@ from tablewarden.functions.prompts import name_based_id
 from tablewarden.functions.text import plain_number
 from tablewarden.operators.governance import conform_actions, reply_fields
 from tablewarden.schemas import ACTIONS, GENERATED
-from tablewarden.streaming.folders import batch_folder, complete_batches, read_batches, remove_batches
-
-PENDING_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("success", T.BooleanType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ]
+from tablewarden.streaming.folders import batch_folder, read_batches
+
+CHANGE_SCHEMA = T.StructType(
+    [*(T.StructField(f.name, f.dataType) for f in ACTIONS.fields), T.StructField("batch_id", T.LongType())]
 )
-LOG_SCHEMA = T.StructType([T.StructField(f.name, f.dataType) for f in ACTIONS.fields])
 
 
 @dataclass(frozen=True)
 class ReplyPairing:
-    replies_path: str
     log_path: str
-    closed_path: str
-    pending_path: str
     checkpoint_path: str
 
     @staticmethod
     def under(root: str) -> ReplyPairing:
         root = root.rstrip("/")
-        return ReplyPairing(
-            f"{root}/replies",
-            f"{root}/action_log", f"{root}/action_log_closed", f"{root}/pending", f"{root}/checkpoint"
-        )
-
-
-def _records(answers: DataFrame, stamp) -> DataFrame:
-    return conform_actions(
-        answers.select(
-            name_based_id("action-record", F.col("request_id")).alias("record_id"),
-            "run_id",
-            "table_name",
-            F.col("success").alias("govern_success"),
-            F.col("error").alias("govern_error"),
-            F.col("evaluation").cast("float").alias("evaluation"),
-            F.col("text").alias("sql"),
-            F.lit(GENERATED).alias("status"),
-            stamp.alias("timestamp"),
-        )
-    )
-
-
-def _previous_pending_id(spark: SparkSession, target: ReplyPairing, batch_id: int) -> int:
-    earlier = [i for i in complete_batches(spark, target.pending_path) if i < batch_id]
-    return earlier[-1] if earlier else -1
+        return ReplyPairing(f"{root}/action_log", f"{root}/checkpoint")
 
 
 def start_reply_pairing(
-    spark: SparkSession,
-    replies_stream: DataFrame,
-    target: ReplyPairing,
-    grace: str = "1 hour",
-    duplicate_delay: str = "1 hour",
-    available_now: bool = True,
+    spark: SparkSession, replies_stream: DataFrame, target: ReplyPairing, available_now: bool = True
 ) -> StreamingQuery:
-    deduped = replies_stream.withWatermark("received_at", duplicate_delay).dropDuplicatesWithinWatermark(
-        ["request_id"]
+    is_comment, is_score = F.col("purpose") == F.lit("comment"), F.col("purpose") == F.lit("score")
+    answer = F.struct("received_at", "run_id", "table_name", "success", "text", "error")
+    score = F.struct("received_at", "request_id", plain_number(F.col("text")).alias("score"))
+    paired = (
+        reply_fields(replies_stream)
+        .select(
+            F.when(is_comment, F.col("request_id")).when(is_score, F.col("parent_request_id")).alias("comment_id"),
+            F.when(is_comment, answer).alias("answer"),
+            F.when(is_score, score).alias("score"),
+        )
+        .where(F.col("comment_id").isNotNull())
+        .groupBy("comment_id")
+        .agg(F.max("answer").alias("answer"), F.max("score").alias("score"))
     )
 
-    written: list[int] = []
-
-    def pair(batch: DataFrame, batch_id: int) -> None:
-        landed = batch_folder(target.replies_path, batch_id)
-        batch.write.mode("overwrite").parquet(landed)
-        read = reply_fields(spark.read.schema(batch.schema).parquet(landed))
-        if read.isEmpty():
-            # A batch without replies (Spark runs one to advance the watermark)
-            # has no clock to time answers out with and nothing to pair: the
-            # pending table of the last batch with replies stays current.
-            remove_batches(spark, target.replies_path, [batch_id])
-            return
-        comments = read.where(F.col("purpose") == F.lit("comment")).select(*PENDING_SCHEMA.fieldNames())
-        previous = _previous_pending_id(spark, target, batch_id)
-        # A pending folder that a closed run already emitted is not carried on.
-        closed = previous in complete_batches(spark, target.closed_path)
-        carried = read_batches(spark, target.pending_path, PENDING_SCHEMA, only=-1 if closed else previous)
-        pool = carried.unionByName(comments).dropDuplicates(["request_id"])
-        scores = read.where((F.col("purpose") == F.lit("score")) & F.col("parent_request_id").isNotNull())
-        latest = scores.groupBy(F.col("parent_request_id").alias("request_id")).agg(
-            F.max(F.struct("received_at", "request_id", plain_number(F.col("text")).alias("score"))).alias("_s")
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        records = batch.where(F.col("answer").isNotNull()).select(
+            name_based_id("action-record", F.col("comment_id")).alias("record_id"),
+            "answer.run_id",
+            "answer.table_name",
+            F.col("answer.success").alias("govern_success"),
+            F.col("answer.error").alias("govern_error"),
+            F.col("score.score").alias("evaluation"),
+            F.col("answer.text").alias("sql"),
+            F.lit(GENERATED).alias("status"),
+            F.col("answer.received_at").alias("timestamp"),
         )
-        cutoff = read.agg(F.max("received_at")).scalar() - F.expr(f"INTERVAL {grace}")
-        done = F.col("_s").isNotNull() | F.coalesce(F.col("received_at") < cutoff, F.lit(False))
-        # This batch's answers plus the unanswered ones, computed once for both writes.
-        joined = pool.join(latest, "request_id", "left").withColumn("_done", done).persist()
-        try:
-            emitted = _records(
-                joined.where(F.col("_done")).withColumn("evaluation", F.col("_s.score")), F.col("received_at")
-            )
-            emitted.write.mode("overwrite").parquet(batch_folder(target.log_path, batch_id))
-            waiting = joined.where(~F.col("_done")).select(*PENDING_SCHEMA.fieldNames())
-            waiting.write.mode("overwrite").parquet(batch_folder(target.pending_path, batch_id))
-        finally:
-            joined.unpersist()
-        # A replay of this batch needs its own landed replies and the pending
-        # folder it started from; older folders that this run wrote are no
-        # longer read.
-        written.append(batch_id)
-        remove_batches(spark, target.replies_path, [i for i in written if i < batch_id])
-        remove_batches(spark, target.pending_path, [i for i in written if i < previous])
-        written[:] = [i for i in written if i >= previous]
-
-    writer = deduped.writeStream.foreachBatch(pair).option("checkpointLocation", target.checkpoint_path)
+        changes = conform_actions(records).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        changes.write.mode("overwrite").parquet(batch_folder(target.log_path, batch_id))
+
+    writer = (
+        paired.writeStream.outputMode("update")
+        .foreachBatch(write_changes)
+        .option("checkpointLocation", target.checkpoint_path)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def close_run(spark: SparkSession, target: ReplyPairing) -> None:
-    """Emit every answer still waiting, with a null score: the run is over and no score will come.
-
-    The records go to a closing folder named after the last pending batch;
-    that folder also tells later batches not to carry the pending rows on.
-    Running it again rewrites the same closing folder.
-    """
-    done = complete_batches(spark, target.pending_path)
-    if not done:
-        return
-    last = done[-1]
-    pending = read_batches(spark, target.pending_path, PENDING_SCHEMA, only=last)
-    _records(pending.withColumn("evaluation", F.lit(None).cast("float")), F.col("received_at")).write.mode(
-        "overwrite"
-    ).parquet(batch_folder(target.closed_path, last))
-
-
 def action_log(spark: SparkSession, target: ReplyPairing) -> DataFrame:
-    """Every record emitted so far, by the stream and by closed runs."""
-    return read_batches(spark, target.log_path, LOG_SCHEMA).unionByName(
-        read_batches(spark, target.closed_path, LOG_SCHEMA)
-    )
+    """The newest version of every record; answers without a score so far have a null evaluation."""
+    values = [f.name for f in ACTIONS.fields if f.name != "record_id"]
+    newest = F.max(F.struct("batch_id", *values)).alias("_newest")
+    changes = read_batches(spark, target.log_path, CHANGE_SCHEMA)
+    return changes.groupBy("record_id").agg(newest).select("record_id", *[f"_newest.{v}" for v in values])

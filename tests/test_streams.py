@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewarden.operators import governance, report, review
 from tablewarden.streaming import decisions, replies, status
-from tablewarden.streaming.folders import complete_batches
 
 from .conftest import data_dir
 
@@ -54,34 +55,47 @@ def test_decisions_out_of_order_equal_batch_apply(spark, scratch_dir):
     assert _same(decisions.status_table(spark, actions, target), review.apply_decisions(actions, all_decisions))
 
 
+RECORD = ["record_id", "run_id", "table_name", "govern_success", "govern_error", "evaluation", "sql", "status"]
+
+
 def test_replies_over_batches_emit_each_request_once(spark, scratch_dir):
+    """Files go backwards in time, so every score comes before its answer."""
     src = os.path.join(scratch_dir, "replies")
-    schema = _split(spark, "model_replies", src, 8, [F.col("received_at"), F.col("request_id")])
+    schema = _split(spark, "model_replies", src, 8, [F.col("received_at").desc(), F.col("request_id")])
     target = replies.ReplyPairing.under(os.path.join(scratch_dir, "pairing"))
     replies.start_reply_pairing(spark, _stream(spark, src, schema), target).awaitTermination()
     replies.start_reply_pairing(spark, _stream(spark, src, schema), target).awaitTermination()
-    replies.close_run(spark, target)
-    replies.close_run(spark, target)
     log = replies.action_log(spark, target)
     batch = governance.assemble_actions(spark.read.parquet(f"{data_dir('sf0.01')}/model_replies.parquet"))
-    cols = ["record_id", "run_id", "table_name", "govern_success", "govern_error", "evaluation", "sql", "status"]
     assert log.count() == log.select("record_id").distinct().count()
-    assert _same(log.select(cols), batch.select(cols))
+    assert _same(log.select(RECORD), batch.select(RECORD))
+
 
+def test_late_second_and_repeated_scores_reach_their_records(spark, scratch_dir):
+    """The replies are made up for this test; each inner list is one delivery, with a restart after each."""
+    schema = (
+        "request_id string, parent_request_id string, run_id string, table_name string, purpose string, "
+        "state string, attachments array<string>, received_at timestamp"
+    )
 
-def test_replies_batch_without_rows_writes_nothing(spark, scratch_dir):
+    def reply(name, parent, text, hours):
+        purpose = "score" if parent else "comment"
+        return (name, parent, "run", "a.b.c", purpose, "COMPLETED", [text], datetime(2026, 3, 1) + timedelta(hours=hours))
+
+    deliveries = [
+        [reply("late", None, "SUFFICIENT", 0), reply("twice", None, "SUFFICIENT", 0), reply("s1", "twice", "0.9", 1)],
+        [reply("s3", "late", "0.8", 48), reply("s2", "twice", "0.2", 50), reply("late", None, "SUFFICIENT", 0)],
+        [reply("s1", "twice", "0.9", 1), reply("unscored", None, "SUFFICIENT", 2), reply("s4", "unknown", "0.5", 2)],
+    ]
     src = os.path.join(scratch_dir, "replies")
-    schema = _split(spark, "model_replies", src, 3, [F.col("received_at"), F.col("request_id")])
     target = replies.ReplyPairing.under(os.path.join(scratch_dir, "pairing"))
-    query = replies.start_reply_pairing(spark, _stream(spark, src, schema), target)
-    query.awaitTermination()
-    empty = {p["batchId"] for p in query.recentProgress if p["numInputRows"] == 0}
-    with_rows = {p["batchId"] for p in query.recentProgress if p["numInputRows"] > 0}
-    # The watermark's advance after the last file runs one batch without rows.
-    assert empty
-    assert set(complete_batches(spark, target.pending_path)) <= with_rows
-    assert set(complete_batches(spark, target.log_path)) <= with_rows
-    assert not set(complete_batches(spark, target.replies_path)) & empty
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        replies.start_reply_pairing(spark, _stream(spark, src, schema), target).awaitTermination()
+    log = replies.action_log(spark, target)
+    assert sorted(r.evaluation or 0 for r in log.collect()) == pytest.approx([0, 0.2, 0.8])
+    everything = spark.createDataFrame([row for rows in deliveries for row in rows], schema)
+    assert _same(log.select(RECORD), governance.assemble_actions(everything).select(RECORD))
 
 
 def test_decisions_compaction_keeps_the_same_state(spark, scratch_dir):
