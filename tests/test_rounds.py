@@ -13,6 +13,7 @@ import pytest
 from tablewarden.operators import rounds
 
 from .conftest import DATA_ROOT, data_dir
+from .test_replies import _plain_number, _read_reply
 
 ACTIONS = (
     "record_id string, run_id string, table_name string, govern_success boolean, govern_error string, "
@@ -27,9 +28,19 @@ T0 = datetime(2026, 3, 1, 8, 0, 0)
 
 def _brute_force(actions: pd.DataFrame, replies: pd.DataFrame, max_rounds: int) -> dict:
     """Per table: (rounds, last_governed, last_evaluation, decision), computed row by row."""
-    history = actions[actions.table_name.notna()]
-    comment_runs = replies[(replies.purpose == "comment") & replies.table_name.notna()][["table_name", "run_id"]]
-    runs = pd.concat([comment_runs, history[["table_name", "run_id"]]]).dropna().drop_duplicates()
+    replies = replies.drop_duplicates("request_id").sort_values(["received_at", "request_id"])
+    scores = {}
+    for row in replies[(replies.purpose == "score") & replies.parent_request_id.notna()].itertuples(index=False):
+        success, text, _ = _read_reply(row.state, row.attachments)
+        scores[row.parent_request_id] = _plain_number(text) if success else None
+    answers = [
+        (row.table_name, row.run_id, row.received_at, row.request_id, _read_reply(row.state, row.attachments)[0], scores.get(row.request_id))
+        for row in replies[replies.purpose == "comment"].itertuples(index=False)
+    ]
+    columns = ["table_name", "run_id", "timestamp", "record_id", "govern_success", "evaluation"]
+    history = pd.DataFrame([*actions[columns].itertuples(index=False, name=None), *answers], columns=columns, dtype=object)
+    history = history[history.table_name.notna()]
+    runs = history[["table_name", "run_id"]].dropna().drop_duplicates()
     run_count = runs.groupby("table_name").size()
     out = {}
     for name, rows in history.groupby("table_name"):
@@ -101,7 +112,7 @@ def test_plan_on_hand_made_rounds(spark):
     )
     replies = spark.createDataFrame(
         [
-            # A newer run whose answer is not logged yet still counts as a round.
+            # A newer run whose answer is not logged yet counts as a round, and its outcome decides.
             ("q1", None, "run2", "main.s.edge", "comment", "COMPLETED", ["SUFFICIENT"], at(70)),
             ("q2", "q1", "run2", "main.s.edge", "score", "COMPLETED", ["0.9"], at(71)),
             ("q3", None, "run4", "main.s.only_replied", "comment", "COMPLETED", ["x"], at(70)),
@@ -109,11 +120,41 @@ def test_plan_on_hand_made_rounds(spark):
         REPLIES,
     )
     got = {r.table_name: r for r in rounds.regovern_plan(actions, replies, max_rounds=3).collect()}
-    assert set(got) == {"main.s.passes_later", "main.s.edge", "main.s.gives_up", "main.s.high_but_failed", "main.s.no_run"}
+    assert set(got) == {"main.s.passes_later", "main.s.edge", "main.s.gives_up", "main.s.high_but_failed", "main.s.no_run", "main.s.only_replied"}
     assert (got["main.s.passes_later"].rounds, got["main.s.passes_later"].decision) == (2, "PASSED")
+    assert (got["main.s.edge"].rounds, got["main.s.edge"].decision) == (2, "PASSED")
     # 0.7 is the top of the yellow band: not sufficient yet.
-    assert (got["main.s.edge"].rounds, got["main.s.edge"].decision) == (2, "RETRY")
+    logged = {r.table_name: r for r in rounds.regovern_plan(actions, replies.limit(0), max_rounds=3).collect()}
+    assert (logged["main.s.edge"].rounds, logged["main.s.edge"].decision) == (1, "RETRY")
+    assert (got["main.s.only_replied"].rounds, got["main.s.only_replied"].decision) == (1, "RETRY")
     assert (got["main.s.gives_up"].rounds, got["main.s.gives_up"].decision) == (3, "GAVE_UP")
     assert got["main.s.gives_up"].last_evaluation == -1.0
     assert got["main.s.high_but_failed"].decision == "RETRY"
     assert (got["main.s.no_run"].rounds, got["main.s.no_run"].decision) == (0, "RETRY")
+
+
+def test_tables_are_asked_until_they_pass(spark, scratch_dir):
+    """A made-up model answers one table well only the second time and the other never."""
+    actions = spark.createDataFrame(
+        [(name, "run0", f"main.s.{name}", False, "no answer", None, None, "GENERATED", T0) for name in ("better", "hopeless")], ACTIONS
+    )
+    asked_before = os.path.join(scratch_dir, "asked")
+
+    def ask(prompts):
+        answers = []
+        for prompt in prompts:
+            if "Return ONLY the number." in prompt:
+                answers.append(("COMPLETED", ["0.9" if "second try" in prompt else "0.1"]))
+            elif "main.s.better" in prompt and os.path.exists(asked_before):
+                answers.append(("COMPLETED", ["second try"]))
+            else:
+                if "main.s.better" in prompt:
+                    open(asked_before, "w").close()
+                answers.append(("COMPLETED", ["first try"]))
+        return answers
+
+    plan = rounds.regovern(actions, spark.createDataFrame([], REPLIES), ask, "again", max_rounds=4)
+    assert {(r.table_name, r.rounds, r.decision) for r in plan.collect()} == {
+        ("main.s.better", 3, "PASSED"),
+        ("main.s.hopeless", 4, "GAVE_UP"),
+    }
