@@ -5,7 +5,8 @@
     python -m tablewarden ingest <customers|orders|payments> <landing folder> <bronze root> [--table <name>]
 
 Without ``--out`` the first rows are printed; with it the whole result is
-written as parquet (the usual way to keep a result at scale).
+written as parquet (the usual way to keep a result at scale). The job
+``integrity_gate`` ends with an error when a foreign key has orphans.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import argparse
 
 from tablewarden.jobs import JOBS
+from tablewarden.plans.integrity import stop_on_orphans
 from tablewarden.session import build_session
 from tablewarden.streaming.ingest import BronzeTarget, ingest_available, refused_files
 
@@ -47,7 +49,8 @@ def main(argv: list[str] | None = None) -> None:
         table = ingest_available(spark, args.landing_folder, target)
         print(f"{target.table_name}: {table.count()} rows; refused files: {refused_files(spark, target).count()}")
         return
-    result = JOBS[args.job](spark, args.data_dir)
+    job = stop_on_orphans if args.job == "integrity_gate" else JOBS[args.job]
+    result = job(spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -154,7 +154,7 @@ def stale_governance(
     )
 
 
-def table_profile(table: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def table_profile(table: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """One row per column: rows, non-null values, approximate distinct values, min and max as text.
 
     All measures of all columns come from one aggregation pass; the single
@@ -163,9 +163,11 @@ def table_profile(table: DataFrame, relative_error: float = 0.01) -> DataFrame:
     cols = table.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
+        # A hash stands for the value, since the sketch takes only some types.
+        hashed = F.when(F.col(c).isNotNull(), F.xxhash64(c))
         aggs += [
             F.count(F.col(c)).alias(f"_nn{i}"),
-            F.approx_count_distinct(F.col(c), rsd=relative_error).alias(f"_nd{i}"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, sketch_bits)).alias(f"_nd{i}"),
             F.min(F.col(c)).cast("string").alias(f"_lo{i}"),
             F.max(F.col(c)).cast("string").alias(f"_hi{i}"),
         ]

@@ -108,6 +108,7 @@ def integrity_gate(customers: DataFrame, orders: DataFrame, payments: DataFrame,
     checks = integrity_checks(customers, orders, payments)
     rows = checks.collect()
     failing = [r for r in rows if not r["passed"]]
+    checks = orders.sparkSession.createDataFrame(rows, checks.schema)
     if failing:
         report(checks.toPandas().to_string(index=False))
         report(orphan_sample(orders, customers).toPandas().to_string(index=False))

@@ -9,9 +9,8 @@ on the full ordering instead, so each task holds one contiguous slice:
 3. a per-slice row count (one row per slice) gives each slice its start offset
    through a running sum over that tiny table, broadcast back by slice number.
 
-The tagged rows are materialized once (a reliable checkpoint in the session's
-checkpoint folder, or a persisted copy when none is set) before they are
-counted and numbered: range bounds come from sampling, so two separate range
+The tagged rows are materialized once (a reliable checkpoint in the shared
+folder) before they are counted and numbered: range bounds come from sampling, so two separate range
 shuffles of the same rows could cut the slices differently.
 
 The broadcast side has exactly one row per shuffle partition, so its size is
@@ -20,11 +19,10 @@ bounded by the partition count, not by the data.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewarden.session import checkpoint_ready
+from tablewarden.session import checkpoint_ready, shared_folder
 
 _SLICE_BITS = 33
 _LOCAL_MASK = (1 << _SLICE_BITS) - 1
@@ -38,10 +36,10 @@ def _slices(df: DataFrame, num_slices: int | None) -> int:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and reuse the result: checkpoint when a checkpoint folder is set."""
-    if checkpoint_ready(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Compute ``df`` once and reuse the result, kept as a reliable checkpoint in the shared folder."""
+    shared_folder(df.sparkSession)
+    checkpoint_ready(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def with_position(

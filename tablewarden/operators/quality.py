@@ -97,17 +97,17 @@ def payment_rule_violations(payments: DataFrame, orders: DataFrame) -> DataFrame
             (F.count(F.lit(1)) > F.count("order_date")).alias("_date_null"),
         )
     )
-    created = F.unix_micros(F.col("created"))
     mistimed = (
         F.coalesce(F.col("_date_null"), F.lit(True))
-        | F.col("created").isNull()
+        | F.col("_created_null")
         | F.col("_date_lo").isNull()
-        | (created - F.unix_micros(F.col("_date_hi")) < F.lit(UNIT_MICROS["minute"]))
-        | (created - F.unix_micros(F.col("_date_lo")) > F.lit(10 * UNIT_MICROS["minute"]))
+        | (F.unix_micros("_created_lo") - F.unix_micros("_date_hi") < F.lit(UNIT_MICROS["minute"]))
+        | (F.unix_micros("_created_hi") - F.unix_micros("_date_lo") > F.lit(10 * UNIT_MICROS["minute"]))
     )
+    # Payments are combined per order before the join, inside each task first, so
+    # an order with very many payments meets its dates as a single row.
     per_order = (
-        pay.join(dates, "order_id", "left")
-        .groupBy("order_id")
+        pay.groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.min(F.struct("payment_id", "payment_status")).alias("_first"),
@@ -115,8 +115,11 @@ def payment_rule_violations(payments: DataFrame, orders: DataFrame) -> DataFrame
             F.min("payment_method").alias("_method_lo"),
             F.max("payment_method").alias("_method_hi"),
             F.bool_or(bad_value).alias("_bad_value"),
-            F.bool_or(mistimed).alias("_bad_time"),
+            F.min("created").alias("_created_lo"),
+            F.max("created").alias("_created_hi"),
+            F.bool_or(F.col("created").isNull()).alias("_created_null"),
         )
+        .join(dates, "order_id", "left")
     )
     rules = F.array_compact(
         F.array(
@@ -129,7 +132,7 @@ def payment_rule_violations(payments: DataFrame, orders: DataFrame) -> DataFrame
             F.when(F.coalesce(F.col("_last.payment_status") == "PENDING", F.lit(False)), F.lit("FINAL_PENDING")),
             F.when(F.col("_method_lo") != F.col("_method_hi"), F.lit("MIXED_METHOD")),
             F.when(F.col("_bad_value"), F.lit("BAD_VALUE")),
-            F.when(F.col("_bad_time"), F.lit("BAD_TIME")),
+            F.when(mistimed, F.lit("BAD_TIME")),
         )
     )
     return per_order.select(

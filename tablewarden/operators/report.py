@@ -52,14 +52,14 @@ def tables_by_day(actions: DataFrame) -> DataFrame:
     )
 
 
-def approx_tables_by_day(actions: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct table names per UTC day.
+def approx_tables_by_day(actions: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct table names per UTC day.
 
     The sketch is a fixed-size partial aggregate, so no (day, table) pairs are
-    shuffled; ``relative_error`` is the sketch's standard error.
+    shuffled; 2^``sketch_bits`` registers give a standard error below 1%.
     """
     return actions.groupBy(utc_floor("timestamp", "day").alias("day")).agg(
-        F.approx_count_distinct("table_name", rsd=relative_error).cast("double").alias("table_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("table_name", sketch_bits)).cast("double").alias("table_estimate")
     )
 
 

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.draws import TWO_POW_32, draw
+from tablewarden.functions.draws import TWO_POW_60, draw
 
 
 def audit_sample(actions: DataFrame, fraction: float = 0.01, seed: int | str = 0) -> DataFrame:
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    threshold = int(fraction * TWO_POW_32)
+    threshold = int(fraction * TWO_POW_60)
     return actions.where(draw(seed, F.col("record_id"), "audit") < F.lit(threshold)).select(
         "record_id", "table_name", "status", "evaluation", "sql", "timestamp"
     )

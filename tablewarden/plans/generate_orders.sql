@@ -4,6 +4,6 @@ with parents as (
 ), p as (select count(*) as n from parents),
 o as (select range as order_id from range(1, 1001))
 select o.order_id, parents.customer_id,
-       to_timestamp(epoch(timestamptz '2027-01-01 00:00:00+00') - (('0x' || substr(md5(concat_ws('|', '0', (o.order_id)::varchar, 'date')), 1, 8))::bigint) % 31536001) as order_date,
-       ['NEW', 'SHIPPED', 'DELIVERED', 'CANCELLED'][(('0x' || substr(md5(concat_ws('|', '0', (o.order_id)::varchar, 'status')), 1, 8))::bigint) % 4 + 1] as order_status
-from o, p join parents on parents.idx = (('0x' || substr(md5(concat_ws('|', '0', (o.order_id)::varchar, 'customer')), 1, 8))::bigint) % p.n
+       to_timestamp(epoch(timestamptz '2027-01-01 00:00:00+00') - (('0x' || substr(md5(concat_ws('|', '0', (o.order_id)::varchar, 'date')), 1, 15))::bigint) % 31536001) as order_date,
+       ['NEW', 'SHIPPED', 'DELIVERED', 'CANCELLED'][(('0x' || substr(md5(concat_ws('|', '0', (o.order_id)::varchar, 'status')), 1, 15))::bigint) % 4 + 1] as order_status
+from o, p join parents on parents.idx = (('0x' || substr(md5(concat_ws('|', '0', (o.order_id)::varchar, 'customer')), 1, 15))::bigint) % p.n

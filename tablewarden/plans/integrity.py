@@ -33,11 +33,17 @@ def integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def integrity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gate's two check rows (``integrity.integrity_gate`` raises on failure)."""
+    """The gate's two check rows (``stop_on_orphans`` raises on failure)."""
     t = open_tables(spark, data_dir)
     return integrity.integrity_checks(t.raw_customers, t.raw_orders, t.raw_payments)
 
 
+def stop_on_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gate's two check rows; with orphans it prints them and a sample, then raises ``IntegrityError``."""
+    t = open_tables(spark, data_dir)
+    return integrity.integrity_gate(t.raw_customers, t.raw_orders, t.raw_payments)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys repeated in the raw tables and whether their copies are identical."""
     t = open_tables(spark, data_dir)

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from tablewarden.functions.draws import draw_below
 from tablewarden.operators import generate, integrity
 
 
@@ -53,3 +54,8 @@ def test_payments_follow_the_rules(spark):
     shares = pays.groupBy("order_id").count().groupBy("count").count().collect()
     assert {r["count"] for r in shares} == {1, 2}
     assert pays.where(F.col("payment_status") == "PENDING").count() > 0
+
+
+def test_draws_reach_beyond_32_bits(spark):
+    drawn = spark.range(100).select(draw_below(0, F.col("id"), "parent", 1 << 40).alias("n")).agg(F.min("n"), F.max("n")).first()
+    assert 0 <= drawn[0] < 1 << 38 and drawn[1] > 1 << 39

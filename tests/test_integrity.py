@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from tablewarden.__main__ import main
 from tablewarden.operators import integrity
 
+from .conftest import data_dir
+
 ORD = "order_id long, customer_id long, order_date timestamp, order_status string"
 PAY = (
     "payment_id long, order_id long, payment_method string, payment_status string, "
@@ -43,3 +46,8 @@ def test_gate_passes_on_clean_data(spark):
         ("orders_customer", 0, True),
         ("payments_order", 0, True),
     ]
+
+
+def test_command_line_gate_ends_with_an_error():
+    with pytest.raises(integrity.IntegrityError, match="orders_customer: [0-9]+ orphans"):
+        main(["run", "integrity_gate", data_dir("sf0.001")])
