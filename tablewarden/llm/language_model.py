@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from tablewarden.llm.tables import stored
 from tablewarden.llm.words import mixed, slices, split_words, string_hashes
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 24_000_000
 BACKOFF = 0.4
 LEAST = 2
 
@@ -64,8 +64,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counted = [np.unique(grams, return_counts=True) for grams in (words, pairs[follows])]
                 grams = np.concatenate([[NO_WORDS], *(g for g, _ in counted)]).astype(np.int64)
                 n = np.concatenate([[len(words)], *(n for _, n in counted)]).astype(np.int64)
-                columns = [pa.array(grams), pa.array(np.full(len(grams), blocks[start])), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["gram", "block", "n"])
+                columns = [pa.array(np.full(len(grams), blocks[start])), pa.array(grams), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "gram", "n"])
 
 
 def _score_block(rows: pa.Table, counts: pa.Table) -> pa.Table:
@@ -101,9 +101,9 @@ def score_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFram
     """
     rows = docs.select("text", F.struct(*(carry or ["*"])).alias("document"))
     dealt = stored(rows.mapInArrow(_deal, StructType([StructField("block", LongType()), *rows.schema.fields])), "language-model")
-    grams = dealt.select("block", "text").mapInArrow(_count_grams, "gram bigint, block bigint, n bigint")
+    grams = dealt.select("block", "text").mapInArrow(_count_grams, "block bigint, gram bigint, n bigint")
     everywhere = F.sum("n").over(Window.partitionBy("gram"))
-    counts = grams.select("gram", "block", everywhere.alias("n")).where("n > 1")
+    counts = grams.select("block", "gram", everywhere.alias("n")).where("n > 1")
     result = StructType([rows.schema["document"], StructField("n_words", LongType()), StructField("log_score", DoubleType())])
     scored = dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_score_block, result)
     return scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))
