@@ -12,6 +12,7 @@ BACKOFF times its share of all words.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from tablewarden.llm.tables import stored
 from tablewarden.llm.words import mixed, slices, split_words, string_hashes
+from tablewarden.session import new_run_folder
 
 BLOCK_BYTES = 24_000_000
 BACKOFF = 0.4
@@ -93,6 +94,19 @@ def _score_block(rows: pa.Table, counts: pa.Table) -> pa.Table:
     return pa.concat_tables(parts)
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` with their blocks, bucketed by block, so that texts aren't shuffled to meet their counts.
+
+    The files lie in the shared folder; the session's catalog lists them as a table of a new name.
+    """
+    spark = rows.sparkSession
+    dealt = rows.mapInArrow(_deal, StructType([StructField("block", LongType()), *rows.schema.fields]))
+    name = f"language_model_blocks_{uuid.uuid4().hex}"
+    writer = dealt.write.option("path", new_run_folder(spark, "language-model")).option("compression", "zstd")
+    writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name, format="parquet")
+    return spark.table(name)
+
+
 def score_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Each document with n_words, log_score (sum over its words) and perplexity.
 
@@ -100,7 +114,7 @@ def score_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFram
     empty texts have no words, log_score 0 and a null perplexity. Equal rows are scored one by one.
     """
     rows = docs.select("text", F.struct(*(carry or ["*"])).alias("document"))
-    dealt = stored(rows.mapInArrow(_deal, StructType([StructField("block", LongType()), *rows.schema.fields])), "language-model")
+    dealt = _in_blocks(rows)
     grams = dealt.select("block", "text").mapInArrow(_count_grams, "block bigint, gram bigint, n bigint")
     everywhere = F.sum("n").over(Window.partitionBy("gram"))
     counts = grams.select("block", "gram", everywhere.alias("n")).where("n > 1")
