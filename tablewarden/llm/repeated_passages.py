@@ -3,8 +3,8 @@
 A suffix is a text from one of its words on. Of all suffixes only those are kept that begin at a
 minimiser: the window of PREFIX words with the least hash among its neighbours. The choice
 depends on the words alone, so every repeated passage of PASSAGE words keeps the same suffix in all
-its copies. The kept suffixes are sorted by their first words; neighbours that agree in them are
-compared, and each match is extended to the left and right, word by word, to its full length.
+its copies. The kept suffixes are sorted by their first words; those that agree in them are compared,
+and each match is extended to the left and right as far as an earlier row has the same PASSAGE words.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from tablewarden.llm.tables import checkpointed, stored
 from tablewarden.llm.words import mixed, slices, split_words, string_hashes, windows
@@ -27,10 +26,8 @@ PREFIX = 25
 #: Neighbouring windows of which the least is kept; any PASSAGE words hold that many.
 AMONG = PASSAGE - PREFIX + 1
 
-#: Suffixes with equal first words that are sorted and compared in one task.
-GROUP = 20_000
-
-_SUFFIX = StructType([StructField("key", LongType()), StructField("row", LongType()), StructField("at", IntegerType())])
+#: Suffixes with equal first words that are compared in one task; larger groups are compared in parts.
+GROUP = 1_000
 
 
 def minimisers(keys: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -58,91 +55,105 @@ def minimisers(keys: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.flatnonzero(most == keys)
 
 
-def _first_in_text(text_of: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Indices of the first occurrence of each key in each text."""
-    _, first = np.unique(mixed(keys + mixed(text_of)), return_index=True)
-    return np.sort(first)
+def _runs(kept: np.ndarray, keys: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last suffixes of runs that repeat every few words, such as one word over and over.
+
+    Suffixes of a run have the same PASSAGE words around them, so one stands for all. Most runs have one suffix.
+    """
+    text = np.searchsorted(edges, kept, "right") - 1
+    before, after = kept - PREFIX, kept + PREFIX
+    inside = (before >= edges[text]) & (after < edges[text + 1])
+    around = mixed(mixed(keys[np.where(inside, before, 0)]) + keys[kept]) + keys[np.where(inside, after, 0)]
+    around = np.where(inside, around, mixed(kept))
+    order = np.lexsort((kept, around, text))
+    kept, around, text = kept[order], around[order], text[order]
+    follows = (np.diff(kept) < AMONG) & (around[1:] == around[:-1]) & (text[1:] == text[:-1])
+    return kept[np.concatenate([[True], ~follows])], kept[np.concatenate([~follows, [True]])]
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Kept suffixes: hash of the first words, row, place of the suffix and of the last one of its run."""
     for batch in slices(batches):
         found = split_words(batch.column("text"))
         keys, edges = windows(string_hashes(found.words), found.starts, PREFIX)
         kept = minimisers(keys, edges)
-        text = np.searchsorted(edges, kept, "right") - 1
-        first = _first_in_text(text, keys[kept])
-        kept, text = kept[first], text[first]
-        columns = [pa.array(keys[kept].view(np.int64)), batch.column("row").take(pa.array(text))]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array((kept - edges[text]).astype(np.int32))], schema=_arrow(_SUFFIX))
-
+        if len(kept):
+            first, last = _runs(kept, keys, edges)
+            text = np.searchsorted(edges, first, "right") - 1
+            places = [pa.array((at - edges[text]).astype(np.int32)) for at in (first, last)]
+            columns = [pa.array(keys[first].view(np.int64)), batch.column("row").take(pa.array(text)), *places]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "row", "at", "last"])
 
-def _arrow(schema: StructType) -> pa.Schema:
-    kinds = {LongType(): pa.int64(), IntegerType(): pa.int32(), BinaryType(): pa.binary()}
-    return pa.schema([(f.name, kinds[f.dataType]) for f in schema.fields])
 
+def _passages_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the hashes of the AMONG windows of PASSAGE words around each suffix (0: outside the text), and its group.
 
-_AROUND = StructType([*_SUFFIX.fields, StructField("left", BinaryType()), StructField("right", BinaryType())])
-
-
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each repeated suffix, 32-bit hashes of the AMONG words before it (nearest first) and after its prefix."""
+    Suffixes with equal first words form a group. If there are more than GROUP, their rows are dealt
+    into several groups, and ``divided`` is true.
+    """
     for batch in slices(batches):
         found = split_words(batch.column("text"))
-        hashes = (mixed(string_hashes(found.words)) >> np.uint64(32)).astype(np.uint32)
+        passages, edges = windows(string_hashes(found.words), found.starts, PASSAGE)
         lists = batch.column("suffixes")
-        counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-        flat, text = lists.flatten(), np.repeat(np.arange(len(lists)), counts)
-        at = flat.field("at").to_numpy()
-        first = found.starts[text] + at
-        steps = np.arange(AMONG)
-        # Words outside the text get a value that differs for every suffix, so they match nothing.
-        own = mixed(mixed(batch.column("row").to_numpy()[text]) + at.astype(np.uint64))[:, None]
-        sides = []
-        for salt, words in enumerate((first[:, None] - 1 - steps, first[:, None] + PREFIX + steps)):
-            outside = (mixed(own + (steps + salt * AMONG).astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
-            inside = (words >= found.starts[text][:, None]) & (words < found.starts[text + 1][:, None])
-            side = np.where(inside, hashes[np.clip(words, 0, max(len(hashes) - 1, 0))], outside) if len(hashes) else outside
-            size = AMONG * 4
-            offsets = pa.py_buffer(np.arange(len(at) + 1, dtype=np.int32) * size)
-            sides.append(pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(side.astype(np.uint32))]))
-        rows = batch.column("row").take(pa.array(text))
-        yield pa.RecordBatch.from_arrays([flat.field("key"), rows, flat.field("at"), *sides], schema=_arrow(_AROUND))
-
-
-def _agreeing(one: pa.Array, other: pa.Array) -> np.ndarray:
-    """Number of equal words at the beginning of two surroundings, row by row; 0 where one is null."""
-    blank = b"\0" * (AMONG * 4)
-    a, b = (np.frombuffer(b"".join(pc.fill_null(x, blank).to_pylist()), np.uint32).reshape(-1, AMONG) for x in (one, other))
-    return np.cumprod(a == b, axis=1).sum(1)
-
-
-@F.arrow_udf(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
-def _match(at: pa.Array, left: pa.Array, right: pa.Array, other_left: pa.Array, other_right: pa.Array) -> pa.Array:
-    """The words around a suffix that agree with another suffix; null if fewer than PASSAGE."""
-    before, after = _agreeing(left, other_left), _agreeing(right, other_right)
-    short = (before + PREFIX + after < PASSAGE) | pc.is_null(other_left).to_numpy(zero_copy_only=False)
-    position = at.to_numpy()
-    start, end = position - before, position + PREFIX + after
-    return pa.StructArray.from_arrays(
-        [pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["start", "end"], mask=pa.array(short)
-    )
-
-
-def _neighbours(suffixes: DataFrame, group: list[str]) -> DataFrame:
-    """Spans of suffixes that agree with the one before them, or with the first, among equal prefixes."""
-    order = Window.partitionBy(*group).orderBy("row")
-    other = F.struct("left", "right", "row")
-    paired = (
-        suffixes.withColumn("previous", F.lag(other).over(order))
-        .withColumn("first", F.first(other).over(order))
-        .where("previous is not null")
-    )
-    matches = [_match("at", "left", "right", F.col(f"{o}.left"), F.col(f"{o}.right")) for o in ("previous", "first")]
-    return (
-        paired.select("row", F.explode(F.array(*matches)).alias("span"), F.col("first.row").alias("earlier"))
-        .where("span is not null")
-        .select("row", "span.start", "span.end", "earlier")
-    )
+        text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+        flat = lists.flatten()
+        key, at, last, n = (flat.field(name).to_numpy() for name in ("key", "at", "last", "n"))
+        row = batch.column("row").to_numpy()[text]
+        starts = at[:, None] - np.arange(AMONG)
+        inside = (starts >= 0) & (starts < np.diff(edges)[text][:, None])
+        around = np.where(inside, passages[np.where(inside, edges[text][:, None] + starts, 0)], np.uint64(0))
+        parts = -(-n // GROUP)
+        group = mixed(mixed(key) + mixed(row) % parts.astype(np.uint64)).view(np.int64)
+        offsets = pa.py_buffer(np.arange(len(at) + 1, dtype=np.int32) * AMONG * 8)
+        around = pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(np.ascontiguousarray(around))])
+        columns = [pa.array(group), pa.array(parts > 1), pa.array(row), pa.array(at), pa.array(last), around]
+        yield pa.RecordBatch.from_arrays(columns, ["group", "divided", "row", "at", "last", "around"])
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut batches that are sorted by group only between groups."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        if waiting and waiting[-1].column("group")[-1] != batch.column("group")[0]:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        changes = np.flatnonzero(np.diff(batch.column("group").to_numpy()))
+        if len(changes):
+            end = int(changes[-1]) + 1
+            yield pa.Table.from_batches([*waiting, batch.slice(0, end)])
+            waiting, batch = [], batch.slice(end)
+        waiting.append(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans around suffixes of which an earlier row of the group has every PASSAGE words.
+
+    Of divided groups also each passage that no earlier row of its part has, with its hash as ``passage``.
+    """
+    for table in _whole_groups(batches):
+        group, divided, row, at, last = (table[name].to_numpy() for name in ("group", "divided", "row", "at", "last"))
+        around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint64).reshape(-1, AMONG)
+        suffix, shift = np.nonzero(around)
+        # Rows are sorted within a group, so the first place of a passage is in the earliest row that has it.
+        _, first, which = np.unique(around[suffix, shift] + group.view(np.uint64)[suffix], return_index=True, return_inverse=True)
+        earliest = row[suffix[first[which]]]
+        again = earliest < row[suffix]
+
+        # Shifts ascend within a suffix: the first repeated passage ends last, and the last one starts first.
+        s, b, e = suffix[again], shift[again], earliest[again]
+        new = np.diff(s, prepend=-1) != 0
+        final = np.diff(s, append=-1) != 0
+        spans = [row[s[new]], at[s[new]] - b[final], last[s[new]] - b[new] + PASSAGE, e[new], np.zeros(new.sum(), np.int64)]
+        alone = ~again & divided[suffix]
+        s, b = suffix[alone], shift[alone]
+        singles = [row[s], at[s] - b, last[s] - b + PASSAGE, row[s], around[s, b].view(np.int64)]
+        row_, start, end, earlier, passage = (np.concatenate(both) for both in zip(spans, singles))
+        columns = [row_, start.astype(np.int32), end.astype(np.int32), earlier, passage]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "start", "end", "earlier", "passage"])
 
 
 def repeated_spans(numbered: DataFrame) -> DataFrame:
@@ -150,23 +161,23 @@ def repeated_spans(numbered: DataFrame) -> DataFrame:
 
     ``numbered`` is a written table with row (unique) and text. Spans of a row don't touch each other;
     ``earlier`` is a row that has the passage, or part of it, too. Every passage of at least PASSAGE words
-    stays unmarked in the first row that has it. Repeats inside one text alone aren't reported.
+    stays unmarked in the first row that has it, and is marked wherever a later row has it. Repeats inside
+    one text alone aren't reported.
     """
-    suffixes = stored(numbered.select("row", "text").mapInArrow(_suffixes, _SUFFIX), "suffixes")
+    suffixes = stored(numbered.select("row", "text").mapInArrow(_suffixes, "key bigint, row bigint, at int, last int"), "suffixes")
     frequent = suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    repeated = suffixes.join(frequent, "key").groupBy("row").agg(F.collect_list(F.struct("key", "at", "n")).alias("suffixes"))
-    repeated = checkpointed(repeated)
-    around = numbered.select("row", "text").join(repeated.select("row", F.col("suffixes")), "row")
-    sizes = F.explode("suffixes").alias("s")
-    around = around.mapInArrow(_surroundings, _AROUND).join(
-        repeated.select(sizes).select("s.key", "s.n").where(F.col("n") > GROUP).distinct(), "key", "left"
-    )
-    # Prefixes that very many texts share are compared in parts, and then the first suffixes of the parts.
-    parts = F.ceil(F.coalesce("n", F.lit(1)) / GROUP)
-    around = stored(around.withColumn("part", F.pmod(F.xxhash64("row"), parts)).drop("n"), "suffixes-around")
-    heads = around.join(around.where("part > 0").select("key").distinct(), "key", "left_semi")
-    heads = heads.groupBy("key", "part").agg(F.min(F.struct("row", "at", "left", "right")).alias("head")).select("key", "head.*")
-    spans = _neighbours(around, ["key", "part"]).union(_neighbours(heads, ["key"]))
+    repeated = suffixes.join(frequent, "key").groupBy("row").agg(F.collect_list(F.struct("key", "at", "last", "n")).alias("suffixes"))
+    around = numbered.select("row", "text").join(repeated, "row")
+    around = around.mapInArrow(_passages_around, "group bigint, divided boolean, row bigint, at int, last int, around binary")
+    in_groups = around.repartition("group").sortWithinPartitions("group", "row")
+    compared = stored(in_groups.mapInArrow(_compare, "row bigint, start int, end int, earlier bigint, passage bigint"), "repeats")
+
+    # Passages that are new in their part of a divided group may still repeat one of another part.
+    single = compared.where("passage != 0").drop("earlier")
+    firsts = single.groupBy("passage").agg(F.min("row").alias("earlier"))
+    across = single.join(firsts, "passage").where("earlier < row")
+    columns = ["row", "start", "end", "earlier"]
+    spans = compared.where("passage = 0").select(columns).union(across.select(columns))
 
     # Join spans that touch: a new one begins where no earlier span of the row reaches.
     order = Window.partitionBy("row").orderBy("start", "end")

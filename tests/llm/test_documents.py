@@ -138,19 +138,41 @@ def test_blocks_of_a_large_class_are_all_compared(spark, monkeypatch):
     assert len({row.class_key for row in got}) == 2
 
 
-def test_repeated_passages_match_all_windows(docs):
-    found = repeated_passages.find_repeats(docs, carry=["key"]).collect()
-    marked = {k: set() for k in range(len(TEXTS))}
-    for row in found:
+def repeated_words(texts):
+    """Places of the words of each text that lie in 50 words of an earlier text, by comparing all windows."""
+    first, places = {}, []
+    for k, text in enumerate(texts):
+        found = words(text)
+        starts = [i for i in range(len(found) - 49) if first.setdefault(tuple(found[i : i + 50]), k) != k]
+        places.append({i + d for i in starts for d in range(50)})
+    return places
+
+
+def marked_words(found, rows):
+    marked = [set() for _ in range(rows)]
+    for row in found.collect():
         assert row.earlier_document.key < row.document.key
         marked[row.document.key] |= set(range(row.start, row.end))
-    first = {}
-    for k, (_, text) in enumerate(TEXTS):
-        all_words, expected = words(text), set()
-        for i in range(len(all_words) - 49):
-            if first.setdefault(tuple(all_words[i : i + 50]), k) != k:
-                expected |= set(range(i, i + 50))
-        assert marked[k] == expected, k
+    return marked
+
+
+def test_repeated_passages_match_all_windows(docs):
+    assert marked_words(repeated_passages.find_repeats(docs, carry=["key"]), len(TEXTS)) == repeated_words([t for _, t in TEXTS])
+
+
+@pytest.mark.parametrize("group", [3, 1000])
+def test_every_repeat_among_mixed_surroundings_is_found(spark, monkeypatch, group):
+    """Texts share a middle part, but differently long parts before and after it; some repeat inside themselves."""
+    monkeypatch.setattr(repeated_passages, "GROUP", group)
+    before, middle, after = words(prose(21, 40)), words(prose(22, 30)), words(prose(23, 40))
+    draw = random.Random(5)
+    texts = []
+    for k in range(40):
+        left, right = draw.randrange(41), draw.randrange(41)
+        passage = " ".join(before[40 - left :] + middle + after[:right])
+        texts.append(" ".join([prose(100 + k, 20), passage, prose(200 + k, 10), passage if k % 3 == 0 else "", "so " * (k * 7)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string").coalesce(1)
+    assert marked_words(repeated_passages.find_repeats(docs, carry=["key"]), len(texts)) == repeated_words(texts)
 
 
 def test_dropping_repeats_keeps_the_rest(docs):
