@@ -174,8 +174,9 @@ def repeated_spans(numbered: DataFrame) -> DataFrame:
 
     # Passages that are new in their part of a divided group may still repeat one of another part.
     single = compared.where("passage != 0").drop("earlier")
-    firsts = single.groupBy("passage").agg(F.min("row").alias("earlier"))
-    across = single.join(firsts, "passage").where("earlier < row")
+    # Few do; with those written first, Spark knows their size and can leave the others out before a shuffle.
+    firsts = single.groupBy("passage").agg(F.min("row").alias("earlier"), F.max("row").alias("latest")).where("earlier < latest")
+    across = single.join(stored(firsts.drop("latest"), "passages-across"), "passage").where("earlier < row")
     columns = ["row", "start", "end", "earlier"]
     spans = compared.where("passage = 0").select(columns).union(across.select(columns))
 
