@@ -3,10 +3,13 @@
     python -m tablewarden list
     python -m tablewarden run <job> <data_dir> [--out <parquet folder>] [--show <rows>]
     python -m tablewarden ingest <customers|orders|payments> <landing folder> <bronze root> [--table <name>]
+    python -m tablewarden review <data_dir> <state folder>
 
 Without ``--out`` the first rows are printed; with it the whole result is
 written as parquet (the usual way to keep a result at scale). The job
 ``integrity_gate`` ends with an error when a foreign key has orphans.
+``review`` sets the accepted comments in the session's catalog, then writes the
+action log's new state to a new folder.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ import argparse
 from tablewarden.jobs import JOBS
 from tablewarden.plans.integrity import stop_on_orphans
 from tablewarden.session import build_session
+from tablewarden.sinks.action_log import apply_review
+from tablewarden.sources.tables import open_tables
 from tablewarden.streaming.ingest import BronzeTarget, ingest_available, refused_files
 
 
@@ -35,6 +40,10 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("bronze_root", help="folder for the table, refused-file log and checkpoint")
     ingest.add_argument("--table", help="catalog table name (default bronze_<entity>)")
     ingest.add_argument("--master", help="Spark master; default: as configured")
+    review = sub.add_parser("review", help="set accepted comments in the catalog, then write the decided action log")
+    review.add_argument("data_dir")
+    review.add_argument("state_folder", help="new folder for the action log's new state")
+    review.add_argument("--master", help="Spark master; default: as configured")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -49,6 +58,11 @@ def main(argv: list[str] | None = None) -> None:
         table = ingest_available(spark, args.landing_folder, target)
         print(f"{target.table_name}: {table.count()} rows; refused files: {refused_files(spark, target).count()}")
         return
+    if args.command == "review":
+        t = open_tables(spark, args.data_dir)
+        state = apply_review(t.govern_actions, t.review_decisions, t.catalog_tables, args.state_folder)
+        state.groupBy("previous_status", "status").count().orderBy("previous_status", "status").show()
+        return
     job = stop_on_orphans if args.job == "integrity_gate" else JOBS[args.job]
     result = job(spark, args.data_dir)
     if args.out:

@@ -9,13 +9,21 @@ log's new state with the decided statuses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.operators.governance import conform_actions
-from tablewarden.operators.review import comment_changes, decided_actions
+from tablewarden.operators.review import comment_changes, decided_actions, plan_comments
 from tablewarden.schemas import ACTIONS
 
+#: Comment statements that run against the catalog at the same time.
+STATEMENTS_AT_ONCE = 8
+
 
 def append_actions(records: DataFrame, log_path: str) -> None:
     """Append action records (action-log schema enforced, earlier runs kept)."""
@@ -36,33 +44,47 @@ def _string_literal(text: str) -> str:
     return "'" + text.replace("'", "\\'") + "'"
 
 
-def apply_comments_to_catalog(spark: SparkSession, changes: DataFrame) -> list[str]:
-    """Set each changed table's comment where the table exists in the session catalog.
+def apply_comments_to_catalog(changes: DataFrame, session_name: Callable[[str], str] = str) -> DataFrame:
+    """Set each changed table's comment; returns (full_name, error), with a null error where it was set.
 
-    ``changes`` has one row per catalog table (full_name, new_comment); the
-    names of the tables commented are returned.
+    ``changes`` has one row per catalog table (full_name, new_comment). ``session_name`` gives the name
+    under which the session's catalog knows a table. A table that can't be found or changed is reported
+    and doesn't stop the others.
     """
-    applied = []
-    for row in changes.select("full_name", "new_comment").collect():
-        if not spark.catalog.tableExists(row.full_name):
-            continue
-        spark.sql(f"COMMENT ON TABLE {_quote_name(row.full_name)} IS {_string_literal(row.new_comment)}")
-        applied.append(row.full_name)
-    return applied
+    spark = changes.sparkSession
+
+    def set_comment(row: Row) -> tuple[str, str | None]:
+        name = _quote_name(session_name(row.full_name))
+        try:
+            spark.sql(f"COMMENT ON TABLE {name} IS {_string_literal(row.new_comment)}")
+        except (PySparkException, Py4JJavaError) as error:
+            return row.full_name, str(error)
+        return row.full_name, None
+
+    with ThreadPoolExecutor(STATEMENTS_AT_ONCE) as pool:
+        outcomes = list(pool.map(set_comment, changes.select("full_name", "new_comment").toLocalIterator()))
+    return spark.createDataFrame(outcomes, "full_name string, error string")
 
 
 def apply_review(
-    spark: SparkSession,
     actions: DataFrame,
     decisions: DataFrame,
     catalog_tables: DataFrame,
     state_path: str,
+    session_name: Callable[[str], str] = str,
 ) -> DataFrame:
     """Apply decisions: accepted, valid comments go to the catalog first, then the decided log is written.
 
-    ``state_path`` must be a new folder: each review writes a new state of the log.
+    ``state_path`` must be a new folder: each review writes a new state of the log, with previous_status,
+    decided_at and decision_count beside the log's own columns. Where a table's comment could not be set,
+    its accepted proposals keep their old status, so that the next review tries them again.
     """
-    apply_comments_to_catalog(spark, comment_changes(actions, decisions, catalog_tables))
-    state = decided_actions(actions, decisions).select(*[F.col(f.name) for f in ACTIONS.fields])
-    conform_actions(state).write.mode("errorifexists").parquet(state_path)
-    return read_action_log(spark, state_path)
+    outcomes = apply_comments_to_catalog(comment_changes(actions, decisions, catalog_tables), session_name)
+    failed = outcomes.where("error is not null").select(F.lower("full_name").alias("table_key"))
+    planned = plan_comments(actions, decisions).where("verdict = 'planned'")
+    held = planned.select("record_id", F.lower("table_name").alias("table_key")).join(failed, "table_key", "left_semi")
+    held = held.select("record_id", F.lit(True).alias("held")).distinct()
+    state = decided_actions(actions, decisions).join(held, "record_id", "left")
+    state = state.withColumn("status", F.when(F.col("held"), F.col("previous_status")).otherwise(F.col("status"))).drop("held")
+    state.write.mode("errorifexists").parquet(state_path)
+    return actions.sparkSession.read.schema(state.schema).parquet(state_path)
