@@ -17,7 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.draws import draw_unit
@@ -127,6 +127,14 @@ def score_waiting(model: PipelineModel, actions: DataFrame, decisions: DataFrame
     return scored.select("record_id", vector_to_array("probability")[1].alias("p_accept"))
 
 
-def load_acceptance_model(path: str) -> PipelineModel:
+def save_acceptance_model(fitted: AcceptanceModel, folder: str) -> None:
+    """Save the model to ``folder``/model and its held-out figures, as one JSON row, to ``folder``/figures."""
+    fitted.model.write().save(f"{folder}/model")
+    figures = [(fitted.holdout_auc, fitted.holdout_rows, fitted.train_rows)]
+    spark = SparkSession.active()
+    spark.createDataFrame(figures, "holdout_auc double, holdout_rows long, train_rows long").write.json(f"{folder}/figures")
+
+
+def load_acceptance_model(folder: str) -> PipelineModel:
     """A model saved by the acceptance job, for scoring new waiting proposals."""
-    return PipelineModel.load(path)
+    return PipelineModel.load(f"{folder}/model")

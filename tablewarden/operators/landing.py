@@ -112,10 +112,11 @@ def conform_order_lines(lines: DataFrame) -> DataFrame:
     return fields.select("file_path", "line_no", *converted, F.array_compact(F.array(*flags)).alias("bad_fields"))
 
 
-def quarantined(conformed: DataFrame) -> DataFrame:
-    """Rows kept apart because some field did not convert."""
-    return conformed.where(F.size("bad_fields") > 0)
+def store_apart(conformed: DataFrame, folder: str) -> DataFrame:
+    """Write rows to ``folder`` in one pass and read them back; those with bad fields lie in a folder of their own.
 
-
-def clean(conformed: DataFrame) -> DataFrame:
-    return conformed.where(F.size("bad_fields") == 0)
+    The folders are named ``quarantined=true`` and ``quarantined=false``.
+    """
+    rows = conformed.withColumn("quarantined", F.size("bad_fields") > 0)
+    rows.write.mode("errorifexists").partitionBy("quarantined").parquet(folder)
+    return conformed.sparkSession.read.schema(rows.schema).parquet(folder).select(conformed.columns)

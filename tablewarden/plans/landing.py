@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.operators import landing
+from tablewarden.session import new_run_folder
 from tablewarden.sources.tables import open_tables
 
 
@@ -19,5 +20,6 @@ def landing_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines conformed without failing, naming the fields that did not convert."""
-    return landing.conform_order_lines(open_tables(spark, data_dir).landing_lines)
+    """Order lines conformed without failing, naming the fields that did not convert; bad rows are stored apart."""
+    conformed = landing.conform_order_lines(open_tables(spark, data_dir).landing_lines)
+    return landing.store_apart(conformed, new_run_folder(spark, "conformed-orders"))

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.operators import acceptance, review
-from tablewarden.session import checkpoint_ready, new_run_folder
+from tablewarden.session import new_run_folder
 from tablewarden.sources.tables import open_tables
 
 log = logging.getLogger(__name__)
@@ -79,21 +79,13 @@ def acceptance_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def acceptance_model(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Acceptance probability of every waiting proposal, from a model fit on past decisions.
 
-    The held-out area under the ROC curve is logged; the fitted model is saved
-    below the session's shared folder when one is configured.
+    The fitted model and its held-out area under the ROC curve are saved below the session's shared folder.
     """
     t = open_tables(spark, data_dir)
     fitted = acceptance.fit_acceptance_model(t.govern_actions, t.review_decisions, seed=seed)
-    log.info(
-        "acceptance model: held-out AUC %s on %d records (%d for training)",
-        fitted.holdout_auc,
-        fitted.holdout_rows,
-        fitted.train_rows,
-    )
-    if checkpoint_ready(spark):
-        path = new_run_folder(spark, "acceptance_model")
-        fitted.model.write().overwrite().save(path)
-        log.info("acceptance model saved to %s", path)
+    folder = new_run_folder(spark, "acceptance_model")
+    acceptance.save_acceptance_model(fitted, folder)
+    log.info("held-out AUC %s on %d records; model saved to %s", fitted.holdout_auc, fitted.holdout_rows, folder)
     return acceptance.score_waiting(fitted.model, t.govern_actions, t.review_decisions)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,11 +79,12 @@ def publish_csv(df: DataFrame, folder: str, stem: str, single_file: bool = True)
     if single_file and len(parts) != 1:
         raise RuntimeError(f"expected one CSV part in {staging}, found {len(parts)}")
     targets = [f"{staging}.csv"] if single_file else [f"{staging}_{n:05d}.csv" for n in range(len(parts))]
+    has_checksums = is_instance_of(spark.sparkContext._gateway, fs, "org.apache.hadoop.fs.ChecksumFileSystem")
     for part, target in zip(parts, targets):
         _, target_path = _fs(spark, target)
         if not fs.rename(part, target_path):
             raise RuntimeError(f"could not move {part} to {target}")
-        if hasattr(fs, "getChecksumFile"):
+        if has_checksums:
             checksum = fs.getChecksumFile(target_path)
             if fs.exists(checksum):
                 fs.delete(checksum, False)

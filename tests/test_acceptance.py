@@ -25,7 +25,8 @@ def test_acceptance_model_scores_waiting_proposals(spark, scratch_dir):
     assert again.holdout_auc == fitted.holdout_auc
 
     path = os.path.join(scratch_dir, "model")
-    fitted.model.write().overwrite().save(path)
+    acceptance.save_acceptance_model(fitted, path)
+    assert spark.read.json(f"{path}/figures").first().holdout_auc == fitted.holdout_auc
     loaded = acceptance.load_acceptance_model(path)
     reloaded = {r.record_id: r.p_accept for r in acceptance.score_waiting(loaded, actions, decisions).collect()}
     assert max(abs(reloaded[k] - scores[k]) for k in scores) < 1e-9

@@ -9,6 +9,7 @@ from decimal import Decimal, InvalidOperation
 import pandas as pd
 import pytest
 
+from tablewarden.operators import landing
 from tablewarden.plans import landing as landing_jobs
 from tablewarden.schemas import ENTITY_SCHEMAS, column_names
 
@@ -117,3 +118,10 @@ def test_order_date_is_read_as_utc(spark):
     row = conform_order_lines(rows).first()
     assert row.order_date.replace(tzinfo=None) == datetime(2026, 5, 1, 10, 0, 0)
     assert row.bad_fields == []
+
+
+def test_rows_with_bad_fields_are_stored_apart(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, []), (2, ["order_id"]), (3, [])], "line_no long, bad_fields array<string>")
+    stored = landing.store_apart(rows, f"{scratch_dir}/orders")
+    assert sorted(r.line_no for r in stored.collect()) == [1, 2, 3]
+    assert [r.line_no for r in spark.read.parquet(f"{scratch_dir}/orders/quarantined=true").collect()] == [2]

@@ -98,3 +98,16 @@ def test_publish_many_files_round_trip(spark, scratch_dir):
     assert len(paths) >= 2 and sorted(os.listdir(folder)) == sorted(os.path.basename(p) for p in paths)
     back = read_published(spark, paths, CUSTOMERS).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(ODD_NAMES * 20, key=repr)
+
+
+def test_publish_without_checksum_files(spark, scratch_dir):
+    """Cluster file systems keep no checksum file beside a file."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    conf.setBoolean("fs.file.impl.disable.cache", True)
+    try:
+        path = publish_csv(spark.range(3).selectExpr("id"), scratch_dir, "ids")
+    finally:
+        conf.unset("fs.file.impl")
+        conf.unset("fs.file.impl.disable.cache")
+    assert os.listdir(scratch_dir) == [os.path.basename(path)]
