@@ -1,7 +1,7 @@
 """Find benchmark items inside documents, exact or slightly changed.
 
-Every place where a document could hold an item gets a window of exactly the item's length. A
-window has a 64-bit SimHash of its words. Fingerprints within RADIUS bits of each other agree in at
+Every place where a document could hold an item gets a window of exactly the item's length, or the
+whole document if that is shorter. A window has a 64-bit SimHash of its words. Fingerprints within RADIUS bits of each other agree in at
 least one of RADIUS + 1 blocks of bits, so an equality join on the blocks finds all of them; the
 weighted similarity of the five-word shingles then decides. Documents are only read, never
 shuffled, to find the places: a window that is similar enough shares a shingle with the item.
@@ -69,20 +69,20 @@ def _similarity(one: str, other: str) -> Column:
 
 
 def places(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Where an item-sized window may begin: (key, start, size), one row per different window.
+    """Where an item-sized window may begin: (key, start, item_size), one row per different window.
 
     ``texts`` has key and words, ``items`` has item and words. Shingles of the items are broadcast while
     they are few; a larger benchmark is joined by a shuffle of the shingles.
     """
     known = checkpointed(
-        items.select(F.size("words").alias("size"), F.posexplode(shingles("words")).alias("item_at", "shingle")).distinct()
+        items.select(F.size("words").alias("item_size"), F.posexplode(shingles("words")).alias("item_at", "shingle")).distinct()
     )
     if known.limit(LOOKUP_ROWS + 1).count() <= LOOKUP_ROWS:
         known = F.broadcast(known)
     found = texts.select("key", "n", F.posexplode(shingles("words")).alias("at", "shingle")).join(known, "shingle")
-    # A window that would reach over an end of the text is moved inside.
-    start = F.greatest(F.least(F.col("at") - F.col("item_at"), F.col("n") - F.col("size")), F.lit(0))
-    return found.select("key", start.alias("start"), "size").distinct()
+    # A window that would reach over an end of the text is moved inside; a text shorter than the item is one window.
+    start = F.greatest(F.least(F.col("at") - F.col("item_at"), F.col("n") - F.col("item_size")), F.lit(0))
+    return found.select("key", start.alias("start"), "item_size").distinct()
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -97,34 +97,42 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     texts = docs.select(text_key(F.col("text")).alias("key"), plain_words(F.col("text")).alias("words"))
     starts = places(texts.withColumn("n", F.size("words")), items)
-    starts = checkpointed(starts.groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("places")))
+    starts = checkpointed(starts.groupBy("key").agg(F.collect_list(F.struct("start", "item_size")).alias("places")))
 
     some = docs.select(text_key(F.col("text")).alias("key"), "text").join(starts, "key")
     some = some.groupBy("key").agg(F.first("text").alias("text"), F.first("places").alias("places"))
     windows = some.select("key", plain_words(F.col("text")).alias("words"), F.explode("places").alias("place")).select(
-        "key", "place.*", F.slice("words", F.col("place.start") + 1, F.col("place.size")).alias("words")
+        "key", "place.*", F.slice("words", F.col("place.start") + 1, F.col("place.item_size")).alias("words")
+    )
+    windows = checkpointed(
+        windows.select(
+            "key",
+            "start",
+            "item_size",
+            F.size("words").alias("size"),
+            weighted_shingles("words").alias("shingles"),
+            fingerprint("words").alias("bits"),
+        )
     )
-    windows = windows.withColumn("size", F.size("words"))
-    windows = checkpointed(windows.select("key", "start", "size", weighted_shingles("words").alias("shingles"), fingerprint("words").alias("bits")))
     known = checkpointed(
         items.select(
-            "item_id", F.size("words").alias("size"), weighted_shingles("words").alias("item_shingles"), fingerprint("words").alias("item_bits")
+            "item_id", F.size("words").alias("item_size"), weighted_shingles("words").alias("item_shingles"), fingerprint("words").alias("item_bits")
         )
     )
 
-    one = windows.select("key", "start", "size", "bits", F.inline(blocks("bits")))
-    other = known.select("item_id", "size", "item_bits", F.inline(blocks("item_bits")))
+    one = windows.select("key", "start", "item_size", "bits", F.inline(blocks("bits")))
+    other = known.select("item_id", "item_size", "item_bits", F.inline(blocks("item_bits")))
     distance = F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits")))
     near = (
-        one.join(other, ["size", "block", "value"])
+        one.join(other, ["item_size", "block", "value"])
         .withColumn("distance", distance)
         .where(F.col("distance") <= RADIUS)
-        .select("key", "start", "size", "item_id", "distance")
+        .select("key", "start", "item_size", "item_id", "distance")
         .distinct()
     )
     similar = (
-        near.join(windows.select("key", "start", "size", "shingles"), ["key", "start", "size"])
-        .join(known.select("item_id", "size", "item_shingles"), ["item_id", "size"])
+        near.join(windows.select("key", "start", "item_size", "size", "shingles"), ["key", "start", "item_size"])
+        .join(known.select("item_id", "item_size", "item_shingles"), ["item_id", "item_size"])
         .withColumn("similarity", _similarity("shingles", "item_shingles"))
         .where(F.col("similarity") >= SIMILARITY)
     )

@@ -200,6 +200,14 @@ def test_benchmark_items(docs, benchmark):
     assert sorted(row.key for row in kept.collect()) == [k for k in range(len(TEXTS)) if TEXTS[k][0] not in (7, 8)]
 
 
+def test_documents_shorter_than_the_item_are_found(spark, benchmark):
+    found = words(ITEM)
+    rows = [(1, " ".join(found[:-1])), (2, " ".join(found[1:])), (3, " ".join(found[:-2])), (4, " ".join(found[:15]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(row.size for row in benchmark_overlap.find_items(docs, benchmark).collect()) == [28, 29, 29]
+    assert [row.doc_id for row in benchmark_overlap.without_items(docs, benchmark).collect()] == [4]
+
+
 def test_packing_is_an_exact_round_trip(docs):
     pieces = packing.pack(docs.select("text", "source", docs.key.alias("doc_id")), word_encoder).toPandas()
     tokenizer = word_encoder().tokenizer
