@@ -1,24 +1,24 @@
 """Find benchmark items inside documents, exact or slightly changed.
 
 Every place where a document could hold an item gets a window of exactly the item's length, or the
-whole document if that is shorter. A window has a 64-bit SimHash of its words. Fingerprints within RADIUS bits of each other agree in at
-least one of RADIUS + 1 blocks of bits, so an equality join on the blocks finds all of them; the
-weighted similarity of the five-word shingles then decides. Documents are only read, never
-shuffled, to find the places: a window that is similar enough shares a shingle with the item.
+whole document if that is shorter. The weighted similarity of the five-word shingles decides. A
+window that is similar enough can't lack more than a fifth of the item's weight, so it has one of
+any shingles that weigh more than that together: an equality join on the item's rarest ones finds
+every such pair, and items that share common phrases don't meet. Documents are only read, never
+shuffled, to find the places. The distance of the 64-bit SimHashes is reported, but decides nothing.
 
 Everything is a DataFrame expression; no Python runs in the tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.llm.tables import LOOKUP_ROWS, checkpointed, text_key
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 12
 
 
 def plain_words(text: Column) -> Column:
@@ -51,35 +51,40 @@ def fingerprint(words: str) -> Column:
     )
 
 
-def blocks(bits: str) -> Column:
-    """The RADIUS + 1 blocks of a fingerprint, each with its number."""
-    edges = [round(i * 64 / (RADIUS + 1)) for i in range(RADIUS + 2)]
-    return F.array(
-        *[
-            F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(bits, low).bitwiseAND((1 << (high - low)) - 1).alias("value"))
-            for i, (low, high) in enumerate(zip(edges, edges[1:]))
-        ]
-    )
-
-
 def _similarity(one: str, other: str) -> Column:
     """Weight of the common shingles divided by the weight of all shingles of two arrays."""
     weight = "aggregate({}, 0L, (n, s) -> n + s.weight)"
     return F.expr(f"{weight.format(f'array_intersect({one}, {other})')} / {weight.format(f'array_union({one}, {other})')}")
 
 
+def _lookup(table: DataFrame) -> DataFrame:
+    """A written table, broadcast while it is small; a larger one is joined by a shuffle."""
+    return F.broadcast(table) if table.limit(LOOKUP_ROWS + 1).count() <= LOOKUP_ROWS else table
+
+
+def telling_shingles(items: DataFrame) -> DataFrame:
+    """The rarest shingles of each item, just enough that no similar window lacks all of them: (item, item_size, shingle).
+
+    ``items`` has item, item_size and item_shingles, one row per item.
+    """
+    parts = items.select("item", "item_size", F.inline("item_shingles"))
+    parts = parts.join(parts.groupBy("shingle").agg(F.count("*").alias("items")), "shingle")
+    item = Window.partitionBy("item")
+    rarer = F.sum("weight").over(item.orderBy("items", "shingle").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("rarer", F.coalesce(rarer, F.lit(0))).withColumn("total", F.sum("weight").over(item))
+    # The small addition covers rounding, and can only keep a shingle more.
+    return parts.where(F.col("rarer") <= F.col("total") * (1 - SIMILARITY) + 1e-6).select("item", "item_size", "shingle")
+
+
 def places(texts: DataFrame, items: DataFrame) -> DataFrame:
     """Where an item-sized window may begin: (key, start, item_size), one row per different window.
 
-    ``texts`` has key and words, ``items`` has item and words. Shingles of the items are broadcast while
-    they are few; a larger benchmark is joined by a shuffle of the shingles.
+    ``texts`` has key, words and n, their number; ``items`` has words.
     """
     known = checkpointed(
         items.select(F.size("words").alias("item_size"), F.posexplode(shingles("words")).alias("item_at", "shingle")).distinct()
     )
-    if known.limit(LOOKUP_ROWS + 1).count() <= LOOKUP_ROWS:
-        known = F.broadcast(known)
-    found = texts.select("key", "n", F.posexplode(shingles("words")).alias("at", "shingle")).join(known, "shingle")
+    found = texts.select("key", "n", F.posexplode(shingles("words")).alias("at", "shingle")).join(_lookup(known), "shingle")
     # A window that would reach over an end of the text is moved inside; a text shorter than the item is one window.
     start = F.greatest(F.least(F.col("at") - F.col("item_at"), F.col("n") - F.col("item_size")), F.lit(0))
     return found.select("key", start.alias("start"), "item_size").distinct()
@@ -116,25 +121,27 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     known = checkpointed(
         items.select(
-            "item_id", F.size("words").alias("item_size"), weighted_shingles("words").alias("item_shingles"), fingerprint("words").alias("item_bits")
+            "item_id",
+            text_key(F.array_join("words", " ")).alias("item"),
+            F.size("words").alias("item_size"),
+            weighted_shingles("words").alias("item_shingles"),
+            fingerprint("words").alias("item_bits"),
         )
     )
 
-    one = windows.select("key", "start", "item_size", "bits", F.inline(blocks("bits")))
-    other = known.select("item_id", "item_size", "item_bits", F.inline(blocks("item_bits")))
-    distance = F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits")))
-    near = (
-        one.join(other, ["item_size", "block", "value"])
-        .withColumn("distance", distance)
-        .where(F.col("distance") <= RADIUS)
-        .select("key", "start", "item_size", "item_id", "distance")
+    telling = checkpointed(telling_shingles(known.drop("item_id").dropDuplicates(["item"])))
+    pairs = (
+        windows.select("key", "start", "item_size", F.explode("shingles.shingle").alias("shingle"))
+        .join(_lookup(telling), ["item_size", "shingle"])
+        .select("key", "start", "item_size", "item")
         .distinct()
     )
     similar = (
-        near.join(windows.select("key", "start", "item_size", "size", "shingles"), ["key", "start", "item_size"])
-        .join(known.select("item_id", "item_size", "item_shingles"), ["item_id", "item_size"])
+        pairs.join(windows, ["key", "start", "item_size"])
+        .join(known.drop("item_size"), "item")
         .withColumn("similarity", _similarity("shingles", "item_shingles"))
         .where(F.col("similarity") >= SIMILARITY)
+        .withColumn("distance", F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))))
     )
     best = F.max(F.struct("similarity", -F.col("start"), "start", "size", "distance")).alias("best")
     return similar.groupBy("key", "item_id").agg(best).select(

@@ -208,6 +208,25 @@ def test_documents_shorter_than_the_item_are_found(spark, benchmark):
     assert [row.doc_id for row in benchmark_overlap.without_items(docs, benchmark).collect()] == [4]
 
 
+def test_every_similar_quotation_is_found(spark):
+    """Items whose last words differ in the document, compared with the similarity in plain Python."""
+
+    def weights(text):
+        found = words(text)
+        return {tuple(found[i : i + 5]): len("".join(found[i : i + 5])) for i in range(len(found) - 4)}
+
+    items = {i: prose(1000 + i, 70) for i in range(200)}
+    quoted = {i: " ".join([*words(item)[:-6], prose(2000 + i, 6)]) for i, item in items.items()}
+    similar = set()
+    for i, item in items.items():
+        one, other = weights(item), weights(quoted[i])
+        if sum(one[s] for s in one.keys() & other) >= 0.8 * sum((one | other).values()):
+            similar.add(i)
+    docs = spark.createDataFrame([(f"{prose(3000 + i, 20)} {text} {prose(4000 + i, 20)}",) for i, text in quoted.items()], "text string")
+    found = benchmark_overlap.find_items(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert len(similar) > 100 and {row.item_id for row in found.collect()} == similar
+
+
 def test_packing_is_an_exact_round_trip(docs):
     pieces = packing.pack(docs.select("text", "source", docs.key.alias("doc_id")), word_encoder).toPandas()
     tokenizer = word_encoder().tokenizer
