@@ -253,6 +253,19 @@ def test_mixture_carries_deficits(weights):
     assert np.abs(early - early.sum(1)[:, None] * share).max() <= 4
 
 
+@pytest.mark.parametrize("weights", [None, {"s99": 3.0, "s7": 1.0}])
+def test_every_source_has_its_share_of_each_window(spark, weights):
+    rows = [(i, f"s{i % 100}", prose(i, 200)) for i in range(400)]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, source string, text string"), word_encoder, weights).toPandas()
+    totals = pieces.groupby("source").length.sum()
+    assert len(totals) == 100 and pieces.groupby("doc_id").length.sum().sum() == totals.sum()
+    share = totals / totals.sum() if weights is None else totals * 0 + [weights.get(s, 0) / 4 for s in totals.index]
+    windows = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    full = windows.iloc[:-1] if weights is None else windows.iloc[:1]  # with weights, until s99 runs dry
+    assert (full.sum(axis=1) == packing.WINDOW).all()
+    assert (full - packing.WINDOW * share).abs().max().max() <= 4
+
+
 def test_shards_are_even_and_gapless(spark, docs):
     placed = sharding.shard_documents(docs, shards=4, carry=["key"]).toPandas()
     assert len(placed) == len(TEXTS)
