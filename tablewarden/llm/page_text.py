@@ -3,7 +3,8 @@
 A page is cut into blocks of text at its block-level tags. The first pass decides each block:
 parts that are marked as navigation, adverts, comments and the like are out, as are blocks made
 of links; blocks with many stop words are in. Short blocks tell too little and stay open. The
-second pass gives every open block the label of the nearest decided one.
+second pass gives every open block the label of the nearest decided one. Where stop words can't
+tell, on pages in other languages or of short lines only, all that is not out is in.
 """
 
 from __future__ import annotations
@@ -16,12 +17,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish, Danish and Norwegian,
+#: Polish, Czech, Turkish, Russian, Ukrainian and Greek.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from in is it of on or that the this to was with "
     "auf das dem den der des die ein eine ist mit nicht sich und von zu "
     "au avec dans de du en est et la le les pas pour que qui sur un une "
-    "con del el los las no para por se su y".split()
+    "con del el los las no para por se su y "
+    "che di il per non sono una della dei delle nel più come si gli "
+    "com da do dos das em não o os uma ao mais foi "
+    "het een van niet dat zijn met voor aan ook er maar "
+    "och att det som av är på för med inte jag har "
+    "og af til ikke de er på som å "
+    "w i z na nie się że jest to do jak od po przez oraz ale był "
+    "a v ve se že je na s z o pro jako ale by "
+    "ve bir bu için ile da de olarak çok gibi daha "
+    "и в во не на что с со как по из к но он она они это за от а его для у же был было о "
+    "і й та у що не на з до як це за від але є "
+    "και το η ο της του να με για από στην στο δεν που είναι τα τη την".split()
 )
 
 MOST_LINKS = 0.4  # share of characters in links
@@ -111,6 +124,14 @@ def main_text(page: str) -> str:
             labels.append(_IN)
         else:
             labels.append(_OPEN)
+    has_main = any(label != _OUT and in_main for label, (_, _, in_main, _) in zip(labels, blocks))
+    sizes = [len(text) if len(text) >= SHORT else 0 for text, *_ in blocks]
+    if not has_main and sum(n for n, label in zip(sizes, labels) if label == _OPEN) > sum(n for n, label in zip(sizes, labels) if label == _IN):
+        # Most of the running text is in a language whose stop words aren't known, so they can't refuse it.
+        labels = [_IN if label == _OPEN and n else label for n, label in zip(sizes, labels)]
+    if _IN not in labels:
+        # Only short blocks: the article is what is neither set apart nor links, in the main part if that has any text.
+        labels = [_IN if label == _OPEN and in_main == has_main else label for label, (_, _, in_main, _) in zip(labels, blocks)]
 
     kept = []
     before = _nearest(blocks, labels, range(len(blocks)))

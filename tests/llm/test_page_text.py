@@ -22,6 +22,19 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text(page) == f"Head {LINE} Short. {LINE}"
 
 
+def test_pages_without_article_markup():
+    """Invented texts: in languages with and without known stop words, and of short lines only."""
+    russian = "Вчера в городе открыли новый мост, и по нему уже поехали первые автобусы, как и обещали."
+    polish = "Wczoraj w mieście otwarto nowy most i od rana jadą po nim autobusy, jak to było w planie."
+    finnish = "Eilen kaupungissa avattiin uusi silta, jota pitkin ensimmäiset linja-autot ajoivat heti aamulla."
+    japanese = "昨日、町に新しい橋が開通しました。朝から最初のバスが橋を渡っています。" * 3
+    menu, end = '<div class="menu">Start</div><div><a href=a>Other pages</a></div>', "<div><a href=b>More</a></div><footer>End</footer>"
+    for text in (russian, polish, finnish, japanese, "A short line."):
+        assert main_text(f"{menu}<div><p>{text}</p><p>{text}</p></div>{end}") == f"{text} {text}"
+    assert main_text(f"{menu}<p>{finnish}</p><p>{finnish}</p><p>{LINE}</p>{end}") == f"{finnish} {finnish} {LINE}"
+    assert main_text(f"{menu}<div>Outside</div><main><p>Short.</p><a href=c>Link</a></main>{end}") == "Short."
+
+
 def test_odd_pages():
     assert [main_text(p) for p in ("", " ", "<", "<p", "<!-- open", "<script>x", "<p></p>", "</div></nav>")][:1] == [""]
     assert main_text("<script>x") == main_text("<!-- open") == main_text("<p></p>") == ""
