@@ -1,9 +1,9 @@
 """Similarity join of texts on the Jaccard similarity of their sets of five-word shingles.
 
-1. Each text gets a MinHash signature of TREES x DEPTH values. Sorted by the values of one tree,
-   the texts form a trie (an LSH forest): texts below the same node share a prefix.
-2. Prefixes start at full depth and are shortened until a pair at the least similarity meets
-   below a common node of some tree with the target recall.
+1. Each text gets a MinHash signature of TREES x DEPTH values. The first values of each tree are
+   hashed into one key, and texts that share a key meet.
+2. All keys take the same number of values: the most at which a pair at the least similarity still
+   meets in some tree with the target recall (``prefix_depth``).
 3. Texts that meet are put into clusters, through links to the least text of each node only, and
    each cluster compares its shingle sets exactly, in blocks, and counts links inside the task. So
    a large group of near copies costs a row per text and block, not one per pair.
