@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import benchmark_overlap, language_model, packing, page_text, quality_model, quality_rules, repeated_passages, sharding, similar_texts, toxicity
+from tablewarden.llm import benchmark_overlap, importance, language_model, manifest, nearest_vectors, packing, page_text, quality_model, quality_rules, repeated_passages, sharding, similar_texts, toxicity
 from tablewarden.llm.tables import checkpointed, fold, text_key
 from tablewarden.llm.text_statistics import COUNTS
 from tablewarden.llm.tokens import WordEncoder
@@ -91,3 +91,30 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the corpus' own n-gram model predicts each document."""
     scored = language_model.score_documents(read_table(spark, data_dir, "documents"), carry=["doc_id"])
     return scored.select("document.doc_id", "n_words", "log_score", "perplexity")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its importance weight for the benchmark's kind of text, and the rank of the drawn quarter."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    drawn = importance.draw_like(docs, benchmark, percent=25, seed=7, carry=["doc_id"])
+    return drawn.select("document.doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest tree over all documents, by language, with a proof per document.
+
+    To show that changes are noticed, one document in seven claims to have one character more than it has.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    leaf = manifest.leaf_digest(*map(F.col, fields))
+    changed = manifest.leaf_digest(*[F.col(name) + 1 if name == "n_chars" else F.col(name) for name in fields])
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.lit(False))
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tampered, changed).otherwise(leaf).alias("claimed"))
+    return manifest.build_manifest(leaves, "lang", "doc_id", "leaf", "claimed").drop("lang", "claimed")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors.find_nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
