@@ -6,6 +6,10 @@ batch is encoded once and the ids are then put together with numpy.
 
 from __future__ import annotations
 
+import sys
+from functools import cache
+from unicodedata import normalize
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +30,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+@cache
+def _divided_letters() -> str:
+    """Letters that turn into a letter and a mark when written small and normalised, so a tokenizer may part a word at them."""
+    letters = filter(str.isalpha, map(chr, range(sys.maxunicode + 1)))
+    return "".join(letter for letter in letters if len(normalize("NFC", letter.lower())) > 1)
+
+
 class WordEncoder:
     """Encodes texts word by word with the tokenizer in a file, whose vocabulary marks the ends of words."""
 
@@ -54,7 +65,7 @@ class WordEncoder:
 
     def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words in a row, and how many each word has."""
-        plain = pc.match_substring_regex(words, rf"^\pL+[{_TAIL}]*$")
+        plain = pc.match_substring_regex(words, rf"^[^\PL{_divided_letters()}]+[{_TAIL}]*$")
         letters = pc.if_else(plain, pc.utf8_rtrim(words, characters=_TAIL), "")
         rest = pc.if_else(plain, pc.replace_substring_regex(words, r"^\pL+", ""), words)
         letters = (pc.ascii_lower(letters) if self.any_case else letters).dictionary_encode()
