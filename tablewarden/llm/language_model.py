@@ -1,10 +1,13 @@
 """Score documents with an n-gram language model counted on the same corpus, with stupid backoff.
 
 Documents are dealt into blocks of some BLOCK_BYTES of text. Each block lists its different n-grams of
-no, one and two words with their counts in the block; the n-gram of no words counts all words. The
-listed n-grams are partitioned by their hash, summed up over all blocks, and the sums go back to the
-blocks that asked for them, where they are added up per document. So even the most frequent n-gram has
-one row per block, and every word and pair of the corpus is counted exactly.
+no, one and two words with their counts in the block; the n-gram of no words counts all words. The lists
+are sorted by hash and partitioned by ranges of it. A range's counts are summed up over all blocks, and
+the sums go back to the blocks in the order of their lists, where they are added up per document. So even
+the most frequent n-gram has one entry per block, and every word and pair of the corpus is counted exactly.
+
+The lists travel as packed bytes, one row per block and range. With very many blocks they get shorter, and
+their cost nears that of one row per block and n-gram.
 
 A pair seen LEAST times scores its count over the count of its first word; any other word scores
 BACKOFF times its share of all words.
@@ -13,13 +16,14 @@ BACKOFF times its share of all words.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -30,6 +34,9 @@ BLOCK_BYTES = 24_000_000
 BACKOFF = 0.4
 LEAST = 2
 
+#: Text whose n-grams are summed up in one task.
+RANGE_BYTES = 8_000_000
+
 #: Stands for the n-gram of no words.
 NO_WORDS = 0
 
@@ -43,6 +50,16 @@ def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(first + ends // BLOCK_BYTES), *batch.columns], ["block", *batch.schema.names])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Unsigned integers as compressed bytes: first the lowest byte of each, then the next ones."""
+    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
+
+
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word in lower case, hash of it with the word before, whether it has one, and where texts start."""
     found = split_words(texts)
@@ -51,60 +68,105 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     words = hashes[coded.indices.to_numpy()] if len(found.words) else np.empty(0, np.uint64)
     follows = np.ones(len(words), bool)
     follows[found.starts[:-1][found.counts > 0]] = False
-    pairs = mixed(mixed(np.roll(words, 1)) + words)
-    return words.view(np.int64), pairs.view(np.int64), follows, found.starts
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        blocks = batch.column("block").to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
-        for start, end in zip(edges, edges[1:]):
-            if end > start:
-                words, pairs, follows, _ = _grams(batch.column("text").slice(start, end - start))
-                counted = [np.unique(grams, return_counts=True) for grams in (words, pairs[follows])]
-                grams = np.concatenate([[NO_WORDS], *(g for g, _ in counted)]).astype(np.int64)
-                n = np.concatenate([[len(words)], *(n for _, n in counted)]).astype(np.int64)
-                columns = [pa.array(np.full(len(grams), blocks[start])), pa.array(grams), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "gram", "n"])
-
-
-def _score_block(rows: pa.Table, counts: pa.Table) -> pa.Table:
-    """Number of words and log score of each document of a block; an n-gram without a count occurs once."""
-    order = np.argsort(counts["gram"].to_numpy())
-    known, totals = counts["gram"].to_numpy()[order], counts["n"].to_numpy()[order].astype(float)
+    return words, mixed(mixed(np.roll(words, 1)) + words), follows, found.starts
+
+
+def _texts(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    return slices(rows.combine_chunks().to_batches())
+
+
+def _summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams in order, and the sum of ``n`` for each."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    return grams[starts], np.add.reduceat(n[order], starts)
+
+
+def _listed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of a block in order, with their counts."""
+    grams, counts = [np.array([NO_WORDS], np.uint64)], [np.array([0])]
+    for batch in _texts(rows):
+        words, pairs, follows, _ = _grams(batch.column("text"))
+        counts[0] += len(words)
+        for found in (words, pairs[follows]):
+            different, n = np.unique(found, return_counts=True)
+            grams.append(different)
+            counts.append(n)
+    return _summed(np.concatenate(grams), np.concatenate(counts))
+
+
+def _list_grams(ranges: int) -> Callable[[pa.Table], pa.Table]:
+    """Lists of a block's n-grams and their counts, one row for each range of hashes."""
+    limits = np.array([k * 2**64 // ranges for k in range(1, ranges)], np.uint64)
+
+    def listed(rows: pa.Table) -> pa.Table:
+        grams, counts = _listed(rows)
+        edges = [0, *np.searchsorted(grams, limits), len(grams)]
+        spans = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+        return pa.table(
+            {
+                "block": pa.array([rows["block"][0].as_py()] * len(spans), pa.int64()),
+                "range": pa.array([k for k, _ in spans], pa.int32()),
+                "size": pa.array([span.stop - span.start for _, span in spans], pa.int64()),
+                "grams": pa.array([_packed(np.diff(grams[span], prepend=np.uint64(0))) for _, span in spans], pa.binary()),
+                "counts": pa.array([_packed(counts[span]) for _, span in spans], pa.binary()),
+            }
+        )
+
+    return listed
+
+
+def _add_up(lists: pa.Table) -> pa.Table:
+    """Sums over all blocks for the n-grams of a range, in the order of each block's list."""
+    sizes = lists["size"].to_numpy()
+    grams = np.concatenate([np.cumsum(_unpacked(data, n), dtype=np.uint64) for data, n in zip(lists["grams"].to_pylist(), sizes)])
+    counts = np.concatenate([_unpacked(data, n) for data, n in zip(lists["counts"].to_pylist(), sizes)])
+    different, totals = _summed(grams, counts)
+    sums = [_packed(totals[np.searchsorted(different, part)]) for part in np.split(grams, np.cumsum(sizes)[:-1])]
+    return pa.table([lists["block"], lists["range"], lists["size"], pa.array(sums, pa.binary())], ["block", "range", "size", "sums"])
+
+
+def _score_block(rows: pa.Table, sums: pa.Table) -> pa.Table:
+    """Number of words and log score of each document of a block."""
+    known, _ = _listed(rows)
+    sums = sums.sort_by("range")
+    totals = np.concatenate([_unpacked(data, n) for data, n in zip(sums["sums"].to_pylist(), sums["size"].to_numpy())]).astype(float)
 
     def count(grams: np.ndarray) -> np.ndarray:
-        if not len(known):
-            return np.ones(len(grams))
-        at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-        return np.where(known[at] == grams, totals[at], 1.0)
+        return totals[np.searchsorted(known, grams)]
 
     parts = []
-    for batch in slices(rows.combine_chunks().to_batches()):
+    for batch in _texts(rows):
         words, pairs, follows, starts = _grams(batch.column("text"))
         different, which = np.unique(words, return_inverse=True)
         singles = count(different)[which]
-        together = np.where(follows, count(pairs), 0.0)
+        together = np.zeros(len(words))
+        together[follows] = count(pairs[follows])
         seen = together >= LEAST
-        scores = np.log(np.where(seen, together / np.roll(singles, 1), BACKOFF * singles / count(np.array([NO_WORDS]))))
+        scores = np.log(np.where(seen, together / np.roll(singles, 1), BACKOFF * singles / totals[0]))
         text = np.repeat(np.arange(len(batch)), np.diff(starts))
-        sums = np.bincount(text, scores, minlength=len(batch)).astype(float)
-        parts.append(pa.table([batch.column("document"), pa.array(np.diff(starts)), pa.array(sums)], ["document", "n_words", "log_score"]))
+        sums_of_scores = np.bincount(text, scores, minlength=len(batch)).astype(float)
+        parts.append(pa.table([batch.column("document"), pa.array(np.diff(starts)), pa.array(sums_of_scores)], ["document", "n_words", "log_score"]))
     return pa.concat_tables(parts)
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
+@contextmanager
+def _in_blocks(rows: DataFrame) -> Iterator[DataFrame]:
     """Write ``rows`` with their blocks, bucketed by block, so that texts aren't shuffled to meet their counts.
 
-    The files lie in the shared folder; the session's catalog lists them as a table of a new name.
+    The files lie in the shared folder. The session's catalog lists them only until the block ends; what was
+    planned in it can still read them.
     """
     spark = rows.sparkSession
     dealt = rows.mapInArrow(_deal, StructType([StructField("block", LongType()), *rows.schema.fields]))
     name = f"language_model_blocks_{uuid.uuid4().hex}"
     writer = dealt.write.option("path", new_run_folder(spark, "language-model")).option("compression", "zstd")
     writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name, format="parquet")
-    return spark.table(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def score_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -114,10 +176,11 @@ def score_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFram
     empty texts have no words, log_score 0 and a null perplexity. Equal rows are scored one by one.
     """
     rows = docs.select("text", F.struct(*(carry or ["*"])).alias("document"))
-    dealt = _in_blocks(rows)
-    grams = dealt.select("block", "text").mapInArrow(_count_grams, "block bigint, gram bigint, n bigint")
-    everywhere = F.sum("n").over(Window.partitionBy("gram"))
-    counts = grams.select("block", "gram", everywhere.alias("n")).where("n > 1")
-    result = StructType([rows.schema["document"], StructField("n_words", LongType()), StructField("log_score", DoubleType())])
-    scored = dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_score_block, result)
-    return scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))
+    ranges = max(1, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES)
+    with _in_blocks(rows) as dealt:
+        lists = "block bigint, range int, size bigint, grams binary, counts binary"
+        listed = dealt.select("block", "text").groupBy("block").applyInArrow(_list_grams(ranges), lists)
+        sums = listed.groupBy("range").applyInArrow(_add_up, "block bigint, range int, size bigint, sums binary")
+        result = StructType([rows.schema["document"], StructField("n_words", LongType()), StructField("log_score", DoubleType())])
+        scored = dealt.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(_score_block, result)
+        return scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))

@@ -6,10 +6,12 @@ import math
 import os
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -279,6 +281,27 @@ def test_shards_are_even_and_gapless(spark, docs):
     assert len(sizes) == 8 and sizes.max() - sizes.min() < 400
 
 
+def test_words_of_letters_that_normalising_divides():
+    """Every such letter alone, inside a word and before a full stop, beside ordinary letters and marks."""
+    letters = [c for c in map(chr, range(0x20000)) if c.isalpha() and len(unicodedata.normalize("NFC", c.lower())) > 1]
+    assert len(letters) >= 60
+    texts = [text for c in [*letters, "é", "e\u0301", "ß"] for text in (c, f"ab{c}ab {c}.", f"{c}stanbul a{c}, {c}{c}")]
+    encoder = word_encoder()
+    ids, starts = encoder.encode(pa.array(texts), end=1)
+    for text, start, end in zip(texts, starts, starts[1:]):
+        assert ids[start:end].tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_language_model_in_many_blocks(spark, monkeypatch):
+    """Scores don't depend on how the texts are divided."""
+    docs = spark.createDataFrame([(i, prose(i % 50, 40 + i)) for i in range(200)], "key long, text string").repartition(3)
+    whole = {row.document.key: row.log_score for row in language_model.score_documents(docs, carry=["key"]).collect()}
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 5_000)
+    parted = {row.document.key: row.log_score for row in language_model.score_documents(docs.repartition(20), carry=["key"]).collect()}
+    assert len(parted) == 200 and parted == pytest.approx(whole)
+    assert not [table.name for table in spark.catalog.listTables() if table.name.startswith("language_model")]
+
+
 def test_language_model_matches_plain_counts(docs):
     texts = [[w.lower() for w in words(text)] for _, text in TEXTS]
     singles, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(t, t[1:]))
