@@ -63,6 +63,7 @@ JOBS: dict[str, Job] = {
     "landing_line_errors": landing.landing_line_errors,
     "conform_quarantine": landing.conform_quarantine,
     "publish_csv": publish.publish_csv,
+    "publish_clean_data": publish.publish_clean_data,
     "stream_status_by_hour": streams.stream_status_by_hour,
     "stream_apply_decisions": streams.stream_apply_decisions,
     "stream_replies_to_actions": streams.stream_replies_to_actions,
@@ -74,4 +75,9 @@ JOBS: dict[str, Job] = {
     "comment_drift": review.comment_drift,
     "review_turnaround": review.review_turnaround,
     "table_governance_overview": catalog.table_governance_overview,
+    "comment_audit": review.comment_audit,
+    "restore_comments": review.restore_comments,
+    "review_thresholds": review.review_thresholds,
+    "column_comment_requests": governance.column_comment_requests,
+    "column_value_samples": governance.column_value_samples,
 }

@@ -67,6 +67,32 @@ def live_table_inventory(spark: SparkSession, catalog: str | None = None, schema
     return spark.createDataFrame(rows, schema_)
 
 
+def live_listing(spark: SparkSession, schema: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Tables and columns of a schema in the session's own catalog, as catalog_tables and catalog_columns list them.
+
+    These are catalog calls, one for the schema and one per table, made by the driver.
+    """
+    schema = schema or f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}"
+    tables, columns = [], []
+    for t in spark.catalog.listTables(schema):
+        full_name = ".".join(filter(None, [t.catalog, *(t.namespace or []), t.name]))
+        database = t.namespace[-1] if t.namespace else None
+        tables.append((full_name, t.catalog, database, t.name, t.tableType, t.isTemporary, t.description))
+        for place, c in enumerate(spark.catalog.listColumns(full_name), start=1):
+            columns.append((full_name, c.name, place, c.dataType, c.nullable, c.description))
+    return (
+        spark.createDataFrame(
+            tables,
+            "full_name string, catalog_name string, schema_name string, table_name string, table_type string, "
+            "is_temporary boolean, comment string",
+        ),
+        spark.createDataFrame(
+            columns,
+            "full_name string, column_name string, ordinal int, data_type string, is_nullable boolean, comment string",
+        ),
+    )
+
+
 def comment_state(comment: Column) -> Column:
     """MISSING, EMPTY, VAGUE or CANDIDATE (left to a judge for the other criteria)."""
     trimmed = strip_ws(comment)

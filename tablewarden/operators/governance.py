@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 from tablewarden.functions.prompts import comment_prompt, name_based_id, score_prompt
 from tablewarden.functions.text import plain_number
 from tablewarden.functions.time import utc_floor
+from tablewarden.operators.samples import column_statistics, statistics_text
 from tablewarden.schemas import ACTIONS, GENERATED
 
 COMPLETED = "COMPLETED"
+
+# Raw replies of the model, one row per delivered message.
+REPLIES = (
+    "request_id string, parent_request_id string, run_id string, table_name string, purpose string, "
+    "state string, attachments array<string>, received_at timestamp"
+)
 NO_ATTACHMENT_ERROR = "Unexpected length of attachements = 0"
 
 
@@ -162,11 +169,14 @@ def score_requests(replies: DataFrame, with_prompt: bool = True) -> DataFrame:
     return out
 
 
-def table_context(catalog_tables: DataFrame, catalog_columns: DataFrame) -> DataFrame:
+def table_context(
+    catalog_tables: DataFrame, catalog_columns: DataFrame, column_samples: DataFrame | None = None
+) -> DataFrame:
     """Per governed table: its current comment and its columns as text (name type: comment).
 
-    The column list of a table is bounded by the table's width, so gathering it
-    per table is safe; it is sorted by ordinal.
+    With ``column_samples`` each column also says what its sampled values look
+    like. The column list of a table is bounded by the table's width, so
+    gathering it per table is safe; it is sorted by ordinal.
     """
     described = F.concat(
         F.col("column_name"),
@@ -174,6 +184,9 @@ def table_context(catalog_tables: DataFrame, catalog_columns: DataFrame) -> Data
         F.col("data_type"),
         F.when(F.col("comment").isNotNull(), F.concat(F.lit(": "), F.col("comment"))).otherwise(F.lit("")),
     )
+    if column_samples is not None:
+        catalog_columns = column_statistics(catalog_columns, column_samples)
+        described = F.concat(described, F.lit(" ("), statistics_text(), F.lit(")"))
     # One text per position; if a position is listed twice the smallest text
     # wins, so reruns describe the table the same way.
     per_position = catalog_columns.groupBy("full_name", "ordinal").agg(F.min(described).alias("text"))
@@ -188,9 +201,11 @@ def table_context(catalog_tables: DataFrame, catalog_columns: DataFrame) -> Data
     )
 
 
-def comment_generation_requests(catalog_tables: DataFrame, catalog_columns: DataFrame, run_id: str) -> DataFrame:
+def comment_generation_requests(
+    catalog_tables: DataFrame, catalog_columns: DataFrame, run_id: str, column_samples: DataFrame | None = None
+) -> DataFrame:
     """One request per governed table with the instruction and the table context the model reads."""
-    context = table_context(catalog_tables, catalog_columns)
+    context = table_context(catalog_tables, catalog_columns, column_samples)
     return context.select(
         name_based_id("comment-request", F.lit(run_id), F.col("full_name")).alias("request_id"),
         F.lit(run_id).alias("run_id"),
@@ -210,10 +225,6 @@ def send_requests(requests: DataFrame, ask, batch_rows: int = 64) -> DataFrame:
     """
     import pandas as pd
 
-    reply_schema = (
-        "request_id string, parent_request_id string, run_id string, table_name string, purpose string, "
-        "state string, attachments array<string>, received_at timestamp"
-    )
     purpose = "score" if "parent_request_id" in requests.columns else "comment"
 
     def call(batches):
@@ -237,7 +248,7 @@ def send_requests(requests: DataFrame, ask, batch_rows: int = 64) -> DataFrame:
                 )
 
     cols = [c for c in ["request_id", "parent_request_id", "run_id", "table_name", "prompt"] if c in requests.columns]
-    return requests.select(*cols).mapInPandas(call, reply_schema)
+    return requests.select(*cols).mapInPandas(call, REPLIES)
 
 
 def failed_requests(replies: DataFrame) -> DataFrame:

@@ -23,9 +23,10 @@ from tablewarden.functions.grading import (
     is_proposal,
     score_grade,
     success_grade,
+    usable_score,
 )
 from tablewarden.functions.time import UNIT_MICROS, utc_floor
-from tablewarden.operators.ordering import with_next, with_position
+from tablewarden.operators.ordering import with_last, with_next, with_position, with_running_sums
 from tablewarden.operators.report import ACTION_COLUMNS
 from tablewarden.schemas import ACCEPTED, ARCHIVED, DECLINED, GENERATED
 
@@ -337,3 +338,91 @@ def review_turnaround(actions: DataFrame, decisions: DataFrame, accuracy: int =
         )
         .select("day", "records", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
     )
+
+
+def comment_audit(changes: DataFrame, actions: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each comment change with the proposal behind it, and the proposals no change came from.
+
+    A change is GOVERNED by the latest planned proposal for its table (ignoring
+    case) with exactly its new comment, accepted at or before it; otherwise it came
+    from OUTSIDE. Proposals that explain no change are NOT_RECORDED. Proposals and
+    changes go into one table, in which each change looks back at the last
+    proposal; a table with very many changes is spread over tasks.
+    """
+
+    def same_comment(table: str, comment: str) -> Column:
+        name = F.lower(F.col(table))
+        return F.md5(F.concat(F.length(name).cast("string"), F.lit(":"), name, F.col(comment)))
+
+    columns = ["full_name", "change_id", "changed_at", "changed_by"]
+    proposals = plan_comments(actions, decisions).where(F.col("verdict") == F.lit("planned"))
+    proposed = proposals.select(
+        same_comment("table_name", "comment_text").alias("comment_key"),
+        F.col("effective_at").alias("at"),
+        F.col("record_id").alias("proposal"),
+    )
+    changed = changes.select(
+        same_comment("full_name", "new_comment").alias("comment_key"),
+        F.col("changed_at").alias("at"),
+        F.struct(*columns).alias("change"),
+    )
+    order = [F.col("at").asc(), F.col("proposal").asc_nulls_last()]
+    timeline = proposed.unionByName(changed, allowMissingColumns=True)
+    explained = with_last(timeline, "comment_key", order, "proposal", "record_id").where(F.col("change").isNotNull())
+    audited = explained.select(
+        "change.*", "record_id", F.when(F.col("record_id").isNull(), F.lit("OUTSIDE")).otherwise(F.lit("GOVERNED")).alias("finding")
+    )
+    used = audited.where(F.col("record_id").isNotNull()).select("record_id").distinct()
+    unused = proposals.join(used, "record_id", "left_anti").select(
+        F.col("table_name").alias("full_name"), "record_id", F.lit("NOT_RECORDED").alias("finding")
+    )
+    return audited.unionByName(unused, allowMissingColumns=True)
+
+
+def restored_comments(catalog_tables: DataFrame, changes: DataFrame, at: Column) -> DataFrame:
+    """Tables whose comment differs from what it was at a time: (full_name, current_comment, restored_comment, later_changes).
+
+    The comment then was that of the last change up to ``at``; before a table's
+    first change, what that change replaced; without changes, the current one.
+    Late entries of the change log count by their own time. A null
+    ``restored_comment`` means that the table had none.
+    """
+    earlier = F.col("changed_at") <= at
+    log = changes.groupBy(F.lower("full_name").alias("_name_key")).agg(
+        F.max(F.when(earlier, F.struct("changed_at", "change_id", "new_comment"))).alias("_last"),
+        F.min(F.struct("changed_at", "change_id", "old_comment")).alias("_first"),
+        F.count_if(~earlier).alias("later_changes"),
+    )
+    tables = _governed_catalog(catalog_tables).withColumnRenamed("old_comment", "current_comment")
+    restored = F.when(F.col("_last").isNotNull(), F.col("_last.new_comment")).otherwise(F.col("_first.old_comment"))
+    return (
+        tables.join(log, "_name_key")
+        .select("full_name", "current_comment", restored.alias("restored_comment"), "later_changes")
+        .where(~F.col("current_comment").eqNullSafe(F.col("restored_comment")))
+    )
+
+
+def review_thresholds(actions: DataFrame, decisions: DataFrame) -> DataFrame:
+    """How reviewers decided above each possible score threshold, and the waiting work it would settle.
+
+    One row per score of a decided proposal. The log is first reduced to one row
+    per different score; their counts are then summed from the highest score down.
+    """
+    status = F.col("status")
+    scored = decided_actions(actions, decisions).where(is_proposal(F.col("sql")))
+    scored = scored.withColumn("threshold", usable_score(F.col("evaluation"))).where(F.col("threshold").isNotNull())
+    counts = {"accepted": ACCEPTED, "declined": DECLINED, "waiting": GENERATED}
+    # Adding zero turns a negative zero into zero.
+    per_score = scored.groupBy((F.col("threshold") + F.lit(0).cast("float")).alias("threshold")).agg(
+        *[F.count_if(status == F.lit(value)).alias(name) for name, value in counts.items()]
+    )
+    decided = (F.col("accepted") + F.col("declined") > 0).alias("decided")
+    sums = with_running_sums(per_score.select("*", decided), [F.col("threshold").desc()], list(counts))
+    accepted = F.col("accepted").cast("double")
+    total = sums.select(F.max("accepted")).scalar()
+    return sums.where("decided").select(
+        "threshold",
+        *counts,
+        (accepted / (F.col("accepted") + F.col("declined"))).alias("precision"),
+        F.try_divide(accepted, total).alias("recall"),
+    )

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewarden.operators import catalog, governance, rounds
+from tablewarden.operators import catalog, governance, rounds, samples
 from tablewarden.sources.tables import open_tables
 
 
@@ -70,3 +72,21 @@ def regovern_until_sufficient(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model requests whose reply could not be read, per day, purpose and state."""
     return governance.failed_requests(open_tables(spark, data_dir).model_replies)
+
+
+def column_comment_requests(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """One model request per column that lacks a comment, with what its sampled values look like."""
+    t = open_tables(spark, data_dir)
+    return samples.column_comment_requests(t.catalog_columns, t.catalog_tables, t.column_samples, run_id or str(uuid.uuid4()))
+
+
+def column_value_samples(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 0) -> DataFrame:
+    """A repeatable sample of the different values of every column of the shop tables."""
+    t = open_tables(spark, data_dir)
+    return reduce(
+        DataFrame.unionByName,
+        [
+            samples.value_samples(getattr(t, name), k, seed).select(F.lit(name).alias("table_name"), "*")
+            for name in ("raw_customers", "raw_orders", "raw_payments")
+        ],
+    )

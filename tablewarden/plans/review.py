@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import logging
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewarden.operators import acceptance, review
 from tablewarden.session import new_run_folder
@@ -12,6 +15,8 @@ from tablewarden.sources.tables import open_tables
 
 log = logging.getLogger(__name__)
 
+RESTORE_TO = datetime(2026, 7, 1, tzinfo=timezone.utc)
+
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records waiting for review, numbered newest first."""
@@ -105,3 +110,24 @@ def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long decided records waited for their winning decision, per day."""
     t = open_tables(spark, data_dir)
     return review.review_turnaround(t.govern_actions, t.review_decisions)
+
+
+def comment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment changes made outside governance, and accepted comments that the catalog never got."""
+    t = open_tables(spark, data_dir)
+    return review.comment_audit(t.comment_changes, t.govern_actions, t.review_decisions)
+
+
+def restore_comments(spark: SparkSession, data_dir: str, at: datetime = RESTORE_TO) -> DataFrame:
+    """The comment each table had at a time, where it has another one now.
+
+    ``tablewarden.sinks.action_log.restore_comments`` also sets them in the catalog.
+    """
+    t = open_tables(spark, data_dir)
+    return review.restored_comments(t.catalog_tables, t.comment_changes, F.lit(at))
+
+
+def review_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every score, how reviewers decided from it upwards and how much waiting work lies there."""
+    t = open_tables(spark, data_dir)
+    return review.review_thresholds(t.govern_actions, t.review_decisions)

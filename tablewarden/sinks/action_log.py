@@ -14,11 +14,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.operators.governance import conform_actions
-from tablewarden.operators.review import comment_changes, decided_actions, plan_comments
+from tablewarden.operators.ordering import materialize
+from tablewarden.operators.review import comment_changes, decided_actions, plan_comments, restored_comments
 from tablewarden.schemas import ACTIONS
 
 #: Comment statements that run against the catalog at the same time.
@@ -26,8 +27,16 @@ STATEMENTS_AT_ONCE = 8
 
 
 def append_actions(records: DataFrame, log_path: str) -> None:
-    """Append action records (action-log schema enforced, earlier runs kept)."""
-    conform_actions(records).write.mode("append").parquet(log_path)
+    """Append the action records that the log doesn't have yet, by record_id (schema enforced, earlier runs kept).
+
+    So an append that is repeated, because its run failed afterwards or was
+    started again, adds nothing twice.
+    """
+    spark = records.sparkSession
+    spark.createDataFrame([], ACTIONS).write.mode("append").parquet(log_path)  # so that there is a log to read
+    known = read_action_log(spark, log_path).select("record_id")
+    fresh = conform_actions(records).join(known, "record_id", "left_anti")
+    conform_actions(fresh).write.mode("append").parquet(log_path)
 
 
 def read_action_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -39,15 +48,14 @@ def _quote_name(full_name: str) -> str:
 
 
 def _string_literal(text: str) -> str:
-    if "\\" in text:
-        raise ValueError("comment text with a backslash is not applied")
-    return "'" + text.replace("'", "\\'") + "'"
+    """The text as an SQL literal; the dollar sign is escaped too, as Spark replaces variables before it parses."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def apply_comments_to_catalog(changes: DataFrame, session_name: Callable[[str], str] = str) -> DataFrame:
     """Set each changed table's comment; returns (full_name, error), with a null error where it was set.
 
-    ``changes`` has one row per catalog table (full_name, new_comment). ``session_name`` gives the name
+    ``changes`` has one row per catalog table (full_name, new_comment); a null comment is removed. ``session_name`` gives the name
     under which the session's catalog knows a table. A table that can't be found or changed is reported
     and doesn't stop the others.
     """
@@ -56,7 +64,10 @@ def apply_comments_to_catalog(changes: DataFrame, session_name: Callable[[str],
     def set_comment(row: Row) -> tuple[str, str | None]:
         name = _quote_name(session_name(row.full_name))
         try:
-            spark.sql(f"COMMENT ON TABLE {name} IS {_string_literal(row.new_comment)}")
+            if row.new_comment is None:  # IS NULL would leave an empty comment
+                spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('comment')")
+            else:
+                spark.sql(f"COMMENT ON TABLE {name} IS {_string_literal(row.new_comment)}")
         except (PySparkException, Py4JJavaError) as error:
             return row.full_name, str(error)
         return row.full_name, None
@@ -66,6 +77,15 @@ def apply_comments_to_catalog(changes: DataFrame, session_name: Callable[[str],
     return spark.createDataFrame(outcomes, "full_name string, error string")
 
 
+def restore_comments(
+    catalog_tables: DataFrame, changes: DataFrame, at: Column, session_name: Callable[[str], str] = str
+) -> DataFrame:
+    """Put every table's comment back to what it was at a time; returns the restored tables with an ``error`` where it failed."""
+    restored = materialize(restored_comments(catalog_tables, changes, at))
+    outcomes = apply_comments_to_catalog(restored.select("full_name", F.col("restored_comment").alias("new_comment")), session_name)
+    return restored.join(outcomes, "full_name")
+
+
 def apply_review(
     actions: DataFrame,
     decisions: DataFrame,

@@ -65,12 +65,27 @@ def publish_csv(df: DataFrame, folder: str, stem: str, single_file: bool = True)
     (each with its header), and the list of paths is returned; use it for
     tables too large for one writer. Earlier files in the folder are untouched.
     """
-    spark = df.sparkSession
+    return publish_together({folder: df}, stem, single_file)[folder]
+
+
+def publish_together(tables: dict[str, DataFrame], stem: str, single_file: bool = True) -> dict[str, str | list[str]]:
+    """Publish one table to each folder; none shows before all are written. Returns the paths by folder.
+
+    All tables share the id in their file names. Moving the complete files into
+    place takes one rename each.
+    """
     unique = uuid.uuid4().hex
-    folder = folder.rstrip("/")
-    staging = f"{folder}/{stem}_{unique}"
+    staged = {folder: _write_aside(df, f"{folder.rstrip('/')}/{stem}_{unique}", single_file) for folder, df in tables.items()}
+    return {folder: _move_into_place(tables[folder].sparkSession, staging, single_file) for folder, staging in staged.items()}
+
+
+def _write_aside(df: DataFrame, staging: str, single_file: bool) -> str:
     out = df.repartition(1) if single_file else df
     out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(staging)
+    return staging
+
+
+def _move_into_place(spark: SparkSession, staging: str, single_file: bool) -> str | list[str]:
     fs, staging_path = _fs(spark, staging)
     parts = sorted(
         (s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().endswith(".csv")),

@@ -48,6 +48,7 @@ def test_apply_review_comments_then_writes_state(spark, scratch_dir):
     ]
     assert read_action_log(spark, os.path.join(scratch_dir, "state")).count() == 4
     log = os.path.join(scratch_dir, "log")
+    append_actions(actions.limit(3), log)
+    append_actions(actions, log)  # adds the record that the log doesn't have yet
     append_actions(actions, log)
-    append_actions(actions, log)
-    assert read_action_log(spark, log).count() == 8
+    assert sorted(r.record_id for r in read_action_log(spark, log).collect()) == ["r1", "r2", "r3", "r4"]
