@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -49,38 +51,90 @@ _BLOCKS = frozenset(
     "address article aside blockquote body br center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
     "h5 h6 head header hr html legend li main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_NEVER_APART = frozenset("html body h1 h2 h3 h4 h5 h6 a b i em strong span".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Words in class, id or role that mark a part as apart from the article.
-_MARKED = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|menu|nav\w*|sidebar|breadcrumbs?|"""
-    r"""cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|replies|share|social|related|footer|header|masthead|pagination|search)(?![a-z])""",
-    re.IGNORECASE,
+#: Names in class, id or role that mark a part as apart from the article, also beside words for its place or shape.
+_MARKS = (
+    r"ads?|advert\w*|sponsor(?:s|ed)?|banner|promo\w*|menu|nav|navbar|navigation|sidebar|breadcrumbs?|cookies?|consent|notice|popup|modal|"
+    r"newsletter|subscribe|comments?|replies|share|social|related|footer|header|masthead|pagination|search|complementary|contentinfo"
 )
+_PLACES = "site|page|main|global|top|bottom|left|right|primary|secondary|box|bar|block|section|area|list|links|form|widget|wrapper|container|inner|outer"
+_MARKED = re.compile(rf"(?:(?:{_PLACES})[-_])*(?:{_MARKS})(?:[-_](?:{_PLACES}|{_MARKS}))*", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"']+))""", re.IGNORECASE)
+
+#: A tag, quote or comment without an end runs to the end of the page.
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+"""
 _PARTS = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({_SILENT})\b(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|([^<]+|<)""",
+    rf"""<!--.*?(?:-->|\Z)|<({_SILENT})\b{_ATTRIBUTES}(?:>|\Z).*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"""
+    rf"""|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)|([^<]+|<)""",
     re.IGNORECASE | re.DOTALL,
 )
 
 _OUT, _OPEN, _IN = 0, 1, 2
 
 
-def page_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
-    """Blocks of a page in order: text, share of it in links, inside the main part, inside a part set apart."""
-    blocks, texts, linked = [], [], 0
-    apart, depth, link, main = None, 0, 0, 0
+@dataclass
+class _Part:
+    """A part of the page that may be apart from the article, within ``around``."""
+
+    around: _Part | None
+    named: bool  # by its class, id or role, or a form: such a part may also wrap the whole page
+    has_main: bool = False
+    running: int = 0  # characters of running text
+    apart: bool = False
+
+
+@dataclass
+class Block:
+    text: str
+    links: float  # share of the text in links
+    in_main: bool
+    paragraph: bool
+    part: _Part | None
+    apart: bool = False
+
+
+def _is_marked(attributes: str, in_main: bool) -> bool:
+    """Whether one of an element's names says that it is apart; in the article an id is only a place to link to."""
+    return any(
+        _MARKED.fullmatch(word)
+        for kind, *values in _NAMES.findall(attributes)
+        if not (in_main and kind.lower() == "id")
+        for word in "".join(values).split()
+    )
+
+
+def page_blocks(page: str) -> list[Block]:
+    """Blocks of a page in order.
+
+    A paragraph ends where the next block starts, a list item where the next item does, and other elements
+    at the latest with the one around them.
+    """
+    blocks, parts, texts, linked = [], [], [], 0
+    stack: list[tuple[str, _Part | None]] = []
+    count: Counter[str] = Counter()
+    link = False
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(texts).split())
         if text:
-            blocks.append((text, min(1.0, linked / len(text)), main > 0, apart is not None))
+            part = stack[-1][1] if stack else None
+            in_main = count["article"] + count["main"] > 0
+            blocks.append(Block(text, min(1.0, linked / len(text)), in_main, count["p"] > 0, part))
         texts.clear()
         linked = 0
 
-    for part in _PARTS.finditer(page):
-        closing, name, attributes, text = part.group(2, 3, 4, 5)
+    def close(name: str) -> None:
+        while count[name]:
+            top, _ = stack.pop()
+            count[top] -= 1
+            if top == name:
+                break
+
+    for found in _PARTS.finditer(page):
+        closing, name, attributes, text = found.group(2, 3, 4, 5)
         if text is not None:
             text = html.unescape(text)
             texts.append(text)
@@ -92,58 +146,88 @@ def page_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
         if name in _BLOCKS:
             end_block()
         if name == "a":
-            link = 0 if closing else 1
-        elif name in _MAIN:
-            # The article ends whatever was left open before it.
-            if not closing and apart not in _MAIN and not _MARKED.search(attributes):
-                apart = None
-            main = max(0, main + (-1 if closing else 1))
+            link = not closing
+        if closing:
+            close(name)
+            continue
         if name in _VOID or attributes.endswith("/"):
             continue
-        if apart is None:
-            starts = name in _APART and not (name == "header" and main) or name not in ("html", "body") and _MARKED.search(attributes)
-            if not closing and starts:
-                apart, depth = name, 1
-        elif name == apart:
-            depth += -1 if closing else 1
-            apart = apart if depth else None
+        if name in _BLOCKS:
+            close("p")
+        if name == "li" and next((top for top, _ in reversed(stack) if top in ("li", "ul", "ol")), "") == "li":
+            close("li")
+        part = stack[-1][1] if stack else None
+        in_main = count["article"] + count["main"] > 0
+        named = name == "form" or name not in _NEVER_APART and _is_marked(attributes, in_main)
+        if named or name in _APART and not (name == "header" and in_main):
+            part = _Part(part, named)
+            parts.append(part)
+        if name in _MAIN and not in_main:
+            around = part
+            while around and not around.has_main:
+                around.has_main, around = True, around.around
+        stack.append((name, part))
+        count[name] += 1
     end_block()
+    _set_apart(blocks, parts)
     return blocks
 
 
+def _set_apart(blocks: list[Block], parts: list[_Part]) -> None:
+    """Decide which parts are apart: never one that holds the article and most of the page's running text."""
+    total = 0
+    for block in blocks:
+        if len(block.text) >= SHORT and block.links <= MOST_LINKS:
+            total += len(block.text)
+            if block.part:
+                block.part.running += len(block.text)
+    for part in reversed(parts):  # inner parts come after those around them
+        if part.around:
+            part.around.running += part.running
+    anywhere = any(block.in_main for block in blocks)
+    for part in parts:
+        wraps = 2 * part.running > total and (part.has_main or part.named and not anywhere)
+        part.apart = not wraps or bool(part.around and part.around.apart)
+    for block in blocks:
+        block.apart = bool(block.part and block.part.apart)
+
+
 def main_text(page: str) -> str:
-    """The article of a page as one line of text; empty if it has none."""
+    """The article of a page as one line of text; empty if it has none.
+
+    Pages may be broken and of any length: the time needed grows in proportion to it.
+    """
     blocks = page_blocks(page)
     labels = []
-    for text, links, in_main, is_apart in blocks:
-        words = text.lower().split()
+    for block in blocks:
+        words = block.text.lower().split()
         stops = sum(word in STOP_WORDS for word in words) / len(words)
-        if is_apart or links > MOST_LINKS:
+        if block.apart or block.links > MOST_LINKS and not (block.in_main and block.paragraph):
             labels.append(_OUT)
-        elif len(text) >= SHORT and (stops >= STOP_SHARE or in_main):
+        elif len(block.text) >= SHORT and (stops >= STOP_SHARE or block.in_main):
             labels.append(_IN)
         else:
             labels.append(_OPEN)
-    has_main = any(label != _OUT and in_main for label, (_, _, in_main, _) in zip(labels, blocks))
-    sizes = [len(text) if len(text) >= SHORT else 0 for text, *_ in blocks]
+    has_main = any(label != _OUT and block.in_main for label, block in zip(labels, blocks))
+    sizes = [len(block.text) if len(block.text) >= SHORT else 0 for block in blocks]
     if not has_main and sum(n for n, label in zip(sizes, labels) if label == _OPEN) > sum(n for n, label in zip(sizes, labels) if label == _IN):
         # Most of the running text is in a language whose stop words aren't known, so they can't refuse it.
         labels = [_IN if label == _OPEN and n else label for n, label in zip(sizes, labels)]
     if _IN not in labels:
         # Only short blocks: the article is what is neither set apart nor links, in the main part if that has any text.
-        labels = [_IN if label == _OPEN and in_main == has_main else label for label, (_, _, in_main, _) in zip(labels, blocks)]
+        labels = [_IN if label == _OPEN and block.in_main == has_main else label for label, block in zip(labels, blocks)]
 
     kept = []
     before = _nearest(blocks, labels, range(len(blocks)))
     after = _nearest(blocks, labels, range(len(blocks) - 1, -1, -1))[::-1]
-    for (text, _, in_main, _), label, one, other in zip(blocks, labels, before, after):
+    for block, label, one, other in zip(blocks, labels, before, after):
         if label == _OPEN:
             # Equally near neighbours that differ: in the main part the block belongs to it.
-            label = min([one, other], key=lambda found: (found[0], found[1] != (_IN if in_main else _OUT)))[1]
+            label = min([one, other], key=lambda found: (found[0], found[1] != (_IN if block.in_main else _OUT)))[1]
             if label == _OPEN:
-                label = _IN if in_main else _OUT
+                label = _IN if block.in_main else _OUT
         if label == _IN:
-            kept.append(text)
+            kept.append(block.text)
     return " ".join(kept)
 
 
@@ -151,10 +235,9 @@ def _nearest(blocks: list, labels: list[int], order: range) -> list[tuple[float,
     """For each block in ``order``, distance and label of the last decided one around it; parts set apart don't count."""
     out, last = [], {}
     for i in order:
-        _, _, in_main, is_apart = blocks[i]
-        if labels[i] != _OPEN and not is_apart:
-            last[in_main] = i
-        at = last.get(in_main)
+        if labels[i] != _OPEN and not blocks[i].apart:
+            last[blocks[i].in_main] = i
+        at = last.get(blocks[i].in_main)
         out.append((abs(i - at), labels[at]) if at is not None else (float("inf"), _OPEN))
     return out
 

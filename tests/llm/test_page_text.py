@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from tablewarden.llm.page_text import main_text, main_text_column
@@ -35,6 +37,27 @@ def test_pages_without_article_markup():
     assert main_text(f"{menu}<div>Outside</div><main><p>Short.</p><a href=c>Link</a></main>{end}") == "Short."
 
 
+def test_the_article_is_never_taken_for_something_else():
+    """Names that only contain a marked word, wrappers around the whole page, and ends that are left out."""
+    text = f"{LINE} {LINE}"
+    article = f"<p>{LINE}</p><p>{LINE}</p>"
+    assert main_text(f'<article class="post comments-open">{article}</article>') == text
+    assert main_text(f'<div class="site no-sidebar"><nav><a href=a>Home</a></nav>{article}</div>') == text
+    assert main_text(f'<form id="aspnet"><div class="menu">Start</div>{article}<div class="site-footer">End</div></form>') == text
+    assert main_text(f'<p class="ad">Buy it now.<p>{LINE}</p><ul><li class="ad">Buy<li>{LINE}</ul>') == text
+    inside = f'<h2 id="search">Search</h2><section id="social-policy"><p>{LINE}</p></section><p><a href=b>{LINE}</a></p><section id="share"><p>{LINE}</p></section>'
+    assert main_text(f"<article><p>{LINE}</p>{inside}</article>") == f"{LINE} Search {text} {LINE}"
+    assert main_text(f'<nav><a href=a>Home</a><article>{article}</article><div class="comment-list"><p>{LINE}</p></div>') == text
+    assert main_text(f'<article>{article}<article class="comment"><p>{LINE}</p></article></article>') == text
+
+
+def test_broken_pages_take_no_longer():
+    for piece in ("<a ", "<p class='", '<div id="', "<!", "<script ", "<b>", "<li>", "</i>", "<ul><li>", "&", "<form>", "<"):
+        start = time.process_time()
+        main_text(f"<p>{LINE}</p>" + piece * (1_000_000 // len(piece)))
+        assert time.process_time() - start < 30, piece
+
+
 def test_odd_pages():
     assert [main_text(p) for p in ("", " ", "<", "<p", "<!-- open", "<script>x", "<p></p>", "</div></nav>")][:1] == [""]
     assert main_text("<script>x") == main_text("<!-- open") == main_text("<p></p>") == ""
