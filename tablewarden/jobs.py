@@ -75,6 +75,11 @@ JOBS: dict[str, Job] = {
     "comment_drift": review.comment_drift,
     "review_turnaround": review.review_turnaround,
     "table_governance_overview": catalog.table_governance_overview,
+    "tables_by_period": dashboard.tables_by_period,
+    "retire_outdated_records": review.retire_outdated_records,
+    "review_backlog_by_day": review.review_backlog_by_day,
+    "model_consistency": review.model_consistency,
+    "stream_tables_by_day": streams.stream_tables_by_day,
     "comment_audit": review.comment_audit,
     "restore_comments": review.restore_comments,
     "review_thresholds": review.review_thresholds,

@@ -120,3 +120,33 @@ def store_apart(conformed: DataFrame, folder: str) -> DataFrame:
     rows = conformed.withColumn("quarantined", F.size("bad_fields") > 0)
     rows.write.mode("errorifexists").partitionBy("quarantined").parquet(folder)
     return conformed.sparkSession.read.schema(rows.schema).parquet(folder).select(conformed.columns)
+
+
+def repeated_deliveries(lines: DataFrame) -> DataFrame:
+    """Landing files with the same rows as another file of their folder: ingesting both would double them.
+
+    Two files are the same delivery when their first lines are equal and their
+    other lines, blank ones aside, are equal and as frequent, in any order. Their
+    fingerprint is the number of these lines and two sums of 60-bit hashes, which
+    tasks add up in parts. Every file but the one with the least path is returned.
+    """
+    later = (F.col("line_no") > 1) & ~is_blank(F.col("line"))
+    digest = F.md5(F.col("line"))
+
+    def hash_sum(start: int) -> Column:
+        number = F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(20,0)")
+        return F.sum(F.when(later, number))
+
+    files = lines.where(F.col("file_path").rlike(GLOB_MATCH)).groupBy("file_path").agg(
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"),
+        F.count_if(later).alias("data_lines"),
+        hash_sum(1).alias("one"),
+        hash_sum(16).alias("other"),
+    )
+    folder = F.regexp_extract("file_path", r"^(.*)/", 1)
+    same = ["folder", "header_key", "data_lines", "one", "other"]
+    files = files.where("data_lines > 0").select("*", folder.alias("folder"), F.md5("header").alias("header_key"))
+    first = files.groupBy(*same).agg(F.min("file_path").alias("first_path"), F.count(F.lit(1)).alias("files")).where("files > 1")
+    return files.join(first, same).where(F.col("file_path") != F.col("first_path")).select(
+        "file_path", "first_path", F.regexp_extract("file_path", r"^landing/([^/]+)/", 1).alias("entity"), "data_lines"
+    )

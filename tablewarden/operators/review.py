@@ -13,7 +13,7 @@ with very many rows does not land whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions.decisions import decision_value
@@ -28,7 +28,7 @@ from tablewarden.functions.grading import (
 from tablewarden.functions.time import UNIT_MICROS, utc_floor
 from tablewarden.operators.ordering import with_last, with_next, with_position, with_running_sums
 from tablewarden.operators.report import ACTION_COLUMNS
-from tablewarden.schemas import ACCEPTED, ARCHIVED, DECLINED, GENERATED
+from tablewarden.schemas import ACCEPTED, ARCHIVED, DECLINED, GENERATED, OUTDATED
 
 
 def waiting(actions: DataFrame) -> DataFrame:
@@ -426,3 +426,73 @@ def review_thresholds(actions: DataFrame, decisions: DataFrame) -> DataFrame:
         (accepted / (F.col("accepted") + F.col("declined"))).alias("precision"),
         F.try_divide(accepted, total).alias("recall"),
     )
+
+
+def outdated_records(actions: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Waiting records for whose table the model has given a newer answer since: (record_id, table_name, newer_answers, newest_record_id, status).
+
+    Records are compared by time, then record_id. A running count of the answers
+    over all tables in this order tells how many follow a record, without
+    gathering a busy table in one task.
+    """
+    records = decided_actions(actions, decisions).where(F.col("table_name").isNotNull())
+    answered = F.col("sql").isNotNull()
+    records = records.select(
+        F.lower("table_name").alias("name_key"), "timestamp", "record_id", "table_name", "status",
+        answered.alias("answered"), answered.cast("bigint").alias("answers"),
+    )
+    counted = with_running_sums(records, [F.col(c).asc() for c in ("name_key", "timestamp", "record_id")], ["answers"])
+    tables = counted.where("answered").groupBy("name_key").agg(
+        F.max("answers").alias("all_answers"), F.max(F.struct("timestamp", "record_id")).alias("newest")
+    )
+    newer = F.col("all_answers") - F.col("answers")
+    return counted.where(F.col("status") == F.lit(GENERATED)).join(tables, "name_key").where(newer > 0).select(
+        "record_id", "table_name", newer.alias("newer_answers"), F.col("newest.record_id").alias("newest_record_id"), F.lit(OUTDATED).alias("status")
+    )
+
+
+def review_backlog_by_day(actions: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per UTC day: records that came in, were settled, and were left waiting at its end.
+
+    The log is reduced to one row per day before days are summed up in order.
+    """
+    settled = counted_decisions(decisions).groupBy("record_id").agg(F.min("decided_at").alias("settled_at"))
+    records = waiting(actions).select("record_id", "timestamp").join(settled, "record_id", "left")
+    settled_at = F.when(F.col("settled_at").isNotNull(), F.greatest("settled_at", "timestamp"))
+    moves = F.array(
+        F.struct(utc_floor("timestamp", "day").alias("day"), F.lit(1).alias("came_in"), F.lit(0).alias("settled")),
+        F.struct(utc_floor(settled_at, "day").alias("day"), F.lit(0).alias("came_in"), F.lit(1).alias("settled")),
+    )
+    per_day = records.select(F.inline(moves)).where(F.col("day").isNotNull()).groupBy("day").agg(
+        F.sum("came_in").alias("came_in"), F.sum("settled").alias("settled")
+    )
+    days = per_day.agg(F.explode(F.sequence(F.min("day"), F.max("day"), F.expr("interval 1 day"))).alias("day"))
+    filled = days.join(per_day, "day", "left").select("day", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("came_in", "settled")])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.withColumn("waiting", F.sum(F.col("came_in") - F.col("settled")).over(so_far))
+
+
+def model_consistency(actions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per table, how often two answers in a row gave different verdicts though the comment hadn't changed.
+
+    Answers and real comment changes go into one timeline per table. Each answer
+    looks back at the last change and ahead at the next answer; both work in
+    slices, so a busy table is spread over tasks.
+    """
+    answers = actions.where(F.col("table_name").isNotNull() & F.col("sql").isNotNull()).select(
+        F.lower("table_name").alias("table_name"), F.col("timestamp").alias("at"), "record_id", (~is_proposal(F.col("sql"))).alias("sufficient")
+    )
+    changed = changes.where(~F.col("old_comment").eqNullSafe(F.col("new_comment"))).select(
+        F.lower("full_name").alias("table_name"), F.col("changed_at").alias("at"), F.col("changed_at").alias("change")
+    )
+    order = [F.col("at").asc(), F.col("record_id").asc_nulls_first()]  # a change comes before an answer of the same time
+    timeline = with_last(answers.unionByName(changed, allowMissingColumns=True), "table_name", order, "change", "last_change")
+    answered = timeline.where(F.col("record_id").isNotNull()).drop("change")
+    pairs = with_next(answered, ["table_name"], order, ["record_id", "sufficient", "last_change"]).where(F.col("next_record_id").isNotNull())
+    same_comment = F.coalesce(F.col("next_last_change") <= F.col("at"), F.lit(True))
+    return (
+        pairs.where(same_comment)
+        .groupBy("table_name")
+        .agg(F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("sufficient") != F.col("next_sufficient")).alias("reversals"))
+        .withColumn("reversal_rate", F.col("reversals") / F.col("pairs"))
+    )

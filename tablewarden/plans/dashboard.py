@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.operators import report, sampling
+from tablewarden.operators import periods, report, sampling
+from tablewarden.session import new_run_folder
 from tablewarden.sources.tables import open_tables
 
 
@@ -71,3 +72,10 @@ def score_quantiles_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable one-percent sample of action records for manual checks."""
     return sampling.audit_sample(open_tables(spark, data_dir).govern_actions, fraction=0.01, seed=0)
+
+
+def tables_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tables per week and month, from daily summaries stored below the shared folder."""
+    path = new_run_folder(spark, "day-summaries")
+    periods.store_day_summaries(open_tables(spark, data_dir).govern_actions, path)
+    return periods.tables_by_period(periods.read_day_summaries(spark, path))

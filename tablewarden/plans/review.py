@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators import acceptance, review
 from tablewarden.session import new_run_folder
+from tablewarden.sinks.action_log import retire_outdated
 from tablewarden.sources.tables import open_tables
 
 log = logging.getLogger(__name__)
@@ -131,3 +132,21 @@ def review_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every score, how reviewers decided from it upwards and how much waiting work lies there."""
     t = open_tables(spark, data_dir)
     return review.review_thresholds(t.govern_actions, t.review_decisions)
+
+
+def retire_outdated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waiting records with a newer answer for their table, marked in a new state of the log below the shared folder."""
+    t = open_tables(spark, data_dir)
+    return retire_outdated(t.govern_actions, t.review_decisions, new_run_folder(spark, "action-log"))
+
+
+def review_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that came in, were settled and were left waiting, day by day."""
+    t = open_tables(spark, data_dir)
+    return review.review_backlog_by_day(t.govern_actions, t.review_decisions)
+
+
+def model_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the model changed its verdict on a table whose comment had stayed the same."""
+    t = open_tables(spark, data_dir)
+    return review.model_consistency(t.govern_actions, t.comment_changes)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.session import new_run_folder, use_utc
 from tablewarden.sources.tables import read_table
-from tablewarden.streaming import decisions, replies, status
+from tablewarden.streaming import decisions, replies, status, table_counts
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,11 @@ def stream_replies_to_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     target = replies.ReplyPairing.under(new_run_folder(spark, "reply_pairing"))
     _finish(replies.start_reply_pairing(spark, _stream(spark, data_dir, "model_replies"), target))
     return replies.action_log(spark, target)
+
+
+def stream_tables_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tables per day maintained from the action log read as a stream."""
+    use_utc(spark)
+    target = table_counts.TableCounts.under(new_run_folder(spark, "tables_by_day"))
+    _finish(table_counts.start_table_counts(spark, _stream(spark, data_dir, "govern_actions"), target))
+    return table_counts.current_table_counts(spark, target)

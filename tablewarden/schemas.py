@@ -74,6 +74,7 @@ GENERATED = "GENERATED"
 ACCEPTED = "ACCEPTED"
 DECLINED = "DECLINED"
 ARCHIVED = "ARCHIVED"
+OUTDATED = "OUTDATED"
 DECISION_VALUES = (ACCEPTED, DECLINED, ARCHIVED)
 
 

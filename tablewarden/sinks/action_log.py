@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.governance import conform_actions
 from tablewarden.operators.ordering import materialize
-from tablewarden.operators.review import comment_changes, decided_actions, plan_comments, restored_comments
+from tablewarden.operators.review import comment_changes, decided_actions, outdated_records, plan_comments, restored_comments
 from tablewarden.schemas import ACTIONS
 
 #: Comment statements that run against the catalog at the same time.
@@ -86,6 +86,15 @@ def restore_comments(
     return restored.join(outcomes, "full_name")
 
 
+def retire_outdated(actions: DataFrame, decisions: DataFrame, state_path: str) -> DataFrame:
+    """Write the log's new state to a new folder, with waiting records OUTDATED that have a newer answer; returns those."""
+    outdated = materialize(outdated_records(actions, decisions))
+    state = actions.join(outdated.select("record_id", F.col("status").alias("new_status")), "record_id", "left")
+    state = state.withColumn("status", F.coalesce("new_status", "status"))
+    conform_actions(state).write.mode("errorifexists").parquet(state_path)
+    return outdated
+
+
 def apply_review(
     actions: DataFrame,
     decisions: DataFrame,

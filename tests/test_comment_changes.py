@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators import review
 from tablewarden.operators.catalog import live_listing
-from tablewarden.sinks.action_log import restore_comments
+from tablewarden.sinks.action_log import read_action_log, restore_comments, retire_outdated
 
 from .test_review import ACTIONS, DECISIONS
 
@@ -67,3 +67,21 @@ def test_restored_comments_are_exact_and_stay(spark, scratch_dir):
     comments = {r.table_name: r.comment for r in tables.where("not is_temporary").collect()}
     assert (comments["a"], comments["b"] or None, comments["c"]) == (before["a"], None, "now")
     assert restore_comments(tables, changes, at).count() == 0
+
+
+def test_outdated_records_are_marked_once(spark, scratch_dir):
+    def record(name, table, sql, hours, status="GENERATED"):
+        return (name, "run", table, True, None, 0.9, sql, status, T0 + timedelta(hours=hours))
+
+    actions = spark.createDataFrame(
+        [record("r1", "m.s.a", "x", 1), record("r2", "M.S.A", "y", 2), record("r3", "m.s.a", "z", 2, "ACCEPTED"), record("r4", "m.s.a", None, 3), record("r5", None, "x", 0), record("r6", "m.s.b", "x", 0)],
+        ACTIONS,
+    )
+    none = spark.createDataFrame([], DECISIONS)
+    marked = retire_outdated(actions, none, os.path.join(scratch_dir, "state")).collect()
+    assert {(r.record_id, r.newer_answers, r.newest_record_id) for r in marked} == {("r1", 2, "r3"), ("r2", 1, "r3")}
+    state = read_action_log(spark, os.path.join(scratch_dir, "state"))
+    assert sorted((r.record_id, r.status) for r in state.collect()) == [
+        ("r1", "OUTDATED"), ("r2", "OUTDATED"), ("r3", "ACCEPTED"), ("r4", "GENERATED"), ("r5", "GENERATED"), ("r6", "GENERATED"),
+    ]
+    assert retire_outdated(state, none, os.path.join(scratch_dir, "next")).count() == 0

@@ -125,3 +125,20 @@ def test_rows_with_bad_fields_are_stored_apart(spark, scratch_dir):
     stored = landing.store_apart(rows, f"{scratch_dir}/orders")
     assert sorted(r.line_no for r in stored.collect()) == [1, 2, 3]
     assert [r.line_no for r in spark.read.parquet(f"{scratch_dir}/orders/quarantined=true").collect()] == [2]
+
+
+def test_repeated_deliveries_ignore_the_order_of_lines(spark):
+    files = {
+        "landing/orders/b.csv": ["h", "1", "2", "2", ""],
+        "landing/orders/a.csv": ["h", "2", "1", "2"],
+        "landing/orders/c.csv": ["h", "2", "1", "1"],  # the same lines, but not as often
+        "landing/orders/d.csv": ["H", "2", "1", "2"],
+        "landing/orders/e.csv": ["h", "2 ", "1", "2"],
+        "landing/payments/a.csv": ["h", "2", "1", "2"],
+        "landing/orders/f.csv": ["h"],
+        "landing/orders/g.csv": ["h", " "],
+        "landing/orders/x/a.csv": ["h", "2", "1", "2"],
+    }
+    lines = [(path, k + 1, line) for path, content in files.items() for k, line in enumerate(content)]
+    got = landing.repeated_deliveries(spark.createDataFrame(lines, "file_path string, line_no long, line string")).collect()
+    assert [tuple(r) for r in got] == [("landing/orders/b.csv", "landing/orders/a.csv", "orders", 3)]
