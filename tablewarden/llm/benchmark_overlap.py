@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewarden.llm.tables import LOOKUP_ROWS, checkpointed, text_key
+from tablewarden.llm.tables import checkpointed, lookup, text_key
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -57,11 +57,6 @@ def _similarity(one: str, other: str) -> Column:
     return F.expr(f"{weight.format(f'array_intersect({one}, {other})')} / {weight.format(f'array_union({one}, {other})')}")
 
 
-def _lookup(table: DataFrame) -> DataFrame:
-    """A written table, broadcast while it is small; a larger one is joined by a shuffle."""
-    return F.broadcast(table) if table.limit(LOOKUP_ROWS + 1).count() <= LOOKUP_ROWS else table
-
-
 def telling_shingles(items: DataFrame) -> DataFrame:
     """The rarest shingles of each item, just enough that no similar window lacks all of them: (item, item_size, shingle).
 
@@ -84,7 +79,7 @@ def places(texts: DataFrame, items: DataFrame) -> DataFrame:
     known = checkpointed(
         items.select(F.size("words").alias("item_size"), F.posexplode(shingles("words")).alias("item_at", "shingle")).distinct()
     )
-    found = texts.select("key", "n", F.posexplode(shingles("words")).alias("at", "shingle")).join(_lookup(known), "shingle")
+    found = texts.select("key", "n", F.posexplode(shingles("words")).alias("at", "shingle")).join(lookup(known), "shingle")
     # A window that would reach over an end of the text is moved inside; a text shorter than the item is one window.
     start = F.greatest(F.least(F.col("at") - F.col("item_at"), F.col("n") - F.col("item_size")), F.lit(0))
     return found.select("key", start.alias("start"), "item_size").distinct()
@@ -132,7 +127,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     telling = checkpointed(telling_shingles(known.drop("item_id").dropDuplicates(["item"])))
     pairs = (
         windows.select("key", "start", "item_size", F.explode("shingles.shingle").alias("shingle"))
-        .join(_lookup(telling), ["item_size", "shingle"])
+        .join(lookup(telling), ["item_size", "shingle"])
         .select("key", "start", "item_size", "item")
         .distinct()
     )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tablewarden.session import checkpoint_ready, new_run_folder, shared_folder
 
-#: Tables up to this many rows may be broadcast; larger ones are joined by a shuffle.
-LOOKUP_ROWS = 100_000
+#: Tables up to this size, written as text, may be broadcast; larger ones are joined by a shuffle.
+LOOKUP_BYTES = 64_000_000
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -30,19 +30,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def lookup(table: DataFrame) -> DataFrame:
+    """A written table, to be broadcast if it is no larger than LOOKUP_BYTES; beyond that it is joined by a shuffle."""
+    size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return F.broadcast(table) if (size or 0) <= LOOKUP_BYTES else table
+
+
 def with_lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join a written ``table`` with one row per key; null keys match each other.
 
-    The table is counted first: up to LOOKUP_ROWS rows it is broadcast, beyond
-    that the join is left to adaptive execution, which splits hot keys.
+    A table too large to be broadcast is joined by adaptive execution, which splits hot keys.
     """
     side = table.select(*[F.col(k).alias(f"_lookup_{k}") for k in keys], *[c for c in table.columns if c not in keys])
-    if side.limit(LOOKUP_ROWS + 1).count() <= LOOKUP_ROWS:
-        side = F.broadcast(side)
     matches = F.lit(True)
     for k in keys:
         matches &= F.col(k).eqNullSafe(F.col(f"_lookup_{k}"))
-    return rows.join(side, matches, how).drop(*[f"_lookup_{k}" for k in keys])
+    return rows.join(lookup(side), matches, how).drop(*[f"_lookup_{k}" for k in keys])
 
 
 def text_key(text: Column) -> Column:
