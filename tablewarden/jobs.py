@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
     "csv_header_check": landing.csv_header_check,
     "landing_line_errors": landing.landing_line_errors,
     "conform_quarantine": landing.conform_quarantine,
+    "recover_refused_files": landing.recover_refused_files,
     "publish_csv": publish.publish_csv,
     "publish_clean_data": publish.publish_clean_data,
     "stream_status_by_hour": streams.stream_status_by_hour,

@@ -20,7 +20,8 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_{batch_id:012d}"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as its own type."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -28,7 +29,7 @@ def _fs(spark: SparkSession, path: str):
 
 def complete_batches(spark: SparkSession, root: str) -> list[int]:
     """Ids of the batch folders below ``root`` whose write has committed, ascending."""
-    fs, jroot = _fs(spark, root)
+    fs, jroot = file_system(spark, root)
     if not fs.exists(jroot):
         return []
     out = []
@@ -64,7 +65,7 @@ def read_batches(
 
 def remove_batches(spark: SparkSession, root: str, ids: list[int]) -> None:
     """Delete batch folders this job wrote and no longer needs."""
-    fs, _ = _fs(spark, root)
+    fs, _ = file_system(spark, root)
     for i in ids:
-        _, jpath = _fs(spark, batch_folder(root, i))
+        _, jpath = file_system(spark, batch_folder(root, i))
         fs.delete(jpath, True)

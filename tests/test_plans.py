@@ -9,7 +9,7 @@ from tablewarden.jobs import JOBS
 from .conftest import data_dir
 
 # Jobs that run work while the DataFrame is built (streams, model fitting) are left out here.
-EAGER = {"acceptance_model", "stream_status_by_hour", "stream_apply_decisions", "stream_replies_to_actions", "publish_csv", "conform_quarantine"}
+EAGER = {"acceptance_model", "stream_status_by_hour", "stream_apply_decisions", "stream_replies_to_actions", "publish_csv", "conform_quarantine", "recover_refused_files"}
 
 
 def _plan(df) -> str:
