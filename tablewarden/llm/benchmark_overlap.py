@@ -15,15 +15,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewarden.llm.tables import checkpointed, lookup, text_key
+from tablewarden.llm.tables import checkpointed, lookup, text_key, texts_of
 
 SHINGLE = 5
 SIMILARITY = 0.8
 
 
+#: A character of a script that puts no spaces between words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
 def plain_words(text: Column) -> Column:
-    """Runs of letters and digits in lower case; none for a null text."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """Runs of letters and digits in lower case; none for a null text.
+
+    A character of a script without spaces between words is a word of its own.
+    """
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(F.coalesce(text, F.lit("")))
+    return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
 
 def shingles(words: str) -> Column:
@@ -99,9 +107,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     starts = places(texts.withColumn("n", F.size("words")), items)
     starts = checkpointed(starts.groupBy("key").agg(F.collect_list(F.struct("start", "item_size")).alias("places")))
 
-    some = docs.select(text_key(F.col("text")).alias("key"), "text").join(starts, "key")
-    some = some.groupBy("key").agg(F.first("text").alias("text"), F.first("places").alias("places"))
-    windows = some.select("key", plain_words(F.col("text")).alias("words"), F.explode("places").alias("place")).select(
+    windows = texts_of(docs, starts).join(starts, "key").select("key", plain_words(F.col("text")).alias("words"), F.explode("places").alias("place")).select(
         "key", "place.*", F.slice("words", F.col("place.start") + 1, F.col("place.item_size")).alias("words")
     )
     windows = checkpointed(

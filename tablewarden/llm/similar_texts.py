@@ -8,7 +8,8 @@
    each cluster compares its shingle sets exactly, in blocks, and counts links inside the task. So
    a large group of near copies costs a row per text and block, not one per pair.
 
-Equal texts are joined once, as one text.
+Equal texts are joined once, as one text. Characters of scripts without spaces between words, such as
+Chinese, count as a word each.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from tablewarden.llm.components import connected
-from tablewarden.llm.tables import checkpointed, text_key
-from tablewarden.llm.words import by_slices, mixed, split_words, string_hashes, windows
+from tablewarden.llm.tables import checkpointed, text_key, texts_of
+from tablewarden.llm.words import by_slices, mixed, spaced, split_words, string_hashes, windows
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -42,7 +43,7 @@ def prefix_depth(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the five-word shingles of each text; a shorter text with words is one shingle."""
-    found = split_words(texts)
+    found = split_words(spaced(texts))
     hashes = string_hashes(found.words)
     # Fill texts of one to four words up, so that each has a window.
     missing = np.where(found.counts > 0, np.maximum(SHINGLE - found.counts, 0), 0)
@@ -157,12 +158,8 @@ def link_texts(docs: DataFrame) -> DataFrame:
     # Large clusters are cut into blocks, and every pair of blocks is compared in a task of its own.
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = clusters.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    sets = (
-        texts.join(members, F.col("key") == F.col("node"))
-        .groupBy("key", "component", "blocks", "block")
-        .agg(F.first("text").alias("text"))
-        .select("key", "component", "blocks", "block", _shingle_sets("text").alias("shingles"))
-    )
+    sets = texts_of(texts, clusters.select(F.col("node").alias("key"))).select("key", _shingle_sets("text").alias("shingles"))
+    sets = sets.join(members, F.col("key") == F.col("node")).select("key", "component", "blocks", "block", "shingles")
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner")
     dealt = sets.select("key", "component", "block", "shingles", partner).select(
         "key",
@@ -205,6 +202,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """
     joined = checkpointed(join_similar(docs, carry=[c for c in docs.columns if c != "text"]))
     best = joined.groupBy("class_key").agg(F.max(F.struct("n_links", "key")).alias("best")).select("best.key")
+    # Equal texts are combined before the join, so that each task sends one of them.
     rows = docs.select(text_key(F.col("text")).alias("text_key"), F.struct("*").alias("document"))
-    kept = rows.join(best, F.col("text_key") == F.col("key"), "left_semi")
-    return kept.groupBy("text_key").agg(F.min("document").alias("document")).select("document.*")
+    different = rows.groupBy("text_key").agg(F.min("document").alias("document"))
+    return different.join(best, F.col("text_key") == F.col("key"), "left_semi").select("document.*")

@@ -7,7 +7,11 @@ can't clash with the operator's own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.session import checkpoint_ready, new_run_folder, shared_folder
@@ -16,9 +20,32 @@ from tablewarden.session import checkpoint_ready, new_run_folder, shared_folder
 LOOKUP_BYTES = 64_000_000
 
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the folders that ``stored`` writes inside the block when it ends.
+
+    Yields the list of these folders; one that is taken off the list stays. Results that still read them
+    must be written before the end.
+    """
+    folders: list[str] = []
+    outer = _temporary.set(folders)
+    try:
+        yield folders
+    finally:
+        _temporary.reset(outer)
+        for folder in folders:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` as Parquet in the shared folder and read them back, so that no later job computes them again."""
     folder = new_run_folder(rows.sparkSession, purpose)
+    if (folders := _temporary.get()) is not None:
+        folders.append(folder)
     rows.write.option("compression", "zstd").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -30,10 +57,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a written table is no larger than LOOKUP_BYTES."""
+    size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return (size or 0) <= LOOKUP_BYTES
+
+
 def lookup(table: DataFrame) -> DataFrame:
     """A written table, to be broadcast if it is no larger than LOOKUP_BYTES; beyond that it is joined by a shuffle."""
-    size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
-    return F.broadcast(table) if (size or 0) <= LOOKUP_BYTES else table
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def with_lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -53,6 +85,17 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(key, text) for each different ``key`` of the written table ``wanted`` that is the ``text_key`` of a text of ``docs``.
+
+    If the keys may be broadcast, no other text is shuffled. Each task sends a text once, however many copies it has.
+    """
+    rows, keys = docs.select(text_key(F.col("text")).alias("key"), "text"), wanted.select("key")
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    return rows.groupBy("key").agg(F.first("text").alias("text")).join(keys, "key", "left_semi")
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Fold of a document: CRC-32 of its id as text, modulo the number of folds (a null id is in fold 0)."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")

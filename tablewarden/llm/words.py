@@ -20,6 +20,9 @@ import pyarrow.compute as pc
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
+#: A character of a script that puts no spaces between words.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
 #: Text handled at once inside a task.
 SLICE_BYTES = 8_000_000
 
@@ -80,6 +83,13 @@ def split_words(texts: pa.Array) -> Words:
     return Words(starts, words)
 
 
+def spaced(texts: pa.Array) -> pa.Array:
+    """Set each character of scripts without spaces between words apart, so that it counts as a word."""
+    if not pc.any(pc.match_substring_regex(texts, UNSPACED)).as_py():
+        return texts
+    return pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+
+
 def per_document(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum of ``values`` over each document's range (0 for an empty one); the ranges follow each other."""
     sums = np.zeros(len(starts) - 1, np.int64)

@@ -24,6 +24,7 @@ from tablewarden.llm import (
     repeated_passages,
     sharding,
     similar_texts,
+    tables,
     toxicity,
 )
 from tablewarden.llm.queries import word_encoder
@@ -140,6 +141,39 @@ def test_blocks_of_a_large_class_are_all_compared(spark, monkeypatch):
     assert len({row.class_key for row in got}) == 2
 
 
+def unspaced(seed: int, length: int) -> str:
+    """Made-up text of Chinese characters, without spaces."""
+    draw = random.Random(seed)
+    return "".join(chr(draw.randrange(0x4E00, 0x9F00)) for _ in range(length))
+
+
+def test_texts_without_spaces(spark):
+    text, item = unspaced(1, 300), unspaced(2, 40)
+    rows = [(1, text), (2, f"{text[:100]}字{text[101:]}"), (3, unspaced(3, 300)), (4, f"{unspaced(4, 90)}{item}{unspaced(5, 90)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    joined = similar_texts.join_similar(docs, carry=["doc_id"]).collect()
+    assert {row.document.doc_id: row.n_links for row in joined} == {1: 1, 2: 1, 3: 0, 4: 0}
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert sorted(row.doc_id for row in benchmark_overlap.without_items(docs, benchmark).collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_wanted_texts_come_once(spark, monkeypatch, limit):
+    monkeypatch.setattr(tables, "LOOKUP_BYTES", limit)
+    docs = spark.createDataFrame([("a",), ("b",), ("a",), (None,), ("c",)], "text string")
+    wanted = docs.where("text is null or text = 'a'").select(tables.text_key(docs.text).alias("key"))
+    found = tables.texts_of(docs, wanted).collect()
+    assert sorted((row.text or "") for row in found) == ["", "a"]
+
+
+def test_temporary_tables_are_removed(spark):
+    with tables.temporary_tables(spark) as folders:
+        tables.stored(spark.range(3), "gone")
+        kept = tables.stored(spark.range(4), "kept")
+        gone, _ = folders[0], folders.pop()
+    assert kept.count() == 4 and not os.path.exists(gone)
+
+
 def repeated_words(texts):
     """Places of the words of each text that lie in 50 words of an earlier text, by comparing all windows."""
     first, places = {}, []
