@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and works on all documents that the stage before kept.
 ``run`` writes every stage's result to the shared folder and reads it back for the next one, so a
-lost executor costs at most the stage at hand.
+lost executor costs at most the stage at hand. Whatever a stage leaves besides its result is removed
+once that is written, and so is the result of the stage before.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.llm import benchmark_overlap, packing, quality_rules, repeated_passages, similar_texts
 from tablewarden.llm.queries import word_encoder
-from tablewarden.llm.tables import stored
+from tablewarden.llm.tables import stored, temporary_tables
 from tablewarden.sources.tables import read_table
 
 
@@ -52,6 +53,10 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the table ``documents``; returns the pieces of the packed sequences."""
     docs = read_table(spark, data_dir, "documents")
+    before: list[str] = []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), f"pipeline-{name.replace(' ', '-')}")
+        with temporary_tables(spark) as folders:
+            folders += before
+            docs = stored(stage(spark, docs, data_dir), f"pipeline-{name.replace(' ', '-')}")
+            before = [folders.pop()]
     return docs
