@@ -21,8 +21,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 
 
-#: A character of a script that puts no spaces between words.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: A character of a script that puts no spaces between words: Thai and Lao, Burmese, Khmer, Japanese and Chinese.
+#: Ranges are searched several times faster than script names.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 
 
 def plain_words(text: Column) -> Column:
