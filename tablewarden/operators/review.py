@@ -219,38 +219,43 @@ def acceptance_by_table(actions: DataFrame, decisions: DataFrame) -> DataFrame:
 COMMENT_STATEMENT = r"(?i)^\s*COMMENT\s+ON\s+TABLE\s+([^\s'\"]+)\s+IS\s*'([^']*+(?:''[^']*+)*+)'\s*;?\s*\z"
 
 
-def plan_comments(actions: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Accepted records with a verdict on their proposal, and the time it was accepted.
-
-    Columns: record_id, table_name, verdict (planned / rejected), comment_text,
-    reason (NO_SQL, BAD_FORM, OTHER_TABLE, BACKSLASH; null when planned) and
-    effective_at (winning decision time, else the record time).
-    """
-    accepted = decided_actions(actions, decisions).where(F.col("status") == F.lit(ACCEPTED))
+def rejection_reason() -> Column:
+    """Why the proposal of a record can't be applied: NO_SQL, BAD_FORM, OTHER_TABLE or BACKSLASH; null if it can."""
     sql = F.col("sql")
-    well_formed = sql.rlike(COMMENT_STATEMENT)
-    name = F.regexp_extract(sql, COMMENT_STATEMENT, 1)
-    literal = F.regexp_extract(sql, COMMENT_STATEMENT, 2)
+    name, literal = (F.regexp_extract(sql, COMMENT_STATEMENT, group) for group in (1, 2))
     same_table = F.coalesce(F.lower(name) == F.lower(F.col("table_name")), F.lit(False))
-    reason = (
+    return (
         F.when(~is_proposal(sql), F.lit("NO_SQL"))
-        .when(~well_formed, F.lit("BAD_FORM"))
+        .when(~sql.rlike(COMMENT_STATEMENT), F.lit("BAD_FORM"))
         .when(~same_table, F.lit("OTHER_TABLE"))
         .when(F.instr(literal, "\\") > 0, F.lit("BACKSLASH"))
     )
+
+
+def proposed_comment() -> Column:
+    """The comment that a record's proposal sets, if it can be applied."""
+    return F.replace(F.regexp_extract("sql", COMMENT_STATEMENT, 2), F.lit("''"), F.lit("'"))
+
+
+def plan_comments(actions: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Accepted records with a verdict on their proposal, and the time it was accepted.
+
+    Columns: record_id, table_name, verdict (planned / rejected), comment_text,
+    reason (see ``rejection_reason``; null when planned) and effective_at
+    (winning decision time, else the record time).
+    """
+    accepted = decided_actions(actions, decisions).where(F.col("status") == F.lit(ACCEPTED))
     return accepted.select(
         "record_id",
         "table_name",
-        reason.alias("reason"),
-        literal.alias("_literal"),
+        rejection_reason().alias("reason"),
+        proposed_comment().alias("comment_text"),
         F.coalesce(F.col("decided_at"), F.col("timestamp")).alias("effective_at"),
     ).select(
         "record_id",
         "table_name",
         F.when(F.col("reason").isNull(), F.lit("planned")).otherwise(F.lit("rejected")).alias("verdict"),
-        F.when(F.col("reason").isNull(), F.replace(F.col("_literal"), F.lit("''"), F.lit("'"))).alias(
-            "comment_text"
-        ),
+        F.when(F.col("reason").isNull(), F.col("comment_text")).alias("comment_text"),
         "reason",
         "effective_at",
     )
@@ -273,16 +278,22 @@ def comment_changes(actions: DataFrame, decisions: DataFrame, catalog_tables: Da
     record_id). Tables are matched by full name ignoring case; proposals for
     tables outside the catalog are not applied.
     """
-    planned = plan_comments(actions, decisions).where(F.col("verdict") == F.lit("planned"))
-    latest = planned.groupBy(F.lower(F.col("table_name")).alias("_name_key")).agg(
-        F.max(F.struct("effective_at", "record_id", "comment_text")).alias("_last")
-    )
-    return _governed_catalog(catalog_tables).join(latest, "_name_key").select(
-        "full_name",
-        "old_comment",
-        F.col("_last.comment_text").alias("new_comment"),
-        F.col("_last.record_id").alias("record_id"),
-    )
+    tables = _governed_catalog(catalog_tables)
+    name_key = F.lower("table_name").alias("_name_key")
+    planned = decided_actions(actions, decisions).where((F.col("status") == F.lit(ACCEPTED)) & rejection_reason().isNull())
+    latest = planned.groupBy(name_key).agg(
+        F.max(F.struct(F.coalesce("decided_at", "timestamp").alias("effective_at"), "record_id", "decided_at")).alias("_last")
+    )
+    latest = latest.join(tables, "_name_key", "left_semi").select("_name_key", F.col("_last.record_id").alias("record_id"), "_last")
+    # The texts stay where they are: one short row per catalog table is sent to them. Where a record_id has
+    # several records, only those count that were accepted at the latest time.
+    proposals = actions.select(name_key, "record_id", "table_name", "sql", "status", "timestamp")
+    accepted_then = (F.col("status") == F.lit(ACCEPTED)) & F.col("timestamp").eqNullSafe(F.col("_last.effective_at"))
+    chosen = F.col("_last.decided_at").isNotNull() | accepted_then
+    texts = proposals.join(F.broadcast(latest), ["_name_key", "record_id"]).groupBy("_name_key", "record_id").agg(
+        F.max(F.when(chosen & rejection_reason().isNull(), proposed_comment())).alias("new_comment")
+    )
+    return tables.join(texts, "_name_key").select("full_name", "old_comment", "new_comment", "record_id")
 
 
 def comment_history(actions: DataFrame, decisions: DataFrame, catalog_tables: DataFrame) -> DataFrame:

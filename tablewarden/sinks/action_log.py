@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.governance import conform_actions
 from tablewarden.operators.ordering import materialize
-from tablewarden.operators.review import comment_changes, decided_actions, outdated_records, plan_comments, restored_comments
-from tablewarden.schemas import ACTIONS
+from tablewarden.operators.review import comment_changes, decided_actions, outdated_records, rejection_reason, restored_comments
+from tablewarden.schemas import ACCEPTED, ACTIONS
 
 #: Comment statements that run against the catalog at the same time.
 STATEMENTS_AT_ONCE = 8
@@ -101,19 +101,22 @@ def apply_review(
     catalog_tables: DataFrame,
     state_path: str,
     session_name: Callable[[str], str] = str,
+    changes: DataFrame | None = None,
 ) -> DataFrame:
     """Apply decisions: accepted, valid comments go to the catalog first, then the decided log is written.
 
     ``state_path`` must be a new folder: each review writes a new state of the log, with previous_status,
     decided_at and decision_count beside the log's own columns. Where a table's comment could not be set,
-    its accepted proposals keep their old status, so that the next review tries them again.
+    its accepted proposals keep their old status, so that the next review tries them again. A caller that
+    has the review's ``comment_changes`` already can pass them as ``changes``.
     """
-    outcomes = apply_comments_to_catalog(comment_changes(actions, decisions, catalog_tables), session_name)
-    failed = outcomes.where("error is not null").select(F.lower("full_name").alias("table_key"))
-    planned = plan_comments(actions, decisions).where("verdict = 'planned'")
-    held = planned.select("record_id", F.lower("table_name").alias("table_key")).join(failed, "table_key", "left_semi")
-    held = held.select("record_id", F.lit(True).alias("held")).distinct()
-    state = decided_actions(actions, decisions).join(held, "record_id", "left")
-    state = state.withColumn("status", F.when(F.col("held"), F.col("previous_status")).otherwise(F.col("status"))).drop("held")
+    if changes is None:
+        changes = comment_changes(actions, decisions, catalog_tables)
+    outcomes = apply_comments_to_catalog(changes, session_name)
+    failed = outcomes.where("error is not null").select(F.lower("full_name").alias("table_key"), F.lit(True).alias("failed")).distinct()
+    # One row per table at most, so the log isn't shuffled to meet it.
+    state = decided_actions(actions, decisions).join(F.broadcast(failed), F.lower("table_name") == F.col("table_key"), "left")
+    held = F.col("failed") & (F.col("status") == F.lit(ACCEPTED)) & rejection_reason().isNull()
+    state = state.withColumn("status", F.when(held, F.col("previous_status")).otherwise(F.col("status"))).drop("table_key", "failed")
     state.write.mode("errorifexists").parquet(state_path)
     return actions.sparkSession.read.schema(state.schema).parquet(state_path)

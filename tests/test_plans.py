@@ -31,6 +31,12 @@ def test_latest_day_reaches_the_scan_as_a_time_range(spark):
     assert "GreaterThanOrEqual(timestamp," in plan and "LessThan(timestamp," in plan
 
 
+def test_proposal_texts_are_not_shuffled_to_their_decisions(spark):
+    plan = JOBS["comment_drift"](spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joined = [plan[i + 1] for i, line in enumerate(plan) if "Join LeftOuter" in line]
+    assert joined and all("record_id#" in line and "sql#" not in line for line in joined)
+
+
 def test_orphans_use_an_anti_join(spark):
     for name in ("orphan_orders", "orphan_payments", "orphan_decisions", "tables_never_governed"):
         plan = _plan(JOBS[name](spark, data_dir("sf0.01")))
