@@ -60,15 +60,20 @@ def _unpacked(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every word in lower case, hash of it with the word before, whether it has one, and where texts start."""
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words and pairs of a batch.
+
+    Returns hashes of the different words in lower case, in order; which of them each word is; the hash of each word with
+    the word before; whether it has one; and where texts start.
+    """
     found = split_words(texts)
     coded = found.words.dictionary_encode()
-    hashes = string_hashes(pc.utf8_lower(coded.dictionary))
-    words = hashes[coded.indices.to_numpy()] if len(found.words) else np.empty(0, np.uint64)
+    different, codes = np.unique(string_hashes(pc.utf8_lower(coded.dictionary)), return_inverse=True)
+    which = codes[coded.indices.to_numpy()]
+    words = different[which]
     follows = np.ones(len(words), bool)
     follows[found.starts[:-1][found.counts > 0]] = False
-    return words, mixed(mixed(np.roll(words, 1)) + words), follows, found.starts
+    return different, which, mixed(mixed(np.roll(words, 1)) + words), follows, found.starts
 
 
 def _texts(rows: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -87,12 +92,11 @@ def _listed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The different n-grams of a block in order, with their counts."""
     grams, counts = [np.array([NO_WORDS], np.uint64)], [np.array([0])]
     for batch in _texts(rows):
-        words, pairs, follows, _ = _grams(batch.column("text"))
-        counts[0] += len(words)
-        for found in (words, pairs[follows]):
-            different, n = np.unique(found, return_counts=True)
-            grams.append(different)
-            counts.append(n)
+        words, which, pairs, follows, _ = _grams(batch.column("text"))
+        counts[0] += len(which)
+        different, n = np.unique(pairs[follows], return_counts=True)
+        grams += [words, different]
+        counts += [np.bincount(which, minlength=len(words)), n]
     return _summed(np.concatenate(grams), np.concatenate(counts))
 
 
@@ -128,26 +132,30 @@ def _add_up(lists: pa.Table) -> pa.Table:
 
 
 def _score_block(rows: pa.Table, sums: pa.Table) -> pa.Table:
-    """Number of words and log score of each document of a block."""
-    known, _ = _listed(rows)
+    """Number of words and log score of each document of a block.
+
+    Each different n-gram of a batch is looked up once, in the order of the block's list.
+    """
+    batches, known = [], [np.array([NO_WORDS], np.uint64)]
+    for batch in _texts(rows):
+        words, which, pairs, follows, starts = _grams(batch.column("text"))
+        pairs, which_pair = np.unique(pairs[follows], return_inverse=True)
+        known += [words, pairs]
+        batches.append((batch.column("document"), words, which, pairs, which_pair, follows, starts))
+    known, _ = np.unique(np.concatenate(known), return_counts=True)  # with counts numpy sorts, which is faster here than its hash table
     sums = sums.sort_by("range")
     totals = np.concatenate([_unpacked(data, n) for data, n in zip(sums["sums"].to_pylist(), sums["size"].to_numpy())]).astype(float)
 
-    def count(grams: np.ndarray) -> np.ndarray:
-        return totals[np.searchsorted(known, grams)]
-
     parts = []
-    for batch in _texts(rows):
-        words, pairs, follows, starts = _grams(batch.column("text"))
-        different, which = np.unique(words, return_inverse=True)
-        singles = count(different)[which]
-        together = np.zeros(len(words))
-        together[follows] = count(pairs[follows])
+    for documents, words, which, pairs, which_pair, follows, starts in batches:
+        singles = totals[np.searchsorted(known, words)][which]
+        together = np.zeros(len(which))
+        together[follows] = totals[np.searchsorted(known, pairs)][which_pair]
         seen = together >= LEAST
         scores = np.log(np.where(seen, together / np.roll(singles, 1), BACKOFF * singles / totals[0]))
-        text = np.repeat(np.arange(len(batch)), np.diff(starts))
-        sums_of_scores = np.bincount(text, scores, minlength=len(batch)).astype(float)
-        parts.append(pa.table([batch.column("document"), pa.array(np.diff(starts)), pa.array(sums_of_scores)], ["document", "n_words", "log_score"]))
+        text = np.repeat(np.arange(len(documents)), np.diff(starts))
+        sums_of_scores = np.bincount(text, scores, minlength=len(documents)).astype(float)
+        parts.append(pa.table([documents, pa.array(np.diff(starts)), pa.array(sums_of_scores)], ["document", "n_words", "log_score"]))
     return pa.concat_tables(parts)
 
 

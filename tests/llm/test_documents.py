@@ -326,6 +326,15 @@ def test_words_of_letters_that_normalising_divides():
         assert ids[start:end].tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1]
 
 
+def test_language_model_splits_a_text_once_to_score_it(monkeypatch):
+    texts = pa.table({"block": pa.array([0, 0]), "document": ["a", "b"], "text": [prose(1, 50), prose(1, 60)]})
+    sums = language_model._add_up(language_model._list_grams(1)(texts))
+    split, split_words = [], language_model.split_words
+    monkeypatch.setattr(language_model, "split_words", lambda texts: split.extend(texts.to_pylist()) or split_words(texts))
+    assert language_model._score_block(texts, sums)["n_words"].to_pylist() == [50, 60]
+    assert split == texts["text"].to_pylist()
+
+
 def test_language_model_in_many_blocks(spark, monkeypatch):
     """Scores don't depend on how the texts are divided."""
     docs = spark.createDataFrame([(i, prose(i % 50, 40 + i)) for i in range(200)], "key long, text string").repartition(3)
