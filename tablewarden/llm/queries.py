@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewarden.llm import benchmark_overlap, importance, language_model, manifest, nearest_vectors, packing, page_text, quality_model, quality_rules, repeated_passages, sharding, similar_texts, toxicity
 from tablewarden.llm.tables import checkpointed, fold, text_key
 from tablewarden.llm.text_statistics import COUNTS
-from tablewarden.llm.tokens import WordEncoder
+from tablewarden.llm.tokens import WordEncoder, shared_encoder
 from tablewarden.sources.tables import read_table
 
 
@@ -36,7 +36,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_encoder() -> WordEncoder:
     """The word tokenizer in the folder that TOKENIZER_DIR names in every Python process."""
-    return WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return shared_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

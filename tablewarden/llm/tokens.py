@@ -20,6 +20,9 @@ from tablewarden.llm.words import split_words
 #: Letter runs joined into one string for each call of the tokenizer.
 _AT_ONCE = 512
 
+#: Size of the words whose ids an encoder keeps.
+_KNOWN_BYTES = 24_000_000
+
 #: Marks that may follow a word; its letters and they are encoded apart.
 _TAIL = ".,;:!?"
 
@@ -49,6 +52,10 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.known_ids, self.known_lengths = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def _ids(self, texts: list[str]) -> list[int]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -83,13 +90,38 @@ class WordEncoder:
         table, first = np.concatenate([ids, *rest_ids]), np.cumsum(lengths) - lengths
         return table[ranges(first[parts.ravel()], lengths[parts.ravel()])], lengths[parts].sum(1)
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Places of distinct words among the known ones; new words are encoded and added.
+
+        Most words of a text were in earlier ones, so they are encoded once, not once per batch. When the known
+        words take more than _KNOWN_BYTES, the encoder starts anew.
+        """
+        if self.known.nbytes > _KNOWN_BYTES:
+            self._forget()
+        words = words.cast(pa.string())
+        found = pc.index_in(words, self.known)
+        new = words.filter(found.is_null())
+        places = found.fill_null(0).to_numpy().astype(np.int64)
+        places[found.is_null().to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
+        ids, lengths = self.words(new)
+        self.known = pa.concat_arrays([self.known, new])
+        self.known_ids = np.concatenate([self.known_ids, ids])
+        self.known_lengths = np.concatenate([self.known_lengths, lengths])
+        return places
+
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text followed by the id ``end``, and where each text starts."""
         found = split_words(texts)
         coded = found.words.dictionary_encode()
-        ids, lengths = self.words(coded.dictionary)
-        codes = coded.indices.to_numpy().astype(np.int64)
+        codes = self._learn(coded.dictionary)[coded.indices.to_numpy()]
+        ids, lengths = self.known_ids, self.known_lengths
         first = np.cumsum(lengths) - lengths
         ends = np.concatenate([[0], np.cumsum(lengths[codes])])[found.starts[1:]]
         flat = ids[ranges(first[codes], lengths[codes])]
         return np.insert(flat, ends, end).astype(np.uint32), np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])
+
+
+@cache
+def shared_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file that all tasks of a Python process use in turn, with the words it knows."""
+    return WordEncoder(path)

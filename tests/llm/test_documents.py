@@ -25,6 +25,7 @@ from tablewarden.llm import (
     sharding,
     similar_texts,
     tables,
+    tokens,
     toxicity,
 )
 from tablewarden.llm.queries import word_encoder
@@ -326,6 +327,26 @@ def test_words_of_letters_that_normalising_divides():
         assert ids[start:end].tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1]
 
 
+def test_words_are_encoded_once(monkeypatch):
+    """The encoder keeps the ids of words between batches and starts anew when they take too much room."""
+    encoder, encoded = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+    encode_words = encoder.words
+    monkeypatch.setattr(encoder, "words", lambda words: encoded.extend(words.to_pylist()) or encode_words(words))
+    batches = [["one two, one", None, ""], ["Two two, three"], ["three two, one"], []]
+
+    def encode_all():
+        for texts in batches:
+            ids, starts = encoder.encode(pa.array(texts, pa.string()), end=1)
+            for text, start, end in zip(texts, starts, starts[1:]):
+                assert ids[start:end].tolist() == [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+
+    encode_all()
+    assert sorted(encoded) == ["Two", "one", "three", "two,"]
+    monkeypatch.setattr(tokens, "_KNOWN_BYTES", 0)
+    encode_all()
+    assert len(encoder.known) <= 3
+
+
 def test_language_model_splits_a_text_once_to_score_it(monkeypatch):
     texts = pa.table({"block": pa.array([0, 0]), "document": ["a", "b"], "text": [prose(1, 50), prose(1, 60)]})
     sums = language_model._add_up(language_model._list_grams(1)(texts))
